@@ -1,8 +1,8 @@
 """Statistical column expressions: normal tail, Wilson interval, pooled z-test.
 
 Spark has no normal CDF, so the two-sided normal tail is built from two classical
-expansions (Abramowitz and Stegun 26.2.11 and 26.2.14), unrolled into plain column
-arithmetic. Relative error is below 1e-12 over the range of interest.
+expansions (Abramowitz and Stegun 26.2.11 and 26.2.14), each a fold over a short integer
+sequence. Relative error is below 1e-12 over the range of interest.
 """
 
 from __future__ import annotations
@@ -24,21 +24,28 @@ def _normal_density(a: Column) -> Column:
 
 
 def _series_tail(a: Column) -> Column:
-    # 2(1 - Phi(a)) = 1 - 2 phi(a) * sum_n a^(2n+1) / (1*3*...*(2n+1))
+    # 2(1 - Phi(a)) = 1 - 2 phi(a) * sum_n a^(2n+1) / (1*3*...*(2n+1)), folded term by term
     a2 = a * a
-    term = a
-    total = a
-    for n in range(1, _SERIES_TERMS):
-        term = term * a2 / F.lit(float(2 * n + 1))
-        total = total + term
-    return F.lit(1.0) - F.lit(2.0) * _normal_density(a) * total
+    start = F.struct(a.alias("term"), a.alias("total"))
+    folded = F.aggregate(
+        F.sequence(F.lit(1), F.lit(_SERIES_TERMS - 1)),
+        start,
+        lambda acc, n: F.struct(
+            (acc["term"] * a2 / (F.lit(2.0) * n + F.lit(1.0))).alias("term"),
+            (acc["total"] + acc["term"] * a2 / (F.lit(2.0) * n + F.lit(1.0))).alias("total"),
+        ),
+        lambda acc: acc["total"],
+    )
+    return F.lit(1.0) - F.lit(2.0) * _normal_density(a) * folded
 
 
 def _fraction_tail(a: Column) -> Column:
-    # 1 - Phi(a) = phi(a) / (a + 1/(a + 2/(a + 3/(a + ...))))
-    denom = a
-    for k in range(_FRACTION_DEPTH, 0, -1):
-        denom = a + F.lit(float(k)) / denom
+    # 1 - Phi(a) = phi(a) / (a + 1/(a + 2/(a + 3/(a + ...)))), evaluated from the deepest level
+    denom = F.aggregate(
+        F.sequence(F.lit(_FRACTION_DEPTH), F.lit(1), F.lit(-1)),
+        a,
+        lambda d, k: a + k.cast("double") / d,
+    )
     return F.lit(2.0) * _normal_density(a) / denom
 
 

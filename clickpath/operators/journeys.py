@@ -125,8 +125,8 @@ def funnel_path_frequencies(flat_micros: DataFrame, top: int = 50) -> DataFrame:
     )
     rows = rows.select("*", _chunk())
     in_chunk = Window.partitionBy(*SESSION, "chunk").orderBy("ts", "stage")
-    heads = rows.where(
-        F.lag("event_name").over(in_chunk).isNull() | (F.lag("event_name").over(in_chunk) != F.col("event_name"))
+    heads = rows.withColumn("_prev", F.lag("event_name").over(in_chunk)).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("event_name"))
     )
     chunk_steps = heads.groupBy(*SESSION, "chunk").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("ts", "stage", "event_name"))), lambda s: s["event_name"]).alias(

@@ -70,7 +70,7 @@ def approx_daily_active_users(sessions: DataFrame) -> DataFrame:
 def session_length_histogram(sessions: DataFrame) -> DataFrame:
     """Sessions per power-of-two bucket of event count."""
     n = F.col("event_count")
-    bucket = F.shiftleft(F.lit(1).cast("long"), F.length(F.bin(n)) - 1)
+    bucket = F.pow(F.lit(2.0), F.length(F.bin(n)) - 1).cast("long")
     return sessions.groupBy(bucket.alias("bucket_low")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.countDistinct("user_pseudo_id").alias("users"),

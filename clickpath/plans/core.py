@@ -83,3 +83,46 @@ def sessions_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_table(spark: SparkSession, data_dir: str, with_revenue: bool = False) -> DataFrame:
     return sessions_and_funnel(spark, data_dir, with_revenue)[1]
+
+
+def session_stage_table(rollup: DataFrame, flat_micros: DataFrame) -> DataFrame:
+    """Every session with its in-order funnel flags and its any-order presence flags.
+
+    in_funnel is 1 for sessions of the funnel table (known user and a product view);
+    added_to_cart, began_checkout and purchased are the in-order flags; has_view,
+    has_cart, has_checkout and has_purchase say whether the event occurred at all.
+    """
+    first = rollup.select(
+        *SESSION_KEY,
+        "first_day",
+        "start_us",
+        "purchase_revenue_usd",
+        F.col("viewed_item").alias("has_view"),
+        F.col("added_to_cart").alias("has_cart"),
+        F.col("began_checkout").alias("has_checkout"),
+        F.col("purchased").alias("has_purchase"),
+        FIRST_VIEW,
+    )
+    times = ordered_step_times(purchase_stage_events(flat_micros), SESSION_KEY, len(config.STAGE_EVENTS), first)
+    in_funnel = F.col("user_pseudo_id").isNotNull() & F.col(FIRST_VIEW).isNotNull()
+    return times.select(
+        session_key_text(F.col("user_pseudo_id"), F.col("ga_session_id")).alias("session_id"),
+        *SESSION_KEY,
+        F.timestamp_micros("start_us").alias("session_start_timestamp"),
+        export_day_date(F.col("first_day")).alias("session_date"),
+        "purchase_revenue_usd",
+        in_funnel.cast("long").alias("in_funnel"),
+        *[
+            (in_funnel & F.col(STEP_TIME.format(i)).isNotNull()).cast("long").alias(flag)
+            for i, flag in ((2, "added_to_cart"), (3, "began_checkout"), (4, "purchased"))
+        ],
+        "has_view",
+        "has_cart",
+        "has_checkout",
+        "has_purchase",
+    )
+
+
+def session_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    flat = period_flat_events(spark, data_dir)
+    return session_stage_table(session_rollup(flat), flat)
