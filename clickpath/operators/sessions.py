@@ -99,3 +99,23 @@ def sessionize(flat_micros: DataFrame) -> DataFrame:
     """One row per (user, session id); events without a user group together per id."""
     rollup = session_rows(flat_micros).groupBy(*SESSION_KEY).agg(*session_partial_aggregates())
     return finish_sessions(rollup)
+
+
+def merge_session_partials(partials: DataFrame, extra_min: tuple = ()) -> DataFrame:
+    """Merge partial session rollups (from any split of the rows) into one per session.
+
+    Every aggregate of the rollup is associative, so merging per-day or per-batch
+    partials gives exactly the rollup of all rows. Columns in `extra_min` merge by min.
+    """
+    aggs = [
+        F.min("first_day").alias("first_day"),
+        F.min("start_us").alias("start_us"),
+        F.max("end_us").alias("end_us"),
+        F.sum("event_count").alias("event_count"),
+        F.sum("page_views").alias("page_views"),
+        *[F.max(column).alias(column) for column, _ in config.PRESENCE_FLAGS],
+        F.sum("purchase_revenue_usd").alias("purchase_revenue_usd"),
+        F.min("first_event").alias("first_event"),
+        *[F.min(c).alias(c) for c in extra_min],
+    ]
+    return partials.groupBy(*SESSION_KEY).agg(*aggs)

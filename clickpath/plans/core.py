@@ -50,8 +50,13 @@ def funnel_from_rollup(rollup: DataFrame, flat_micros: DataFrame, with_revenue:
     With `with_revenue` the whole session revenue is kept as `purchase_revenue_usd`, for
     segment revenue of completed funnels.
     """
+    return funnel_from_stage_events(rollup, purchase_stage_events(flat_micros), with_revenue)
+
+
+def funnel_from_stage_events(rollup: DataFrame, stage_events: DataFrame, with_revenue: bool = False) -> DataFrame:
+    """Ordered funnel rows from a rollup (with first view) and (key, step, ts) stage events."""
     first = rollup.where(F.col("user_pseudo_id").isNotNull() & F.col(FIRST_VIEW).isNotNull())
-    times = ordered_step_times(purchase_stage_events(flat_micros), SESSION_KEY, len(config.STAGE_EVENTS), first)
+    times = ordered_step_times(stage_events, SESSION_KEY, len(config.STAGE_EVENTS), first)
     stage_ts = [F.timestamp_micros(F.col(STEP_TIME.format(i + 1))).alias(c) for i, c in enumerate(config.STAGE_TIME_COLUMNS)]
     columns = [
         session_key_text(F.col("user_pseudo_id"), F.col("ga_session_id")).alias("session_id"),
