@@ -1,12 +1,11 @@
 """Ordered funnel matching and funnel summaries.
 
 Step k of a funnel is the earliest step-k event at or after step k-1's time (equal times
-advance). Each step is computed as a conditional minimum: the step-k events are joined by
-session key to the sessions that reached step k-1 and reduced with `min`. No session's
-events are ever collected into one array, so a session holding a large share of all rows
-costs one partially aggregated `min` per task; a skewed join key is split by adaptive
-execution's skew-join handling. Every step after the first reuses the hash partitioning of
-the previous step's aggregate, and the final left joins are co-partitioned.
+advance). Each step is computed as a conditional minimum over the session's later-step
+events joined to the previous step's time. No session's events are ever collected into
+one array, so a session holding a large share of all rows costs partially aggregated
+`min`s; a skewed join key is split by adaptive execution's skew-join handling. The
+later-step events are scanned and shuffled once for all steps.
 """
 
 from __future__ import annotations
@@ -30,22 +29,44 @@ def ordered_step_times(
     `step_events` has the key columns, `step` (1..n_steps) and `ts` (any orderable
     time). Returns one row per key that has a step-1 event, with `step_1_us` ..
     `step_{n}_us`; once a step is missed, later ones are null. When `first` is given it
-    already holds one row per key with a non-null `step_1_us` (plus any other columns,
-    which are carried through), typically from an aggregate computed anyway.
+    already holds one row per key with `step_1_us` (plus any other columns, which are
+    carried through), typically from an aggregate computed anyway.
+
+    The later-step events are read once and joined once to the step-1 times (keeping
+    only events at or after step 1). Every later step is then a conditional minimum over
+    that joined frame, which is already partitioned by key, so each step adds a
+    co-partitioned join and aggregate but no new scan or shuffle of events.
     """
     keys = list(keys)
     events = step_events.select(*keys, "step", "ts")
+    first_col = STEP_TIME.format(1)
     if first is None:
-        first = events.where(F.col("step") == 1).groupBy(*keys).agg(F.min("ts").alias(STEP_TIME.format(1)))
+        first = events.where(F.col("step") == 1).groupBy(*keys).agg(F.min("ts").alias(first_col))
     result = first
-    previous = first.select(*keys, STEP_TIME.format(1))
-    for k in range(2, n_steps + 1):
+    if n_steps < 2:
+        return result
+    reached = first.where(F.col(first_col).isNotNull()).select(*keys, first_col)
+    later = (
+        events.where(F.col("step") >= 2)
+        .join(reached, keys, "inner")
+        .where(F.col("ts") >= F.col(first_col))
+        .select(*keys, "step", "ts")
+    )
+    previous = later.groupBy(*keys).agg(
+        F.min(F.when(F.col("step") == 2, F.col("ts"))).alias(STEP_TIME.format(2))
+    )
+    result = result.join(previous, keys, "left")
+    for k in range(3, n_steps + 1):
         prev_col = STEP_TIME.format(k - 1)
-        candidates = events.where(F.col("step") == k).select(*keys, "ts")
-        joined = candidates.join(previous.select(*keys, prev_col), keys, "inner").where(
-            F.col("ts") >= F.col(prev_col)
+        previous = (
+            later.join(previous.where(F.col(prev_col).isNotNull()), keys, "inner")
+            .groupBy(*keys)
+            .agg(
+                F.min(F.when((F.col("step") == k) & (F.col("ts") >= F.col(prev_col)), F.col("ts"))).alias(
+                    STEP_TIME.format(k)
+                )
+            )
         )
-        previous = joined.groupBy(*keys).agg(F.min("ts").alias(STEP_TIME.format(k)))
         result = result.join(previous, keys, "left")
     return result
 
