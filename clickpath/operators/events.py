@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath import config
+from clickpath.functions.sketches import approx_distinct
 from clickpath.functions.columns import (
     export_day_date,
     local_date_of_micros,
@@ -79,18 +80,18 @@ def event_profile(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_event_profile(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Event profile whose distinct-user count comes from a HyperLogLog++ sketch.
+def approx_event_profile(events: DataFrame) -> DataFrame:
+    """Event profile whose distinct-user count comes from a mergeable Theta sketch.
 
-    With a 1% relative standard deviation the estimate stays within 5% of the truth
-    with overwhelming probability, and HLL++ is exact for small cardinalities.
+    The sketch keeps up to 2^14 hashes per event name: smaller user sets are counted
+    exactly, larger ones with about 0.8% relative standard error.
     """
     day = export_day_date(F.col("event_date"))
     return (
         events.groupBy("event_name")
         .agg(
             F.count(F.lit(1)).alias("event_count"),
-            F.approx_count_distinct("user_pseudo_id", rsd).alias("unique_users"),
+            approx_distinct("user_pseudo_id").alias("unique_users"),
             F.min(day).alias("first_event_date"),
             F.max(day).alias("last_event_date"),
         )

@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from clickpath import config
 from clickpath.functions.columns import device_or_unknown, pct, source_medium_label
+from clickpath.functions.sketches import approx_distinct
 from clickpath.functions.stats import wilson_bounds_pct
 from clickpath.operators.events import metrics_to_rows
 
-HLL_LG_K = 14  # 16,384 buckets: about 0.8% relative standard error, exact-mode for small sets
-
-
-def approx_distinct(column: str):
-    """Distinct count from a mergeable HyperLogLog sketch."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), HLL_LG_K))
-
-
 def kpi_summary(sessions: DataFrame) -> DataFrame:
     """Daily sessions, users, views, purchases and revenue overall, by device and by
     source / medium. Every session row is expanded to its three dimension rows and

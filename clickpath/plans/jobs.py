@@ -19,7 +19,8 @@ from clickpath.operators import regression as rg
 from clickpath.operators import segments as sg
 from clickpath.operators import users as us
 from clickpath.plans import core
-from clickpath.sources.export import read_export, read_period_export, read_table
+from clickpath.functions.columns import valid_export_day
+from clickpath.sources.export import EXPORT_SCHEMA, read_export, read_period_export, read_table
 from clickpath.sources.tables import replace_table
 
 # ---------------------------------------------------------------- raw export
@@ -61,10 +62,19 @@ def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export without exact repeated rows, written organised by export day."""
-    return replace_table(
-        spark, "ga_events_deduplicated", ev.dedupe_events(read_export(spark, data_dir)), partition_by=["event_date"]
-    ).select(*[f.name for f in read_export(spark, data_dir).schema.fields])
+    """The export without exact repeated rows, written organised by export day.
+
+    The folders are named by a copy of the export day (`export_day`, with text that is
+    not a valid day gathered under 'invalid'), so `event_date` itself stays inside the
+    files byte for byte, including empty or malformed values.
+    """
+    deduplicated = ev.dedupe_events(read_export(spark, data_dir))
+    organised = deduplicated.withColumn(
+        "export_day",
+        F.when(valid_export_day(F.col("event_date")), F.col("event_date")).otherwise(F.lit("invalid")),
+    )
+    written = replace_table(spark, "ga_events_deduplicated", organised, partition_by=["export_day"])
+    return written.select(*[f.name for f in EXPORT_SCHEMA.fields])
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:

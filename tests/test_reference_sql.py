@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from clickpath.plans import jobs, runs
 from clickpath.plans.reference_sql import reference_sql, reference_sql_names
@@ -29,8 +30,15 @@ def _job(name):
 
 
 def _value(v):
+    """Plain comparable value: timestamps without zone, structs and lists as tuples."""
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, Row):
+        return tuple(_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_value(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_value(x) for x in v)
     return v
 
 
@@ -55,3 +63,7 @@ def test_job_matches_reference_sql(spark, duck, medium_dir, fresh_tables, name):
     for g, e in zip(got, expected):
         assert len(g) == len(e)
         assert all(_close(a, b) for a, b in zip(g, e)), (g, e)
+
+
+def test_nested_values_compare_as_tuples():
+    assert _value(Row(a=1, b=[Row(c=None)])) == _value({"a": 1, "b": [{"c": None}]})
