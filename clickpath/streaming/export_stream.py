@@ -5,7 +5,8 @@ micro-batch to partial results that merge exactly with any other batch: per-sess
 partial aggregates, distinct stage events, per-name counts, distinct (name, user) pairs,
 row fingerprints. Every partial table is partitioned by `batch_id` and written with
 dynamic partition overwrite, so replaying a batch after a failure replaces its own
-partition instead of adding to it; together with the stream's checkpoint this gives an
+partition instead of adding to it. The partials sit beside the stream's checkpoint in the
+cluster's shared checkpoint folder; together with the stream's checkpoint this gives an
 exactly-once effect, and a restart resumes after the last committed batch. Results are
 computed by merging the partials, which is how late or out-of-order rows move a session's
 stage times or context: they simply take part in the merge.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clickpath import config
 from clickpath.sources.export import EXPORT_SCHEMA, EXPORT_TABLE, table_path
-from clickpath.sources.tables import state_root, storage_root
+from clickpath.sources.tables import state_root
 
 Reducer = Callable[[DataFrame], dict]
 
@@ -44,8 +45,14 @@ def export_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Shared state folder of one streaming job over one source: its checkpoint and its
+    partial tables live together, so they are always kept or discarded together."""
+    return f"{state_root(spark)}/streams/{job}/{source_namespace(data_dir)}"
+
+
 def partial_path(spark: SparkSession, job: str, data_dir: str, name: str) -> str:
-    return f"{storage_root(spark)}/streams/{job}/{source_namespace(data_dir)}/{name}"
+    return f"{stream_root(spark, job, data_dir)}/partials/{name}"
 
 
 def run_partials_stream(
@@ -58,11 +65,11 @@ def run_partials_stream(
 ) -> dict:
     """Process everything available on the stream, writing each batch's partials.
 
-    Returns the locations of the partial tables. The checkpoint lives in the shared
-    state folder, so a later call continues after the last committed batch.
+    Returns the locations of the partial tables. The checkpoint and the partials live in
+    the shared state folder, so a later call continues after the last committed batch.
     """
     stream = stream if stream is not None else export_stream(spark, data_dir, max_files_per_trigger)
-    checkpoint = f"{state_root(spark)}/streams/{job}/{source_namespace(data_dir)}"
+    checkpoint = f"{stream_root(spark, job, data_dir)}/checkpoint"
     locations = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
