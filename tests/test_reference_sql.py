@@ -11,6 +11,7 @@ from pyspark.sql import Row
 
 from clickpath.plans import jobs, runs
 from clickpath.plans.reference_sql import reference_sql, reference_sql_names
+from clickpath.streaming import jobs as streaming
 
 TABLES = ("ga_events", "user_profiles", "experiment_assignments", "experiments", "channel_map", "funnel_steps")
 
@@ -26,7 +27,10 @@ def duck(medium_dir):
 
 
 def _job(name):
-    return getattr(jobs, name, None) or getattr(runs, name)
+    for module in (jobs, runs, streaming):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
 
 
 def _value(v):
