@@ -228,17 +228,25 @@ def experiment_readout(units: DataFrame, experiments: DataFrame) -> DataFrame:
     )
 
 
+def _arm_names() -> Column:
+    """One output row per arm of each input row (the scaffold of a complete readout)."""
+    return F.explode(F.array(*[F.lit(a) for a in ARMS])).alias("variant")
+
+
 def experiment_funnel_by_arm(units: DataFrame, experiments: DataFrame) -> DataFrame:
     """Ordered funnel counts per experiment arm among units with a funnel row."""
     stats = arm_statistics(units, ["experiment_id", "variant"]).select(
         "experiment_id", "variant", "view", "cart", "checkout", "purchase"
     )
-    spark = units.sparkSession
-    arms = spark.createDataFrame([(a,) for a in ARMS], "variant string")
-    stages = spark.createDataFrame(
-        [(o, n) for o, n, _ in config.PURCHASE_FUNNEL], "stage_order long, stage_name string"
+    stages = F.array(
+        *[
+            F.struct(F.lit(o).cast("long").alias("stage_order"), F.lit(n).alias("stage_name"))
+            for o, n, _ in config.PURCHASE_FUNNEL
+        ]
+    )
+    scaffold = experiments.select("experiment_id", _arm_names()).select(
+        "experiment_id", "variant", F.inline(stages)
     )
-    scaffold = experiments.select("experiment_id").crossJoin(arms).crossJoin(stages)
     joined = scaffold.join(stats, ["experiment_id", "variant"], "left").fillna(
         0, subset=["view", "cart", "checkout", "purchase"]
     )
@@ -264,14 +272,12 @@ def experiment_daily_cumulative(units: DataFrame, experiments: DataFrame) -> Dat
     """Primary metric per arm, cumulative through each day of the experiment's window."""
     dated = units.withColumn("day", F.greatest(F.col("session_date"), F.col("start_date")))
     daily = arm_statistics(dated, ["experiment_id", "variant", "day"])
-    spark = units.sparkSession
-    arms = spark.createDataFrame([(a,) for a in ARMS], "variant string")
     days = experiments.select(
         "experiment_id",
         "primary_metric",
         F.explode(F.sequence("start_date", "end_date")).alias("day"),
     )
-    scaffold = days.crossJoin(arms)
+    scaffold = days.select("experiment_id", "primary_metric", "day", _arm_names())
     stat_cols = ["sessions", "revenue_sum", "revenue_sq_sum", "view", "cart", "checkout", "purchase"]
     joined = scaffold.join(daily, ["experiment_id", "variant", "day"], "left").fillna(0, subset=stat_cols)
     running = Window.partitionBy("experiment_id", "variant").orderBy("day").rowsBetween(
