@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath import config
@@ -11,19 +11,20 @@ from clickpath.functions.sketches import approx_distinct
 from clickpath.functions.stats import wilson_bounds_pct
 from clickpath.operators.events import metrics_to_rows
 
-def kpi_summary(sessions: DataFrame) -> DataFrame:
-    """Daily sessions, users, views, purchases and revenue overall, by device and by
+
+def _kpis(sessions: DataFrame, period: Column, period_name: str) -> DataFrame:
+    """Sessions, users, views, purchases and revenue per period overall, by device and by
     source / medium. Every session row is expanded to its three dimension rows and
-    reduced by one aggregate."""
+    reduced by one aggregate, so users are counted distinct within each period."""
     dims = F.array(
         F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("dimension_value")),
         F.struct(F.lit("device").alias("dimension"), device_or_unknown().alias("dimension_value")),
         F.struct(F.lit("source_medium").alias("dimension"), source_medium_label().alias("dimension_value")),
     )
     expanded = sessions.select(
-        "session_date", "user_pseudo_id", "viewed_item", "purchased", "purchase_revenue_usd", F.inline(dims)
+        period.alias(period_name), "user_pseudo_id", "viewed_item", "purchased", "purchase_revenue_usd", F.inline(dims)
     )
-    agg = expanded.groupBy("session_date", "dimension", "dimension_value").agg(
+    agg = expanded.groupBy(period_name, "dimension", "dimension_value").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.countDistinct("user_pseudo_id").alias("users"),
         F.count_if(F.col("viewed_item") == 1).alias("view_sessions"),
@@ -31,7 +32,7 @@ def kpi_summary(sessions: DataFrame) -> DataFrame:
         F.sum("purchase_revenue_usd").alias("purchase_revenue_usd"),
     )
     return agg.select(
-        "session_date",
+        period_name,
         "dimension",
         "dimension_value",
         "sessions",
@@ -43,6 +44,20 @@ def kpi_summary(sessions: DataFrame) -> DataFrame:
     )
 
 
+def kpi_summary(sessions: DataFrame) -> DataFrame:
+    """Daily KPIs per session day, overall and per device and source / medium."""
+    return _kpis(sessions, F.col("session_date"), "session_date")
+
+
+def weekly_kpi_summary(sessions: DataFrame) -> DataFrame:
+    """The daily KPIs rolled up to Monday-starting weeks of the session day.
+
+    Users are counted distinct within the week from the sessions, not summed over days
+    (a user active on three days of a week is one weekly user)."""
+    week = F.date_trunc("week", F.col("session_date")).cast("date")
+    return _kpis(sessions, week, "week_start")
+
+
 def approx_daily_active_users(sessions: DataFrame) -> DataFrame:
     """Sessions (exact) and approximate distinct users per day, overall and per device."""
     rows = sessions.where(F.col("user_pseudo_id").isNotNull()).select(

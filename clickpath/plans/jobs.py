@@ -243,6 +243,10 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_summary(core.sessions_table(spark, data_dir))
 
 
+def weekly_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.weekly_kpi_summary(core.sessions_table(spark, data_dir))
+
+
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.approx_daily_active_users(core.sessions_table(spark, data_dir))
 
