@@ -189,7 +189,11 @@ def experiment_readout(units: DataFrame, experiments: DataFrame) -> DataFrame:
         F.concat(
             F.array(F.struct(F.col("primary_metric").alias("metric"), F.lit("primary").alias("metric_role"))),
             F.transform(
-                F.coalesce(F.col("guardrail_metrics"), F.array().cast("array<string>")),
+                # a guardrail that repeats the primary metric or another guardrail is read once
+                F.array_except(
+                    F.coalesce(F.col("guardrail_metrics"), F.array().cast("array<string>")),
+                    F.array(F.col("primary_metric")),
+                ),
                 lambda g: F.struct(g.alias("metric"), F.lit("guardrail").alias("metric_role")),
             ),
         ).alias("metrics"),
@@ -210,7 +214,7 @@ def experiment_readout(units: DataFrame, experiments: DataFrame) -> DataFrame:
         (t_value - c_value).alias("difference"),
         z.alias("z_statistic"),
         two_sided_normal_p(z).alias("p_value"),
-    ).dropDuplicates(["experiment_id", "metric"])
+    )
     adjusted = adjust_fdr(tests, alpha=F.col("alpha"), family=["experiment_id"], significant="significant")
     return adjusted.select(
         "experiment_id",
@@ -228,6 +232,32 @@ def experiment_readout(units: DataFrame, experiments: DataFrame) -> DataFrame:
     )
 
 
+def experiment_guardrail_alerts(readout: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Guardrail metrics that move against treatment at the experiment's adjusted level.
+
+    Every metric of the readout is better when higher (conversion rates, revenue per
+    session), so an alert is a significant guardrail row whose treatment value is below
+    control. Input: the `experiment_readout` rows (a few per experiment)."""
+    names = bounded_broadcast(experiments.select("experiment_id", "experiment_name", "alpha"))
+    harmful = readout.where(
+        (F.col("metric_role") == "guardrail") & F.col("significant") & (F.col("difference") < 0)
+    )
+    return harmful.join(names, "experiment_id").select(
+        "experiment_id",
+        "experiment_name",
+        "metric",
+        "control_value",
+        "treatment_value",
+        "difference",
+        F.round(F.try_divide(F.lit(100.0) * F.col("difference"), F.col("control_value")), 2).alias(
+            "relative_change_pct"
+        ),
+        "p_value",
+        "adjusted_p_value_bh",
+        "alpha",
+    )
+
+
 def _arm_names() -> Column:
     """One output row per arm of each input row (the scaffold of a complete readout)."""
     return F.explode(F.array(*[F.lit(a) for a in ARMS])).alias("variant")

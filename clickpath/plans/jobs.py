@@ -359,6 +359,11 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.experiment_readout(units, experiments)
 
 
+def experiment_guardrail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    units, experiments = _experiment_units(spark, data_dir)
+    return ex.experiment_guardrail_alerts(ex.experiment_readout(units, experiments), experiments)
+
+
 def experiment_funnel_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     units, experiments = _experiment_units(spark, data_dir)
     return ex.experiment_funnel_by_arm(units, experiments)

@@ -118,3 +118,54 @@ def test_daily_cumulative_matches_running_totals(frames):
     assert set(got) == expected_keys
     # e2 has no treatment sessions, so no test is possible.
     assert got[("e2", D(2021, 1, 2), "control")]["p_value"] is None
+
+
+READOUT_EXPERIMENTS = "experiment_id string, experiment_name string, alpha double, primary_metric string, guardrail_metrics array<string>"
+
+
+def _arm(experiment, arm, views, carts, purchases):
+    """`views` viewing sessions of one arm, the first `carts` with a cart and the first
+    `purchases` of those with a purchase of 10 USD."""
+    return [
+        (experiment, arm, D(2021, 1, 1), D(2021, 1, 1), 1, int(i < carts), int(i < purchases), int(i < purchases), 10.0 * (i < purchases))
+        for i in range(views)
+    ]
+
+
+def test_guardrail_alerts_flag_only_harmful_significant_guardrails(spark):
+    from clickpath.operators.experiments import experiment_guardrail_alerts, experiment_readout
+
+    rows = (
+        # g1: cart rate falls sharply under treatment (alert); purchase rate is the primary
+        _arm("g1", "control", 200, 100, 10) + _arm("g1", "treatment", 200, 20, 10)
+        # g2: cart rate rises sharply under treatment (significant, but not against treatment)
+        + _arm("g2", "control", 200, 20, 5) + _arm("g2", "treatment", 200, 100, 5)
+        # g3: the primary falls, the guardrail repeats the primary and is read once as primary
+        + _arm("g3", "control", 200, 100, 100) + _arm("g3", "treatment", 200, 100, 10)
+    )
+    units = spark.createDataFrame(rows, UNIT_SCHEMA)
+    experiments = spark.createDataFrame(
+        [
+            ("g1", "Checkout copy", 0.05, "view_to_purchase", ["view_to_cart"]),
+            ("g2", "Cart button", 0.05, "view_to_purchase", ["view_to_cart", "view_to_cart"]),
+            ("g3", "Price test", 0.05, "view_to_purchase", ["view_to_purchase"]),
+        ],
+        READOUT_EXPERIMENTS,
+    )
+    readout = experiment_readout(units, experiments)
+    roles = sorted((r["experiment_id"], r["metric"], r["metric_role"]) for r in readout.collect())
+    assert roles == [
+        ("g1", "view_to_cart", "guardrail"),
+        ("g1", "view_to_purchase", "primary"),
+        ("g2", "view_to_cart", "guardrail"),
+        ("g2", "view_to_purchase", "primary"),
+        ("g3", "view_to_purchase", "primary"),
+    ]
+    alerts = experiment_guardrail_alerts(readout, experiments).collect()
+    assert [(a["experiment_id"], a["experiment_name"], a["metric"]) for a in alerts] == [
+        ("g1", "Checkout copy", "view_to_cart")
+    ]
+    alert = alerts[0]
+    assert alert["control_value"] == 0.5 and alert["treatment_value"] == 0.1
+    assert alert["relative_change_pct"] == -80.0
+    assert alert["adjusted_p_value_bh"] <= alert["alpha"]

@@ -17,7 +17,8 @@ JOBS = [
     "purchase_propensity_scores", "channel_vs_rest_tests", "device_pairwise_tests", "experiment_funnel_by_arm",
     "session_length_histogram", "profile_session_reconciliation", "purchase_transactions", "gap_sessions",
     "funnel_path_frequencies", "event_transition_counts", "experiment_daily_cumulative", "user_level_funnel",
-    "stage_conversion_intervals", "user_profile_current", "user_profile_history",
+    "stage_conversion_intervals", "user_profile_current", "user_profile_history", "weekly_kpi_summary",
+    "experiment_guardrail_alerts",
 ]
 
 
