@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath import config
-from clickpath.functions.columns import pct, session_key_text
+from clickpath.functions.columns import device_or_unknown, pct, session_key_text, source_medium_label
+from clickpath.functions.joins import bounded_broadcast
 
 STEP_TIME = "step_{}_us"
 
@@ -219,53 +220,117 @@ def dimension_funnel_summary(funnel: DataFrame, dimension, name: str, min_sessio
     )
 
 
-def funnel_steps_summary(flat_micros: DataFrame, steps: DataFrame) -> DataFrame:
-    """Ordered counts for every funnel defined in a steps table.
-
-    `steps` has funnel_id, funnel_name, step_order, step_label, event_name. Events are
-    tagged with (funnel_id, step_order) by a join on event_name with the steps table
-    (broadcast, as funnel definitions are a handful of rows), then every funnel is
-    matched at once with the session key extended by funnel_id.
-    """
-    definitions = steps.select("funnel_id", "funnel_name", "step_order", "step_label", "event_name").dropDuplicates(
+def funnel_definitions(steps: DataFrame) -> DataFrame:
+    """One row per (funnel_id, step_order) of a steps table (copies are folded)."""
+    return steps.select("funnel_id", "funnel_name", "step_order", "step_label", "event_name").dropDuplicates(
         ["funnel_id", "step_order"]
     )
+
+
+def funnel_step_times(flat_micros: DataFrame, definitions: DataFrame) -> tuple:
+    """(times, n_steps): earliest in-order time of every step per (funnel, session).
+
+    Events are tagged with (funnel_id, step_order) by a join on event_name with the
+    definitions (broadcast after a size check, as funnel definitions are a handful of
+    rows), then every funnel is matched at once with the session key extended by
+    funnel_id. An event named in several funnels is matched in each of them.
+    """
     rows = flat_micros.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
     tagged = rows.select("user_pseudo_id", "ga_session_id", "event_name", F.col("event_timestamp").alias("ts")).join(
-        F.broadcast(definitions.select("funnel_id", "step_order", "event_name")), "event_name"
+        bounded_broadcast(definitions.select("funnel_id", "step_order", "event_name")), "event_name"
     )
-    n_steps = definitions.agg(F.max("step_order")).first()[0] or 0
+    n_steps = int(definitions.agg(F.max("step_order")).first()[0] or 0)
     keys = ("funnel_id", "user_pseudo_id", "ga_session_id")
-    times = ordered_step_times(
-        tagged.select(*keys, F.col("step_order").cast("int").alias("step"), "ts"), keys, int(n_steps)
-    )
-    counts = times.groupBy("funnel_id").agg(
-        *[F.count(STEP_TIME.format(k)).alias(f"n{k}") for k in range(1, int(n_steps) + 1)]
-    )
-    per_step = counts.select(
-        "funnel_id",
+    times = ordered_step_times(tagged.select(*keys, F.col("step_order").cast("int").alias("step"), "ts"), keys, n_steps)
+    return times, n_steps
+
+
+def _step_count_aggregates(n_steps: int) -> list:
+    return [F.count(STEP_TIME.format(k)).alias(f"n{k}") for k in range(1, n_steps + 1)]
+
+
+def _step_rows(counts: DataFrame, keys: Sequence[str], n_steps: int) -> DataFrame:
+    """Long form of per-step counts n1..n{n_steps}: step_order, n, prev (the previous
+    step's count) and first (step 1's count) per key."""
+    return counts.select(
+        *keys,
+        F.col("n1").alias("first"),
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(k).cast("long").alias("step_order"), F.col(f"n{k}").alias("n"), F.col(f"n{k - 1}" if k > 1 else "n1").alias("prev"))
-                    for k in range(1, int(n_steps) + 1)
+                    F.struct(
+                        F.lit(k).cast("long").alias("step_order"),
+                        F.col(f"n{k}").alias("n"),
+                        F.col(f"n{k - 1}" if k > 1 else "n1").alias("prev"),
+                    )
+                    for k in range(1, n_steps + 1)
                 ]
             )
         ),
     )
-    first = counts.select("funnel_id", F.col("n1").alias("first"))
-    out = definitions.join(per_step, ["funnel_id", "step_order"], "left").join(first, "funnel_id", "left")
+
+
+def _step_conversions() -> list:
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     prev = F.coalesce(F.col("prev"), F.lit(0))
     first_n = F.coalesce(F.col("first"), F.lit(0))
-    return out.select(
-        "funnel_id",
-        "step_order",
-        "funnel_name",
-        "step_label",
+    return [
         n.alias("sessions"),
         F.when(F.col("step_order") == 1, F.lit(100.0)).otherwise(pct(n, prev)).alias("conversion_from_previous_pct"),
         F.when(F.col("step_order") == 1, F.lit(100.0)).otherwise(pct(n, first_n)).alias("conversion_from_first_pct"),
+    ]
+
+
+def funnel_steps_summary(flat_micros: DataFrame, steps: DataFrame) -> DataFrame:
+    """Ordered counts for every funnel defined in a steps table.
+
+    `steps` has funnel_id, funnel_name, step_order, step_label, event_name. A funnel
+    that no session enters still has its rows, with zero sessions.
+    """
+    definitions = funnel_definitions(steps)
+    times, n_steps = funnel_step_times(flat_micros, definitions)
+    counts = times.groupBy("funnel_id").agg(*_step_count_aggregates(n_steps))
+    per_step = _step_rows(counts, ["funnel_id"], n_steps)
+    out = definitions.join(per_step, ["funnel_id", "step_order"], "left")
+    return out.select("funnel_id", "step_order", "funnel_name", "step_label", *_step_conversions())
+
+
+def segment_summary_by_funnel(
+    flat_micros: DataFrame, steps: DataFrame, sessions: DataFrame, min_sessions: int = config.MIN_SEGMENT_SESSIONS
+) -> DataFrame:
+    """Ordered counts of every funnel of a steps table per device category and per
+    first-event source / medium, for segments entering the funnel in at least
+    `min_sessions` sessions.
+
+    The per-(funnel, session) step times are joined to the sessions' context on the
+    session key (one row per session on the right) and reduced by one grouping-sets
+    aggregate, so both segment types cost one shuffle of partially aggregated rows.
+    """
+    definitions = funnel_definitions(steps)
+    times, n_steps = funnel_step_times(flat_micros, definitions)
+    context = sessions.select(
+        "user_pseudo_id",
+        "ga_session_id",
+        device_or_unknown().alias("device_value"),
+        source_medium_label().alias("source_value"),
+    )
+    seg = times.join(context, ["user_pseudo_id", "ga_session_id"])
+    counts = seg.groupingSets(
+        [["funnel_id", "device_value"], ["funnel_id", "source_value"]], "funnel_id", "device_value", "source_value"
+    ).agg(*_step_count_aggregates(n_steps), F.grouping("source_value").alias("is_device"))
+    counts = counts.where(F.col("n1") >= min_sessions).select(
+        "funnel_id",
+        F.when(F.col("is_device") == 1, F.lit(config.DEVICE_SEGMENT)).otherwise(F.lit(config.SOURCE_SEGMENT)).alias(
+            "segment_type"
+        ),
+        F.when(F.col("is_device") == 1, F.col("device_value")).otherwise(F.col("source_value")).alias("segment_value"),
+        *[f"n{k}" for k in range(1, n_steps + 1)],
+    )
+    per_step = _step_rows(counts, ["funnel_id", "segment_type", "segment_value"], n_steps)
+    labels = bounded_broadcast(definitions.select("funnel_id", "step_order", "funnel_name", "step_label"))
+    out = per_step.join(labels, ["funnel_id", "step_order"])
+    return out.select(
+        "funnel_id", "funnel_name", "segment_type", "segment_value", "step_order", "step_label", *_step_conversions()
     )
 
 

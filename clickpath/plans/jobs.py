@@ -194,6 +194,15 @@ def funnel_steps_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fu.funnel_steps_summary(core.period_flat_events(spark, data_dir), read_table(spark, data_dir, "funnel_steps"))
 
 
+def segment_summary_by_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered counts of every funnel of the funnel_steps table per reported segment."""
+    return fu.segment_summary_by_funnel(
+        core.period_flat_events(spark, data_dir),
+        read_table(spark, data_dir, "funnel_steps"),
+        core.sessions_table(spark, data_dir),
+    )
+
+
 def stage_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fu.stage_time_quantiles(core.funnel_table(spark, data_dir))
 

@@ -18,7 +18,7 @@ JOBS = [
     "session_length_histogram", "profile_session_reconciliation", "purchase_transactions", "gap_sessions",
     "funnel_path_frequencies", "event_transition_counts", "experiment_daily_cumulative", "user_level_funnel",
     "stage_conversion_intervals", "user_profile_current", "user_profile_history", "weekly_kpi_summary",
-    "experiment_guardrail_alerts",
+    "experiment_guardrail_alerts", "segment_summary_by_funnel",
 ]
 
 
