@@ -62,11 +62,13 @@ def run_partials_stream(
     reducer: Reducer,
     stream: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> dict:
     """Process everything available on the stream, writing each batch's partials.
 
     Returns the locations of the partial tables. The checkpoint and the partials live in
     the shared state folder, so a later call continues after the last committed batch.
+    `after_batch(batch_id)` runs once the batch's partials are written (also on a replay).
     """
     stream = stream if stream is not None else export_stream(spark, data_dir, max_files_per_trigger)
     checkpoint = f"{stream_root(spark, job, data_dir)}/checkpoint"
@@ -83,6 +85,8 @@ def run_partials_stream(
                 .partitionBy("batch_id")
                 .parquet(target)
             )
+        if after_batch is not None:
+            after_batch(batch_id)
 
     query = (
         stream.writeStream.queryName(f"{job}_{source_namespace(data_dir)}")

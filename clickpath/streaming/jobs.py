@@ -15,7 +15,13 @@ from clickpath.operators.funnel import purchase_stage_events
 from clickpath.operators.sessions import finish_sessions, merge_session_partials
 from clickpath.plans.core import FIRST_VIEW, funnel_from_stage_events, session_rollup
 from clickpath.sources.tables import replace_table
-from clickpath.streaming.export_stream import in_period, read_partials, run_partials_stream, source_namespace
+from clickpath.streaming.export_stream import (
+    in_period,
+    partial_path,
+    read_partials,
+    run_partials_stream,
+    source_namespace,
+)
 
 # ---------------------------------------------------------------- sessions and funnel state
 
@@ -77,28 +83,72 @@ def profile_reducer(batch: DataFrame) -> dict:
     }
 
 
-def streaming_event_profile(spark: SparkSession, data_dir: str, max_files_per_trigger=None, stream=None) -> DataFrame:
-    job = "streaming_event_profile"
-    run_partials_stream(spark, job, data_dir, profile_reducer, stream, max_files_per_trigger)
-    names = read_partials(spark, job, data_dir, "names").groupBy("event_name").agg(
+def _merge_profile(names: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Event-name profile from per-batch name partials and distinct (name, user) pairs."""
+    merged = names.groupBy("event_name").agg(
         F.sum("event_count").alias("event_count"),
         F.min("first_day").alias("first_event_date"),
         F.max("last_day").alias("last_event_date"),
     )
-    users = read_partials(spark, job, data_dir, "pairs").groupBy("event_name").agg(
-        F.countDistinct("user_pseudo_id").alias("unique_users")
+    users = pairs.groupBy("event_name").agg(F.countDistinct("user_pseudo_id").alias("unique_users"))
+    return merged.join(users, "event_name", "left").select(
+        "event_name",
+        F.col("event_count").cast("long").alias("event_count"),
+        F.coalesce(F.col("unique_users"), F.lit(0)).cast("long").alias("unique_users"),
+        "first_event_date",
+        "last_event_date",
     )
-    return (
-        names.join(users, "event_name", "left")
-        .select(
-            "event_name",
-            F.col("event_count").cast("long").alias("event_count"),
-            F.coalesce(F.col("unique_users"), F.lit(0)).cast("long").alias("unique_users"),
-            "first_event_date",
-            "last_event_date",
+
+
+PROFILE_JOB = "streaming_event_profile"
+
+
+def _profile_update_writer(spark: SparkSession, data_dir: str):
+    """After each batch, append the full profile rows of the names that batch touched
+    (as of that batch) to the `updates` change log, partitioned by batch id. Untouched
+    names are not emitted; a replayed batch rewrites its own partition."""
+
+    def emit(batch_id: int) -> None:
+        upto = F.col("batch_id") <= F.lit(batch_id)
+        names = read_partials(spark, PROFILE_JOB, data_dir, "names").where(upto)
+        pairs = read_partials(spark, PROFILE_JOB, data_dir, "pairs").where(upto)
+        changed = names.where(F.col("batch_id") == F.lit(batch_id)).select("event_name").distinct()
+        rows = _merge_profile(
+            names.join(changed, "event_name", "left_semi"), pairs.join(changed, "event_name", "left_semi")
+        )
+        (
+            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(partial_path(spark, PROFILE_JOB, data_dir, "updates"))
         )
-        .orderBy(F.desc("event_count"), F.asc("event_name"))
+
+    return emit
+
+
+def streaming_event_profile(spark: SparkSession, data_dir: str, max_files_per_trigger=None, stream=None) -> DataFrame:
+    """The event-name profile kept from the stream. Each batch also emits the updated rows
+    of the names it changed (see `event_profile_updates`); the returned result table is the
+    merge of all batches and equals the batch profile over the same rows."""
+    run_partials_stream(
+        spark,
+        PROFILE_JOB,
+        data_dir,
+        profile_reducer,
+        stream,
+        max_files_per_trigger,
+        after_batch=_profile_update_writer(spark, data_dir),
     )
+    names = read_partials(spark, PROFILE_JOB, data_dir, "names")
+    pairs = read_partials(spark, PROFILE_JOB, data_dir, "pairs")
+    return _merge_profile(names, pairs).orderBy(F.desc("event_count"), F.asc("event_name"))
+
+
+def event_profile_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change log of the streaming event profile: per batch id, the profile rows (as of
+    that batch) of the names the batch touched."""
+    return read_partials(spark, PROFILE_JOB, data_dir, "updates")
 
 
 # ---------------------------------------------------------------- validation counts

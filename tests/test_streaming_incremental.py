@@ -107,3 +107,27 @@ def test_snapshot_merge_is_idempotent(spark, small_dir, fresh_tables):
     current = [r for r in history if r["is_current"]]
     assert len(current) == len(users)
     assert os.path.isdir(fresh_tables)
+
+
+def test_streaming_profile_emits_changed_names_only(spark, split_export, fresh_tables):
+    from clickpath.streaming.export_stream import read_partials
+
+    final = {r["event_name"]: tuple(r) for r in streaming.streaming_event_profile(spark, split_export, 1).collect()}
+    updates = [r.asDict() for r in streaming.event_profile_updates(spark, split_export).collect()]
+    names = read_partials(spark, "streaming_event_profile", split_export, "names").collect()
+    batches = sorted({u["batch_id"] for u in updates})
+    assert len(batches) >= 2
+    latest = {}
+    for batch_id in batches:
+        emitted = {u["event_name"]: u for u in updates if u["batch_id"] == batch_id}
+        touched = {r["event_name"] for r in names if r["batch_id"] == batch_id}
+        assert set(emitted) == touched
+        for name, row in emitted.items():
+            if name in latest:
+                assert row["event_count"] > latest[name]["event_count"]
+                assert row["unique_users"] >= latest[name]["unique_users"]
+                assert row["first_event_date"] <= latest[name]["first_event_date"]
+            latest[name] = row
+    assert set(latest) == set(final)
+    columns = ("event_name", "event_count", "unique_users", "first_event_date", "last_event_date")
+    assert {n: tuple(r[c] for c in columns) for n, r in latest.items()} == final
