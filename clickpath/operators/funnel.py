@@ -227,17 +227,57 @@ def funnel_definitions(steps: DataFrame) -> DataFrame:
     )
 
 
+# Largest funnel definitions table (rows) inlined into the plan as an event-name lookup.
+MAX_INLINE_STEPS = 10_000
+
+
+def tag_step_events(rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """`rows` (with event_name) tagged with every (funnel_id, step_order) of `steps` that
+    names the event; an event named in several funnels is emitted once per funnel.
+
+    Funnel definitions are a handful of rows: after a size check they are inlined as a
+    literal map from event name to steps, so tagging is a filter (pushed to the scan) and a
+    map lookup per row, with no join. A join under the step-time plan would keep adaptive
+    execution from reusing the shared event exchange, and every step would rescan the
+    export. Above the bound the definitions are joined instead.
+    """
+    small = steps.select("funnel_id", "step_order", "event_name").distinct()
+    found = small.limit(MAX_INLINE_STEPS + 1).collect()
+    if not found or len(found) > MAX_INLINE_STEPS:
+        return rows.join(small, "event_name")
+    types = {f.name: f.dataType for f in small.schema.fields}
+    by_name = {}
+    for r in found:
+        by_name.setdefault(r["event_name"], []).append((r["funnel_id"], r["step_order"]))
+    entries = []
+    for name in sorted(by_name):
+        entries.append(F.lit(name))
+        entries.append(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f).cast(types["funnel_id"]).alias("funnel_id"),
+                        F.lit(k).cast(types["step_order"]).alias("step_order"),
+                    )
+                    for f, k in sorted(set(by_name[name]))
+                ]
+            )
+        )
+    lookup = F.create_map(*entries)
+    return rows.where(F.col("event_name").isin(*sorted(by_name))).select(
+        *rows.columns, F.inline(F.try_element_at(lookup, F.col("event_name")))
+    )
+
+
 def funnel_step_times(flat_micros: DataFrame, definitions: DataFrame) -> tuple:
     """(times, n_steps): earliest in-order time of every step per (funnel, session).
 
-    Events are tagged with (funnel_id, step_order) by a join on event_name with the
-    definitions (broadcast after a size check, as funnel definitions are a handful of
-    rows), then every funnel is matched at once with the session key extended by
-    funnel_id. An event named in several funnels is matched in each of them.
+    Events are tagged with (funnel_id, step_order) by `tag_step_events`, then every funnel
+    is matched at once with the session key extended by funnel_id.
     """
     rows = flat_micros.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
-    tagged = rows.select("user_pseudo_id", "ga_session_id", "event_name", F.col("event_timestamp").alias("ts")).join(
-        bounded_broadcast(definitions.select("funnel_id", "step_order", "event_name")), "event_name"
+    tagged = tag_step_events(
+        rows.select("user_pseudo_id", "ga_session_id", "event_name", F.col("event_timestamp").alias("ts")), definitions
     )
     n_steps = int(definitions.agg(F.max("step_order")).first()[0] or 0)
     keys = ("funnel_id", "user_pseudo_id", "ga_session_id")

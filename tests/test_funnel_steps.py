@@ -72,3 +72,17 @@ def test_segment_counts_and_minimum(spark):
     kept = segment_summary_by_funnel(events, steps, sessions, min_sessions=2).collect()
     assert {(r["funnel_id"], r["segment_value"]) for r in kept} == {(1, "google / organic")}
     assert len(kept) == 3
+
+
+def test_inlined_tagging_equals_the_join(spark, monkeypatch):
+    from clickpath.operators import funnel
+
+    events, steps, _ = _frames(spark)
+    columns = ["user_pseudo_id", "ga_session_id", "event_name", "event_timestamp", "funnel_id", "step_order"]
+    inlined = sorted(funnel.tag_step_events(events, steps).select(*columns).collect(), key=str)
+    monkeypatch.setattr(funnel, "MAX_INLINE_STEPS", 0)
+    joined = sorted(funnel.tag_step_events(events, steps).select(*columns).collect(), key=str)
+    assert inlined == joined
+    # view_item is step 1 of f1 and step 2 of f2: every view row is tagged twice
+    views = [r for r in inlined if r["event_name"] == "view_item"]
+    assert len(views) == 2 * sum(1 for r in ROWS if r[2] == "view_item")
