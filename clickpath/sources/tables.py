@@ -37,11 +37,15 @@ def storage_root(spark: SparkSession) -> str:
 def state_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and streaming state.
 
-    Uses the cluster's `spark.checkpoint.dir`. Only when it is unset does it fall back to
-    a folder under the warehouse, and registers that as the checkpoint directory.
+    Uses the cluster's `spark.checkpoint.dir` (registered with the context when it was
+    only given as a session setting, so `checkpoint()` writes there). Only when it is unset
+    does it fall back to a folder under the warehouse, and registers that instead.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or context_dir
     if configured:
+        if not context_dir:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     fallback = f"{_warehouse(spark)}/_clickpath_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)

@@ -36,3 +36,34 @@ def test_no_python_udf_in_core_plans(spark, small_dir):
 def test_funnel_never_collects_session_events(spark, small_dir):
     plan = _plan(core.funnel_table(spark, small_dir))
     assert "collect_list" not in plan
+
+
+class _Context:
+    def __init__(self, checkpoint_dir):
+        self.checkpoint_dir = checkpoint_dir
+
+    def getCheckpointDir(self):
+        return self.checkpoint_dir
+
+    def setCheckpointDir(self, path):
+        self.checkpoint_dir = path
+
+
+class _Session:
+    """Just the parts of a session that choosing the state folder reads."""
+
+    def __init__(self, conf, checkpoint_dir):
+        self.conf = dict(conf)
+        self.sparkContext = _Context(checkpoint_dir)
+
+
+def test_state_folder_follows_the_checkpoint_setting():
+    from clickpath.sources.tables import state_root
+
+    session = _Session({"spark.checkpoint.dir": "shared://cluster/checkpoints/"}, None)
+    assert state_root(session) == "shared://cluster/checkpoints"
+    # a folder given only as a session setting is registered so checkpoint() writes there
+    assert session.sparkContext.checkpoint_dir == "shared://cluster/checkpoints/"
+    already = _Session({}, "shared://cluster/ctx")
+    assert state_root(already) == "shared://cluster/ctx"
+    assert already.sparkContext.checkpoint_dir == "shared://cluster/ctx"
