@@ -1,8 +1,9 @@
 """Token ids on disk in patched frame-of-reference blocks.
 
 A data set is a folder of Parquet files whose rows are pages: runs of whole documents in
-ascending doc_id order. A page holds its documents' ids and lengths, and one payload of
-packed blocks with the byte at which each block starts. A block stores its smallest id once
+ascending doc_id order. A page holds its documents' ids and lengths, the number of token
+ids before it in its file, and one payload of packed blocks with the byte at which each
+block starts. A block stores its smallest id once
 and the differences to it in as many bits as a given share of them needs; the high bits of
 the few larger ones follow in an exception list.
 """
@@ -22,6 +23,8 @@ from clickpath.llm.word_ids import word_memo
 BLOCK_IDS = 8192  # at most 65,536: exception positions take 16 bits
 PAGE_IDS = 1 << 20
 PACKED_SHARE = 0.97
+PAGE_SCHEMA = "first_id long, doc_ids array<long>, doc_tokens array<long>, block_starts array<long>, payload binary"
+PAGE_SCHEMA_NAMES = ["first_id", "doc_ids", "doc_tokens", "block_starts", "payload"]
 HEADER = struct.Struct("<IIHB")  # ids, smallest id, exceptions, bits
 
 
@@ -74,49 +77,39 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     end = end_id.to_bytes(4, "little")
 
-    def page(doc_ids: list, parts: list[bytes]) -> pa.RecordBatch:
+    def page(before: int, doc_ids: list, parts: list[bytes]) -> pa.RecordBatch:
         starts, payload = pack_page(np.frombuffer(b"".join(parts), "<u4"))
         return pa.RecordBatch.from_arrays(
-            [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(x) // 4 for x in parts]], pa.list_(pa.int64())), pa.array([starts], pa.list_(pa.int64())), pa.array([payload], pa.binary())],
-            ["doc_ids", "doc_tokens", "block_starts", "payload"],
+            [pa.array([before // 4], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(x) // 4 for x in parts]], pa.list_(pa.int64())), pa.array([starts], pa.list_(pa.int64())), pa.array([payload], pa.binary())],
+            PAGE_SCHEMA_NAMES,
         )
 
     def pages(batches):
         memo = word_memo(tokenizer_path, lower_case)
-        doc_ids, parts, size = [], [], 0
+        before, size, doc_ids, parts = 0, 0, [], []
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), memo.encode(batch.column("text").to_pylist())):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)
                 size += len(parts[-1])
                 if size >= 4 * PAGE_IDS:
-                    yield page(doc_ids, parts)
-                    doc_ids, parts, size = [], [], 0
+                    yield page(before, doc_ids, parts)
+                    before, size, doc_ids, parts = before + size, 0, [], []
         if parts:
-            yield page(doc_ids, parts)
+            yield page(before, doc_ids, parts)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    in_order.mapInArrow(pages, "doc_ids array<long>, doc_tokens array<long>, block_starts array<long>, payload binary").select(
-        # Rises with the partition first and then with the row, as the documents do.
-        F.monotonically_increasing_id().alias("page"), "*"
-    ).write.parquet(path)
+    # Files are numbered as their partitions, which rise with doc_id.
+    in_order.mapInArrow(pages, PAGE_SCHEMA).withColumn("file", F.spark_partition_id()).write.parquet(path)
 
 
-def page_offsets(pages: DataFrame) -> DataFrame:
-    """Number of ids before each page: page, page_start.
-
-    Pages are added up within the file they were written to; only the files' totals meet in
-    one window.
-    """
-    sizes = pages.select(
-        "page", F.shiftright("page", 33).alias("file"), F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, x: a + x).alias("ids")
-    )
-    before = W.rowsBetween(W.unboundedPreceding, -1)
-    files = sizes.groupBy("file").agg(F.sum("ids").alias("ids"))
-    files = files.select("file", F.coalesce(F.sum("ids").over(before.orderBy("file")), F.lit(0)).alias("file_start"))
-    within = F.coalesce(F.sum("ids").over(before.partitionBy("file").orderBy("page")), F.lit(0))
-    return sizes.withColumn("within", within).join(files, "file").select("page", (F.col("file_start") + F.col("within")).alias("page_start"))
+def file_offsets(pages: DataFrame) -> DataFrame:
+    """Number of ids before each file: file, file_start. Has one row for each written file."""
+    ids = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda total, n: total + n)
+    files = pages.groupBy("file").agg(F.sum(ids).alias("ids"))
+    before = W.orderBy("file").rowsBetween(W.unboundedPreceding, -1)
+    return files.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("file_start"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -130,9 +123,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = unpack_range(page["payload"], page["block_starts"], 0, int(ends[-1]))
                 raw, starts = ids.tobytes(), ends - lengths
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(page["doc_ids"], pa.int64()), pa.array(starts + page["page_start"], pa.int64()), pa.array(lengths, pa.int64()), pa.array([raw[4 * a : 4 * b] for a, b in zip(starts, ends)], pa.binary())],
+                    [pa.array(page["doc_ids"], pa.int64()), pa.array(starts + page["file_start"] + page["first_id"], pa.int64()), pa.array(lengths, pa.int64()), pa.array([raw[4 * a : 4 * b] for a, b in zip(starts, ends)], pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    pages = spark.read.schema("page long, doc_ids array<long>, doc_tokens array<long>, block_starts array<long>, payload binary").parquet(path)
-    return pages.join(page_offsets(pages), "page").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    pages = spark.read.schema(f"{PAGE_SCHEMA}, file int").parquet(path)
+    return pages.join(F.broadcast(file_offsets(pages)), "file").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")

@@ -22,6 +22,12 @@ SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 # A mark right after a letter: a pre-tokenizer that drops white space cuts here anyway.
 CLOSING_MARK = re.compile(r"[.,](?<=[^\W\d_].)(?=[ \n]|$)")
+# Words of Latin letters, composed: no pre-tokenizer cuts them and no normalization but case changes them.
+PLAIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+# Byte-level vocabularies write a byte as the character of that number if it is printable,
+# and the others, in order, as the characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(byte for byte in range(256) if byte not in PRINTABLE)}
 # Texts are split in portions of about this many characters, to bound the lists of words.
 PORTION_CHARS = 1_000_000
 
@@ -52,20 +58,16 @@ class WordMemo:
     def split(self, text: str) -> list[str]:
         return SPACED_WORD.findall(text)
 
-    @staticmethod
-    def model_form(word: str) -> str | None:
-        """How the tokenizer's model spells a word of plain letters; None for any other word."""
-        letters = word.removeprefix(" ")
-        if letters.isascii() and letters.isalpha():
-            return word.replace(" ", "\u0120")
-        return None
+    def is_plain(self, word: str) -> bool:
+        return PLAIN_WORD.fullmatch(word, word.startswith(" ")) is not None
 
     def encode_new(self, words: list[str]) -> dict[str, bytes]:
         """Plain words go straight to the model, which saves most of the tokenizer's time."""
         ids, tokenize, others = {}, self.tokenizer.model.tokenize, []
         for word in words:
-            if form := self.model_form(word):
-                ids[word] = array("I", [token.id for token in tokenize(form)]).tobytes()
+            if self.is_plain(word):
+                letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids[word] = array("I", [token.id for token in tokenize(letters)]).tobytes()
             else:
                 others.append(word)
         encodings = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
@@ -104,9 +106,8 @@ class LowerCaseWordMemo(WordMemo):
             text = lower
         return CLOSING_MARK.sub(r" \g<0>", text).replace("\n", " ").split(" ")
 
-    @staticmethod
-    def model_form(word: str) -> str | None:
-        return word if word.isascii() and word.isalpha() and word.islower() else None
+    def is_plain(self, word: str) -> bool:
+        return word.islower() and PLAIN_WORD.fullmatch(word) is not None
 
 
 def portions(texts: list[str], chars: int = PORTION_CHARS) -> Iterator[list[str]]:
