@@ -6,14 +6,16 @@ and token ids to digests, so that two runs can be compared without keeping the o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import packing, token_files
+from clickpath.llm import packing, quality_model, quality_rules, sharding, simhash, token_files
 from clickpath.llm.storage import shared_path
 from clickpath.llm.word_ids import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+SHARDS = 16
+QUALITY_THRESHOLD = 0.7
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +33,47 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = shared_path(spark, "token-files")
     token_files.write_token_files(documents(spark, data_dir), path, tokenizer_file(WORD_TOKENIZER))
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and the place in it of every document, after a uniform shuffle."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = documents(spark, data_dir).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    shards = sharding.shuffle_into_shards(sizes, SHARDS)
+    return shards.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept back to measure the classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> quality_model.RuleEnsemble:
+    """The classifier fitted on the labels that are not held out."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
+    return quality_model.fit_on_labels(documents(spark, data_dir), labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and the decision taken on it."""
+    model = quality_classifier(spark, data_dir)
+    scored = documents(spark, data_dir).select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts of words, symbols and repetitions, and whether the rules keep it."""
+    docs = documents(spark, data_dir)
+    rules = quality_rules.content_rules(F.col("text"))
+    order = quality_rules.order_by_benefit(docs.select("text"), rules)
+    counted = docs.select("doc_id", "text", quality_rules.base_counts(F.col("text")).alias("counts"))
+    failed = counted.withColumn("base_failed", quality_rules.breaks_base(F.col("counts")))
+    kept = F.when(F.col("base_failed"), False).otherwise(quality_rules.first_broken_rule(rules, order).isNull())
+    return failed.select("doc_id", "counts.*", "base_failed", kept.alias("kept"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest doc_id of its group of near-duplicates."""
+    return simhash.near_duplicate_groups(documents(spark, data_dir))
