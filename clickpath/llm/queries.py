@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import packing, quality_model, quality_rules, sharding, simhash, token_files
-from clickpath.llm.storage import shared_path
+from clickpath.llm import bpe, chat, packing, phrases, quality_model, quality_rules, sharding, simhash, token_counts, token_files
+from clickpath.llm.storage import shared_path, stored
 from clickpath.llm.word_ids import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 16
 QUALITY_THRESHOLD = 0.7
 
@@ -77,3 +78,47 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest doc_id of its group of near-duplicates."""
     return simhash.near_duplicate_groups(documents(spark, data_dir))
+
+
+def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of token ids, with digests of the ids and of the text decoded from them."""
+    decoded = bpe.encode_and_decode(documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))
+    decimal = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimal, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_likeness(docs: DataFrame) -> DataFrame:
+    """Fingerprints of documents and of their edited texts, and how alike they and the next documents are.
+
+    `docs` has doc_id, text, edited_text and next_text.
+    """
+    digests = docs.withColumns({"n_chars": F.char_length(F.coalesce("text", F.lit(""))).cast("long"), "edited_sha256": F.sha2("edited_text", 256)})
+    marked = phrases.fingerprint_columns(
+        digests.select("doc_id", "n_chars", "edited_sha256", "text", "edited_text", "next_text"), {"fingerprint": "text", "edited_fingerprint": "edited_text", "next_fingerprint": "next_text"}
+    )
+    like = lambda other: phrases.likeness(F.col("fingerprint"), F.col(other))
+    return marked.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", like("edited_fingerprint").alias("near_edited"), like("next_fingerprint").alias("near_next")
+    )
+
+
+def edited_token_counts(docs: DataFrame) -> DataFrame:
+    """Tokens of documents before and after their edits. `docs` has doc_id, text and edits."""
+    counts = token_counts.token_counts(docs, tokenizer_file(BYTE_TOKENIZER))
+    return counts.select("doc_id", "n_tokens", "edited_tokens", "encoded_chars", F.sha2("edited_text", 256).alias("edited_sha256"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back and reduce each to digests."""
+    path = tokenizer_file(BYTE_TOKENIZER)
+    stream, ends = chat.format_conversations(turns, path)
+    read = chat.read_conversations(stored(stream, "chat-stream"), ends, path)
+    texts = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(texts, 256).alias("turns_sha256"),
+        F.char_length("trained_text").cast("long").alias("loss_chars"),
+        F.sha2("trained_text", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
