@@ -10,7 +10,9 @@ take the place of the positions. Decoding joins ids to the pieces of the vocabul
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,35 @@ from clickpath.llm.word_ids import BYTE_LETTERS, SPACED_WORD, word_memo
 
 BLOCK_CHARS = 32_000_000
 BUCKETS = 64
-BLOCK_SCHEMA = "doc_ids array<long>, n_words array<int>, positions binary, buckets array<array<string>>"
+BLOCK_SCHEMA = "doc_ids array<long>, n_words array<int>, positions binary, buckets array<struct<lengths:binary,letters:binary>>"
+
+
+PACKED_WORDS = pa.struct([("lengths", pa.binary()), ("letters", pa.binary())])
+
+
+def number_words() -> dict[str, int]:
+    """A dictionary that numbers new words in the order in which they are looked up."""
+    return defaultdict(count().__next__)
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers, compressed with their high bytes together."""
+    return zlib.compress(numbers.astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(-1)
+
+
+def pack_words(words: list[str]) -> dict[str, bytes]:
+    return {"lengths": pack_numbers(np.array([len(word) for word in words], np.uint32)), "letters": zlib.compress("".join(words).encode(), 1)}
+
+
+def unpack_words(packed: dict[str, bytes]) -> list[str]:
+    letters = zlib.decompress(packed["letters"]).decode()
+    ends = np.cumsum(unpack_numbers(packed["lengths"]), dtype=np.int64).tolist()
+    return [letters[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def build_blocks(texts: DataFrame) -> DataFrame:
@@ -34,28 +64,25 @@ def build_blocks(texts: DataFrame) -> DataFrame:
         place = np.empty(len(words), np.uint32)
         place[order] = np.arange(len(words))
         ends = np.searchsorted(bucket[order], range(BUCKETS + 1))
-        buckets = [[words[i] for i in order[a:b]] for a, b in zip(ends, ends[1:])]
-        packed = zlib.compress(place[np.concatenate(positions)].astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+        buckets = [pack_words([words[i] for i in order[a:b]]) for a, b in zip(ends, ends[1:])]
+        packed = pack_numbers(place[np.concatenate(positions)])
         return pa.RecordBatch.from_arrays(
-            [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([n_words], pa.list_(pa.int32())), pa.array([packed], pa.binary()), pa.array([buckets], pa.list_(pa.list_(pa.string())))],
+            [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([n_words], pa.list_(pa.int32())), pa.array([packed], pa.binary()), pa.array([buckets], pa.list_(PACKED_WORDS))],
             ["doc_ids", "n_words", "positions", "buckets"],
         )
 
     def blocks(batches) -> Iterator[pa.RecordBatch]:
-        doc_ids, n_words, positions, seen, size = [], [], [], {}, 0
+        doc_ids, n_words, positions, seen, size = [], [], [], number_words(), 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = SPACED_WORD.findall(text)
-                for word in words:
-                    if word not in seen:
-                        seen[word] = len(seen)
                 doc_ids.append(doc_id)
                 n_words.append(len(words))
                 positions.append(np.fromiter(map(seen.__getitem__, words), np.uint32, len(words)))
                 size += len(text)
                 if size >= BLOCK_CHARS:
                     yield block(doc_ids, n_words, positions, seen)
-                    doc_ids, n_words, positions, seen, size = [], [], [], {}, 0
+                    doc_ids, n_words, positions, seen, size = [], [], [], number_words(), 0
         if doc_ids:
             yield block(doc_ids, n_words, positions, seen)
 
@@ -69,12 +96,12 @@ def encode_words(blocks: DataFrame, tokenizer_path: str) -> DataFrame:
         memo = word_memo(tokenizer_path, False)
         for batch in batches:
             for row in range(batch.num_rows):
-                words = batch.column("words")[row].as_py()
+                words = unpack_words(batch.column("words")[row].as_py())
                 ids = memo.look_up(set(words))
                 found = [ids[word] for word in words]
-                counts = np.array([len(ids) // 4 for ids in found], "<u4")
+                counts = np.array([len(x) // 4 for x in found], np.uint32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("block")[row : row + 1], batch.column("bucket")[row : row + 1], pa.array([counts.tobytes()], pa.binary()), pa.array([b"".join(found)], pa.binary())],
+                    [batch.column("block")[row : row + 1], batch.column("bucket")[row : row + 1], pa.array([pack_numbers(counts)], pa.binary()), pa.array([pack_numbers(np.frombuffer(b"".join(found), "<u4"))], pa.binary())],
                     ["block", "bucket", "counts", "ids"],
                 )
 
@@ -100,7 +127,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     empty and has no ids. Repeated rows and null doc_ids are kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = build_blocks(texts).repartition("block")
+    blocks = build_blocks(texts)
 
     def documents(batches) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary_pieces(tokenizer_path)
@@ -114,14 +141,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def block_documents(block: dict, pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
     """Put the words' ids, and the pieces joined to them, in the place of the positions."""
-    counts = np.concatenate([np.frombuffer(part["counts"], "<u4") for part in block["encoded"]])
-    ids = b"".join(part["ids"] for part in block["encoded"])
+    counts = np.concatenate([unpack_numbers(part["counts"]) for part in block["encoded"]])
+    ids = b"".join(unpack_numbers(part["ids"]).tobytes() for part in block["encoded"])
     ends = 4 * np.cumsum(counts, dtype=np.int64)
     words = [ids[a:b] for a, b in zip((ends - 4 * counts.astype(np.int64)).tolist(), ends.tolist())]
     found = iter(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
     texts = [b"".join([next(found) for _ in range(n)]) for n in counts.tolist()]
-    planes = np.frombuffer(zlib.decompress(block["positions"]), np.uint8)
-    positions = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(-1).tolist()
+    positions = unpack_numbers(block["positions"]).tolist()
     rows, start, size = [], 0, 0
     for doc_id, n in zip(block["doc_ids"], block["n_words"]):
         own = positions[start : start + n]

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 HASHES = 64
 DIGITS = 4  # hexadecimal digits kept of each minimum
 _random = np.random.default_rng(11)
-MULTIPLIERS = _random.integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
-SUMMANDS = _random.integers(0, 2**63, HASHES, np.uint64)
+MULTIPLIERS = _random.integers(1, 2**31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
+SUMMANDS = _random.integers(0, 2**32, HASHES, np.uint32)
 
 
 def phrases(text: str) -> set[str]:
-    """The dictionary after parsing the whole text, with a last phrase that may repeat."""
+    """The dictionary after parsing the whole text; a known phrase at its end adds nothing."""
     found: set[str] = set()
     start = 0
     for end in range(1, len(text) + 1):
@@ -36,12 +36,12 @@ def fingerprint(text: str) -> str:
     import xxhash
 
     found = phrases(text)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
-    least = np.full(HASHES, 2**64 - 1, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, found), np.uint32, len(found))
+    least = np.full(HASHES, 2**32 - 1, np.uint32)
     for at in range(0, len(hashes), 4096):
         mixed = hashes[at : at + 4096, None] * MULTIPLIERS + SUMMANDS
         least = np.minimum(least, mixed.min(axis=0))
-    return (least >> np.uint64(20)).astype(">u2").tobytes().hex()
+    return (least >> np.uint32(8)).astype(">u2").tobytes().hex()
 
 
 def fingerprint_columns(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
