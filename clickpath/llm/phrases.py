@@ -19,24 +19,25 @@ MULTIPLIERS = _random.integers(1, 2**31, HASHES, np.uint32) * np.uint32(2) + np.
 SUMMANDS = _random.integers(0, 2**32, HASHES, np.uint32)
 
 
-def phrases(text: str) -> set[str]:
-    """The dictionary after parsing the whole text; a known phrase at its end adds nothing."""
-    found: set[str] = set()
-    start = 0
-    for end in range(1, len(text) + 1):
+def parse(text: str, found: set[str], start: int = 0, read: int = 0) -> int:
+    """Add the phrases of `text` to `found`; a known phrase at its end adds nothing.
+
+    To go on after the first `read` characters, pass the start of the phrase that was open
+    there. Returns the start of the phrase that is open at the end.
+    """
+    for end in range(read + 1, len(text) + 1):
         phrase = text[start:end]
         if phrase not in found:
             found.add(phrase)
             start = end
-    return found
+    return start
 
 
-def fingerprint(text: str) -> str:
-    """Minimum hashes of the text's phrases; all digits f for an empty text."""
+def minimum_hashes(phrases: set[str]) -> str:
+    """Fingerprint of a phrase set; all digits f for an empty one."""
     import xxhash
 
-    found = phrases(text)
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, found), np.uint32, len(found))
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, phrases), np.uint32, len(phrases))
     least = np.full(HASHES, 2**32 - 1, np.uint32)
     for at in range(0, len(hashes), 4096):
         mixed = hashes[at : at + 4096, None] * MULTIPLIERS + SUMMANDS
@@ -44,11 +45,41 @@ def fingerprint(text: str) -> str:
     return (least >> np.uint32(8)).astype(">u2").tobytes().hex()
 
 
+def fingerprint(text: str) -> str:
+    found: set[str] = set()
+    parse(text, found)
+    return minimum_hashes(found)
+
+
+def common_start(a: str, b: str) -> int:
+    """How many characters two texts begin with in common."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def fingerprint_versions(a: str, b: str) -> tuple[str, str]:
+    """Fingerprints of two versions of a text, whose common beginning is parsed once."""
+    same = common_start(a, b)
+    found: set[str] = set()
+    start = parse(a[:same], found)
+    other = set(found)
+    parse(a, found, start, same)
+    parse(b, other, start, same)
+    return minimum_hashes(found), minimum_hashes(other)
+
+
 def fingerprint_columns(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     """Add a fingerprint for each text column: `texts` maps new columns to text columns.
 
     All other columns stay and the text columns go. A null text counts as empty. Texts that
-    occur again in the same batch, as copies or in several columns, are parsed once.
+    occur again in the same batch, as copies or in several columns, are parsed once, and so
+    is what a text has in common with the second column's, which may be a version of it.
     """
     rest = [name for name in docs.columns if name not in {*texts.values(), *texts}]
     schema = docs.select(rest).schema
@@ -58,13 +89,12 @@ def fingerprint_columns(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     def mark(batches):
         for batch in batches:
             known: dict[str, str] = {}
-            columns = [batch.column(name) for name in rest]
-            for source in texts.values():
-                values = [value or "" for value in batch.column(source).to_pylist()]
-                for value in values:
-                    if value not in known:
-                        known[value] = fingerprint(value)
-                columns.append(pa.array([known[value] for value in values], pa.string()))
+            values = [[value or "" for value in batch.column(source).to_pylist()] for source in texts.values()]
+            for text, version in zip(values[0], values[min(1, len(values) - 1)]):
+                if text not in known:
+                    known[text], known[version] = fingerprint_versions(text, version)
+            known.update((text, fingerprint(text)) for column in values for text in column if text not in known)
+            columns = [batch.column(name) for name in rest] + [pa.array([known[x] for x in column], pa.string()) for column in values]
             yield pa.RecordBatch.from_arrays(columns, [*rest, *texts])
 
     return docs.select(*rest, *set(texts.values())).mapInArrow(mark, schema)
