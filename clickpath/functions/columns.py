@@ -71,6 +71,11 @@ def device_or_unknown(device: str = "device_category") -> Column:
     return F.coalesce(F.col(device), F.lit(config.UNKNOWN_DEVICE))
 
 
+def normalised(text: Column) -> Column:
+    """Lower case without white space of any kind at either end."""
+    return F.lower(F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+
 def traffic_group(label: Column) -> Column:
     """Traffic group of the purchase model, by exact source / medium label."""
     expr = None

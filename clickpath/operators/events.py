@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath import config
@@ -15,20 +15,6 @@ from clickpath.functions.columns import (
     valid_export_day,
 )
 
-FLAT_COLUMNS = (
-    "event_date",
-    "event_timestamp",
-    "event_name",
-    "user_pseudo_id",
-    "ga_session_id",
-    "device_category",
-    "operating_system",
-    "country",
-    "traffic_source",
-    "traffic_medium",
-    "campaign_name",
-    "purchase_revenue_usd",
-)
 
 
 def flat_event_columns(keep_micros: bool = False) -> list:
@@ -232,6 +218,12 @@ VALIDATION_METRICS = (
 )
 
 
+def row_fingerprint(events: DataFrame) -> Column:
+    """SHA-256 of the whole row as JSON (nulls written out): equal rows, equal prints."""
+    payload = F.to_json(F.struct(*[F.col(c) for c in events.columns]), {"ignoreNullFields": "false"})
+    return F.sha2(payload, 256)
+
+
 def metrics_to_rows(one_row: DataFrame, names, value_type: str = "long") -> DataFrame:
     """Turn a one-row DataFrame of named metrics into (metric, value) rows, in order."""
     pairs = ", ".join(f"'{n}', cast(`{n}` as {value_type})" for n in names)
@@ -245,7 +237,7 @@ def validation_report(events: DataFrame, start: str = config.PERIOD_START, end:
         F.count(F.lit(1)).alias("total_rows"),
         *[F.count_if(expr).alias(name) for name, expr in indicators.items()],
     )
-    distinct_rows = events.dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct_rows = events.select(row_fingerprint(events)).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     tx = F.col("ecommerce.transaction_id")
     transactions = events.where((F.col("event_name") == F.lit("purchase")) & tx.isNotNull()).agg(
         (F.count(F.lit(1)) - F.countDistinct(tx)).alias("refired_transactions")

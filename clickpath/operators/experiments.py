@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath import config
+from clickpath.functions.columns import normalised
 from clickpath.functions.joins import bounded_broadcast
 from clickpath.functions.stats import pooled_z, two_sided_normal_p
 from clickpath.operators.inference import adjust_fdr
@@ -27,7 +28,7 @@ REVENUE_METRIC = "revenue_per_session"
 
 
 def normalised_variant(variant: Column) -> Column:
-    return F.lower(F.trim(variant))
+    return normalised(variant)
 
 
 def experiment_assignment_clean(assignments: DataFrame) -> DataFrame:

@@ -4,15 +4,15 @@ Step k of a funnel is the earliest step-k event at or after step k-1's time (equ
 advance). Each step is computed as a conditional minimum over the session's later-step
 events joined to the previous step's time. No session's events are ever collected into
 one array, so a session holding a large share of all rows costs partially aggregated
-`min`s; a skewed join key is split by adaptive execution's skew-join handling. The
-later-step events are scanned and shuffled once for all steps.
+`min`s. The join of one session's later-step events runs in one task. The later-step
+events are scanned and shuffled once for all steps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath import config
@@ -106,50 +106,6 @@ def stage_match_times(matches: DataFrame) -> DataFrame:
     )
 
 
-FUNNEL_SESSION_COLUMNS = (
-    "session_id",
-    "user_pseudo_id",
-    "session_date",
-    "device_category",
-    "operating_system",
-    "country",
-    "traffic_source",
-    "traffic_medium",
-    "campaign_name",
-    *config.STAGE_TIME_COLUMNS,
-    "viewed_item",
-    "added_to_cart",
-    "began_checkout",
-    "purchased",
-)
-
-
-def funnel_sessions(matches: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Attach session context to the stage matches; ordered 0/1 flags from the times.
-
-    Sessions without a user never match (they are excluded from the stage events), and
-    the inner join on the session key keeps exactly the matched sessions.
-    """
-    joined = matches.join(sessions, ["user_pseudo_id", "ga_session_id"], "inner")
-    t = config.STAGE_TIME_COLUMNS
-    return joined.select(
-        "session_id",
-        "user_pseudo_id",
-        "session_date",
-        "device_category",
-        "operating_system",
-        "country",
-        "traffic_source",
-        "traffic_medium",
-        "campaign_name",
-        *[F.timestamp_micros(c).alias(c) for c in t],
-        F.lit(1).cast("long").alias("viewed_item"),
-        F.col(t[1]).isNotNull().cast("long").alias("added_to_cart"),
-        F.col(t[2]).isNotNull().cast("long").alias("began_checkout"),
-        F.col(t[3]).isNotNull().cast("long").alias("purchased"),
-    )
-
-
 def stage_counts(funnel: DataFrame) -> list:
     """Aggregates counting sessions with a non-null time at each stage."""
     return [F.count(c).alias(f"n{i + 1}") for i, c in enumerate(config.STAGE_TIME_COLUMNS)]
@@ -221,10 +177,15 @@ def dimension_funnel_summary(funnel: DataFrame, dimension, name: str, min_sessio
 
 
 def funnel_definitions(steps: DataFrame) -> DataFrame:
-    """One row per (funnel_id, step_order) of a steps table (copies are folded)."""
-    return steps.select("funnel_id", "funnel_name", "step_order", "step_label", "event_name").dropDuplicates(
+    """One row per (funnel_id, step_order) of a steps table (copies are folded).
+
+    `position` numbers a funnel's steps from 1, whatever numbers step_order leaves out.
+    """
+    distinct = steps.select("funnel_id", "funnel_name", "step_order", "step_label", "event_name").dropDuplicates(
         ["funnel_id", "step_order"]
     )
+    in_order = Window.partitionBy("funnel_id").orderBy("step_order")
+    return distinct.withColumn("position", F.row_number().over(in_order).cast("long"))
 
 
 # Largest funnel definitions table (rows) inlined into the plan as an event-name lookup.
@@ -232,7 +193,7 @@ MAX_INLINE_STEPS = 10_000
 
 
 def tag_step_events(rows: DataFrame, steps: DataFrame) -> DataFrame:
-    """`rows` (with event_name) tagged with every (funnel_id, step_order) of `steps` that
+    """`rows` (with event_name) tagged with every (funnel_id, position) of `steps` that
     names the event; an event named in several funnels is emitted once per funnel.
 
     Funnel definitions are a handful of rows: after a size check they are inlined as a
@@ -241,14 +202,14 @@ def tag_step_events(rows: DataFrame, steps: DataFrame) -> DataFrame:
     execution from reusing the shared event exchange, and every step would rescan the
     export. Above the bound the definitions are joined instead.
     """
-    small = steps.select("funnel_id", "step_order", "event_name").distinct()
+    small = steps.select("funnel_id", "position", "event_name").distinct()
     found = small.limit(MAX_INLINE_STEPS + 1).collect()
     if not found or len(found) > MAX_INLINE_STEPS:
         return rows.join(small, "event_name")
     types = {f.name: f.dataType for f in small.schema.fields}
     by_name = {}
     for r in found:
-        by_name.setdefault(r["event_name"], []).append((r["funnel_id"], r["step_order"]))
+        by_name.setdefault(r["event_name"], []).append((r["funnel_id"], r["position"]))
     entries = []
     for name in sorted(by_name):
         entries.append(F.lit(name))
@@ -257,7 +218,7 @@ def tag_step_events(rows: DataFrame, steps: DataFrame) -> DataFrame:
                 *[
                     F.struct(
                         F.lit(f).cast(types["funnel_id"]).alias("funnel_id"),
-                        F.lit(k).cast(types["step_order"]).alias("step_order"),
+                        F.lit(k).cast(types["position"]).alias("position"),
                     )
                     for f, k in sorted(set(by_name[name]))
                 ]
@@ -272,16 +233,16 @@ def tag_step_events(rows: DataFrame, steps: DataFrame) -> DataFrame:
 def funnel_step_times(flat_micros: DataFrame, definitions: DataFrame) -> tuple:
     """(times, n_steps): earliest in-order time of every step per (funnel, session).
 
-    Events are tagged with (funnel_id, step_order) by `tag_step_events`, then every funnel
+    Events are tagged with (funnel_id, position) by `tag_step_events`, then every funnel
     is matched at once with the session key extended by funnel_id.
     """
     rows = flat_micros.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
     tagged = tag_step_events(
         rows.select("user_pseudo_id", "ga_session_id", "event_name", F.col("event_timestamp").alias("ts")), definitions
     )
-    n_steps = int(definitions.agg(F.max("step_order")).first()[0] or 0)
+    n_steps = int(definitions.agg(F.max("position")).first()[0] or 0)
     keys = ("funnel_id", "user_pseudo_id", "ga_session_id")
-    times = ordered_step_times(tagged.select(*keys, F.col("step_order").cast("int").alias("step"), "ts"), keys, n_steps)
+    times = ordered_step_times(tagged.select(*keys, F.col("position").cast("int").alias("step"), "ts"), keys, n_steps)
     return times, n_steps
 
 
@@ -290,7 +251,7 @@ def _step_count_aggregates(n_steps: int) -> list:
 
 
 def _step_rows(counts: DataFrame, keys: Sequence[str], n_steps: int) -> DataFrame:
-    """Long form of per-step counts n1..n{n_steps}: step_order, n, prev (the previous
+    """Long form of per-step counts n1..n{n_steps}: position, n, prev (the previous
     step's count) and first (step 1's count) per key."""
     return counts.select(
         *keys,
@@ -299,7 +260,7 @@ def _step_rows(counts: DataFrame, keys: Sequence[str], n_steps: int) -> DataFram
             F.array(
                 *[
                     F.struct(
-                        F.lit(k).cast("long").alias("step_order"),
+                        F.lit(k).cast("long").alias("position"),
                         F.col(f"n{k}").alias("n"),
                         F.col(f"n{k - 1}" if k > 1 else "n1").alias("prev"),
                     )
@@ -316,8 +277,8 @@ def _step_conversions() -> list:
     first_n = F.coalesce(F.col("first"), F.lit(0))
     return [
         n.alias("sessions"),
-        F.when(F.col("step_order") == 1, F.lit(100.0)).otherwise(pct(n, prev)).alias("conversion_from_previous_pct"),
-        F.when(F.col("step_order") == 1, F.lit(100.0)).otherwise(pct(n, first_n)).alias("conversion_from_first_pct"),
+        F.when(F.col("position") == 1, F.lit(100.0)).otherwise(pct(n, prev)).alias("conversion_from_previous_pct"),
+        F.when(F.col("position") == 1, F.lit(100.0)).otherwise(pct(n, first_n)).alias("conversion_from_first_pct"),
     ]
 
 
@@ -331,7 +292,7 @@ def funnel_steps_summary(flat_micros: DataFrame, steps: DataFrame) -> DataFrame:
     times, n_steps = funnel_step_times(flat_micros, definitions)
     counts = times.groupBy("funnel_id").agg(*_step_count_aggregates(n_steps))
     per_step = _step_rows(counts, ["funnel_id"], n_steps)
-    out = definitions.join(per_step, ["funnel_id", "step_order"], "left")
+    out = definitions.join(per_step, ["funnel_id", "position"], "left")
     return out.select("funnel_id", "step_order", "funnel_name", "step_label", *_step_conversions())
 
 
@@ -367,8 +328,8 @@ def segment_summary_by_funnel(
         *[f"n{k}" for k in range(1, n_steps + 1)],
     )
     per_step = _step_rows(counts, ["funnel_id", "segment_type", "segment_value"], n_steps)
-    labels = bounded_broadcast(definitions.select("funnel_id", "step_order", "funnel_name", "step_label"))
-    out = per_step.join(labels, ["funnel_id", "step_order"])
+    labels = bounded_broadcast(definitions.select("funnel_id", "position", "step_order", "funnel_name", "step_label"))
+    out = per_step.join(labels, ["funnel_id", "position"])
     return out.select(
         "funnel_id", "funnel_name", "segment_type", "segment_value", "step_order", "step_label", *_step_conversions()
     )

@@ -38,7 +38,9 @@ TERM_COMPARISONS = (
 )
 
 MAX_ITERATIONS = 100
-TOLERANCE = 1e-12
+TOLERANCE = 1e-10  # change of any cell's log-odds in the last step
+MAX_STEP = 4.0
+AT_LIMIT = 1e-9  # expected sessions with the outcome that a cell never shows
 
 
 def traffic_group_sessions(funnel: DataFrame) -> DataFrame:
@@ -81,80 +83,75 @@ def _design_row(device: str, group: str) -> np.ndarray:
 class LogitFit:
     coefficients: np.ndarray  # NaN for terms without a finite estimate
     estimable: np.ndarray  # bool per term
-    separated_levels: dict  # term index -> fitted probability of that level (0 or 1)
+    probabilities: dict  # (device, group) -> fitted probability; 0 or 1 in separated cells
     n_sessions: int
-    converged: bool
     bread: np.ndarray  # H = sum mu(1-mu) x x' over sessions, from the cells
 
 
+def separated_cells(x: np.ndarray, n: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Cells of a device or group, baselines included, whose sessions all share one outcome."""
+    found = np.zeros(len(n), dtype=bool)
+    baselines = [x[:, 1 : 1 + len(DEVICE_TERMS)].sum(axis=1) == 0, x[:, 1 + len(DEVICE_TERMS) :].sum(axis=1) == 0]
+    for level in [*baselines, *(x[:, 1:] == 1).T]:
+        if y[level].sum() in (0, n[level].sum()):
+            found |= level
+    return found
+
+
+def newton(x: np.ndarray, n: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients, and the cells whose probability runs to 0 or 1 (then the first are not final)."""
+    beta = np.zeros(x.shape[1])
+    for _ in range(MAX_ITERATIONS):
+        mu = 1.0 / (1.0 + np.exp(-(x @ beta)))
+        at_limit = (y == 0) & (n * mu < AT_LIMIT) | (y == n) & (n * (1.0 - mu) < AT_LIMIT)
+        if at_limit.any():
+            return beta, at_limit
+        weight = n * mu * (1.0 - mu)
+        step = np.linalg.pinv((x * weight[:, None]).T @ x, rcond=1e-12, hermitian=True) @ (x.T @ (y - n * mu))
+        largest = np.max(np.abs(x @ step))
+        beta = beta + step / max(1.0, largest / MAX_STEP)
+        if largest < TOLERANCE:
+            return beta, at_limit
+    raise ArithmeticError(f"the purchase model did not converge in {MAX_ITERATIONS} steps")
+
+
 def fit_cells(cells: list) -> LogitFit:
     """Maximum-likelihood logit on (device, group, trials, successes) cells by Newton's method.
 
-    A level with no sessions, or whose sessions all share one outcome, has no finite
-    coefficient; its cells leave the fit (they would contribute nothing at the limit)
-    and the term is reported as not estimable.
+    Where the data separate the outcomes, the likelihood has its maximum at infinity: some
+    cells' probabilities run to 0 or 1. Those cells take that limit and leave the fit, which
+    may separate others, until the rest has a finite maximum. A term is estimable if the
+    cells that are left determine its contrast.
     """
     k_terms = len(TERMS)
+    cells = [cell for cell in cells if cell[2]]
     x = np.array([_design_row(d, g) for d, g, _, _ in cells]).reshape(-1, k_terms)
     n = np.array([t for _, _, t, _ in cells], dtype=float)
     y = np.array([s for _, _, _, s in cells], dtype=float)
-    estimable = np.ones(k_terms, dtype=bool)
-    keep = np.ones(len(cells), dtype=bool)
-    separated = {}
-    for j in range(1, k_terms):
-        level_n = float(n[x[:, j] == 1].sum())
-        level_k = float(y[x[:, j] == 1].sum())
-        if level_n == 0:
-            estimable[j] = False
-        elif level_k == 0 or level_k == level_n:
-            estimable[j] = False
-            separated[j] = 0.0 if level_k == 0 else 1.0
-            keep &= x[:, j] == 0
-    cols = np.flatnonzero(estimable)
-    xs, ns, ys = x[keep][:, cols], n[keep], y[keep]
-    beta = np.zeros(len(cols))
-    converged = False
-    if len(ns) and ns.sum() > 0:
-        for _ in range(MAX_ITERATIONS):
-            mu = 1.0 / (1.0 + np.exp(-(xs @ beta)))
-            grad = xs.T @ (ys - ns * mu)
-            hess = (xs * (ns * mu * (1.0 - mu))[:, None]).T @ xs
-            try:
-                step = np.linalg.solve(hess, grad)
-            except np.linalg.LinAlgError:
-                break
-            beta = beta + step
-            if np.max(np.abs(step)) < TOLERANCE:
-                converged = True
-                break
-    coefficients = np.full(k_terms, np.nan)
-    bread = np.zeros((k_terms, k_terms))
-    if converged:
-        coefficients[cols] = beta
-        mu = 1.0 / (1.0 + np.exp(-(xs @ beta)))
-        full = x[keep]
-        bread = (full * (ns * mu * (1.0 - mu))[:, None]).T @ full
-    else:
-        estimable[:] = False
-    return LogitFit(coefficients, estimable, separated, int(n.sum()), converged, bread)
-
-
-def linear_predictor(fit: LogitFit, device: Column, group: Column) -> Column:
-    """x'b as a column expression (estimable terms only)."""
-    expr = F.lit(0.0)
-    for j, column in enumerate(design_columns(device, group)):
-        if fit.estimable[j]:
-            expr = expr + column * F.lit(float(fit.coefficients[j]))
-    return expr
+    mu = np.where(y > 0, 1.0, 0.0)
+    left = np.arange(len(cells))
+    beta = np.zeros(k_terms)
+    while len(left):
+        leaving = separated_cells(x[left], n[left], y[left])
+        if not leaving.any():
+            beta, leaving = newton(x[left], n[left], y[left])
+        if not leaving.any():
+            mu[left] = 1.0 / (1.0 + np.exp(-(x[left] @ beta)))
+            break
+        left = left[~leaving]
+    determined = np.linalg.pinv(x[left]) @ x[left] if len(left) else np.zeros((k_terms, k_terms))
+    estimable = np.abs(determined - np.eye(k_terms)).max(axis=0) < 1e-8
+    bread = (x * (n * mu * (1.0 - mu))[:, None]).T @ x
+    probabilities = {(d, g): float(p) for (d, g, _, _), p in zip(cells, mu)}
+    return LogitFit(np.where(estimable, beta, np.nan), estimable, probabilities, int(n.sum()), bread)
 
 
 def fitted_probability(fit: LogitFit, device: Column, group: Column) -> Column:
-    """Fitted purchase probability; sessions of a separated level get its limit (0 or 1)."""
-    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-linear_predictor(fit, device, group)))
-    design = design_columns(device, group)
-    for j, limit in fit.separated_levels.items():
-        prob = F.when(design[j] == 1.0, F.lit(limit)).otherwise(prob)
-    return prob
+    """Fitted purchase probability of a session's device and traffic group."""
+    probability = F.lit(None).cast("double")
+    for (d, g), p in fit.probabilities.items():
+        probability = F.when((device == d) & (group == g), F.lit(p)).otherwise(probability)
+    return probability
 
 
 def fit_logit(sample: DataFrame) -> LogitFit:
@@ -171,7 +168,7 @@ def clustered_covariance(sample: DataFrame, fit: LogitFit) -> np.ndarray:
     """Cluster-robust covariance c H^-1 M H^-1 with users as clusters.
 
     H = sum mu(1-mu) x x' over sessions, M = sum over users of s s' with s the user's
-    summed score x (y - mu), c = G/(G-1) (N-1)/(N-K). Rows of separated levels have
+    summed score x (y - mu), c = G/(G-1) (N-1)/(N-K). Rows of separated cells have
     mu = y at the limit and contribute nothing to H or M.
     """
     k_terms = len(TERMS)
@@ -195,9 +192,9 @@ def clustered_covariance(sample: DataFrame, fit: LogitFit) -> np.ndarray:
     cov = np.full((k_terms, k_terms), np.nan)
     if len(cols) == 0 or n_groups < 2 or n_rows <= k_terms:
         return cov
-    h_inv = np.linalg.inv(h[np.ix_(cols, cols)])
+    h_inv = np.linalg.pinv(h, rcond=1e-12, hermitian=True)
     correction = n_groups / (n_groups - 1) * (n_rows - 1) / (n_rows - k_terms)
-    cov[np.ix_(cols, cols)] = correction * h_inv @ m[np.ix_(cols, cols)] @ h_inv
+    cov[np.ix_(cols, cols)] = (correction * h_inv @ m @ h_inv)[np.ix_(cols, cols)]
     return cov
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath import config
-from clickpath.functions.columns import device_or_unknown, pct, source_medium_label
+from clickpath.functions.columns import device_or_unknown, normalised, pct, source_medium_label
 from clickpath.functions.joins import bounded_broadcast
 from clickpath.functions.stats import wilson_bounds_pct
 from clickpath.operators.funnel import breakdown_counts
@@ -274,8 +274,8 @@ def channel_map_coverage(sessions: DataFrame, channel_map: DataFrame) -> DataFra
     )
     normalised = bounded_broadcast(
         channel_map.select(
-            F.lower(F.trim(F.col("source"))).alias("_nsrc"),
-            F.lower(F.trim(F.col("medium"))).alias("_nmed"),
+            normalised(F.col("source")).alias("_nsrc"),
+            normalised(F.col("medium")).alias("_nmed"),
             F.col("channel_group"),
         )
         .groupBy("_nsrc", "_nmed")
@@ -285,8 +285,8 @@ def channel_map_coverage(sessions: DataFrame, channel_map: DataFrame) -> DataFra
         exact, (pairs["traffic_source"] == exact["_src"]) & (pairs["traffic_medium"] == exact["_med"]), "left"
     ).join(
         normalised,
-        (F.lower(F.trim(pairs["traffic_source"])) == normalised["_nsrc"])
-        & (F.lower(F.trim(pairs["traffic_medium"])) == normalised["_nmed"]),
+        (normalised(pairs["traffic_source"]) == normalised["_nsrc"])
+        & (normalised(pairs["traffic_medium"]) == normalised["_nmed"]),
         "left",
     )
     mapped = F.col("_group").isNotNull()
@@ -300,7 +300,3 @@ def channel_map_coverage(sessions: DataFrame, channel_map: DataFrame) -> DataFra
         F.when(~mapped, F.col("_near")).alias("near_match_group"),
     )
 
-
-def segment_breakdown(funnel: DataFrame, dimension, name: str) -> DataFrame:
-    """Ordered funnel counts per dimension value (no minimum)."""
-    return breakdown_counts(funnel, dimension.alias(name))

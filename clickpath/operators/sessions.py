@@ -25,24 +25,6 @@ CONTEXT_COLUMNS = (
     "campaign_name",
 )
 
-SESSION_COLUMNS = (
-    "session_id",
-    "user_pseudo_id",
-    "ga_session_id",
-    "session_date",
-    "session_start_timestamp",
-    "session_end_timestamp",
-    "session_duration_seconds",
-    "event_count",
-    "page_views",
-    "viewed_item",
-    "added_to_cart",
-    "began_checkout",
-    "added_shipping_info",
-    "added_payment_info",
-    "purchased",
-    "purchase_revenue_usd",
-) + CONTEXT_COLUMNS
 
 
 def session_partial_aggregates(extra: tuple = ()) -> list:
@@ -95,12 +77,6 @@ def session_rows(flat_micros: DataFrame) -> DataFrame:
     return flat_micros.where(F.col("ga_session_id").isNotNull())
 
 
-def sessionize(flat_micros: DataFrame) -> DataFrame:
-    """One row per (user, session id); events without a user group together per id."""
-    rollup = session_rows(flat_micros).groupBy(*SESSION_KEY).agg(*session_partial_aggregates())
-    return finish_sessions(rollup)
-
-
 def merge_session_partials(partials: DataFrame, extra_min: tuple = ()) -> DataFrame:
     """Merge partial session rollups (from any split of the rows) into one per session.
 

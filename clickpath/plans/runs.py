@@ -24,7 +24,7 @@ from clickpath.operators.sessions import (
 )
 from clickpath.plans.core import funnel_from_rollup, period_flat_events, session_rollup
 from clickpath.sources.export import read_export, read_table
-from clickpath.sources.tables import VersionedTable, new_version_id, state_root, storage_root
+from clickpath.sources.tables import VersionedTable, new_version_id, read_log, state_root, storage_root
 from clickpath.streaming.export_stream import source_namespace
 
 ANALYSIS_TABLES = (
@@ -81,12 +81,8 @@ def _partials_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def done_days(spark: SparkSession, data_dir: str) -> set:
-    try:
-        return {r["event_date"] for r in spark.read.parquet(_day_log(spark, data_dir)).select("event_date").collect()}
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return set()
-        raise
+    log = read_log(spark, _day_log(spark, data_dir), "event_date string")
+    return set() if log is None else {r["event_date"] for r in log.collect()}
 
 
 def process_export_days(spark: SparkSession, data_dir: str, days: list) -> None:
@@ -107,7 +103,7 @@ def process_export_days(spark: SparkSession, data_dir: str, days: list) -> None:
         .agg(*session_partial_aggregates())
     )
     (
-        partials.write.mode("overwrite")
+        partials.hint("rebalance", "export_day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("export_day")
         .parquet(_partials_path(spark, data_dir))
@@ -161,44 +157,48 @@ def _null_safe_match(left: DataFrame, right: DataFrame, columns) -> object:
 def merge_user_snapshots(spark: SparkSession, snapshots: DataFrame, namespace: str) -> dict:
     """Merge a batch of daily user snapshots into the stored snapshot rows.
 
-    Returns the new distinct rows of the batch (empty when the batch was merged before)
-    and the stored tables. The current-state table is merged by user: each user's winner
-    is a mergeable minimum and their distinct-row count a sum, so only the batch's new
-    rows are reduced and combined with the stored current rows.
+    Returns the stored current-state and history tables. Their commits name the version of
+    the snapshot rows that they include. A table that includes the version before this
+    batch is merged with the batch's new rows only; one that lags further behind, because
+    an earlier merge was stopped, is built again from all rows.
     """
     rows_table = VersionedTable(spark, f"user_profiles/{namespace}/snapshot_rows")
-    current_table = VersionedTable(spark, f"user_profiles/{namespace}/current")
-    history_table = VersionedTable(spark, f"user_profiles/{namespace}/history")
-    stored = rows_table.read()
+    before = rows_table.latest_commit()
+    known = rows_table.read()
     batch = snapshots.select(*us.PROFILE_COLUMNS).distinct()
-    if stored is None:
-        new_rows = batch
-    else:
-        new_rows = batch.join(stored, _null_safe_match(batch, stored, us.PROFILE_COLUMNS), "left_anti")
+    new_rows = batch if known is None else batch.join(known, _null_safe_match(batch, known, us.PROFILE_COLUMNS), "left_anti")
     new_rows = new_rows.checkpoint()
-    if new_rows.limit(1).count() == 0 and stored is not None and current_table.latest_commit() is not None:
-        return {"current": current_table.read(), "history": history_table.read()}
-    all_rows = new_rows if stored is None else stored.unionByName(new_rows)
-    all_rows = rows_table.read(rows_table.write(all_rows)["version"])
-
-    added = us.user_profile_current(new_rows)
-    previous = current_table.read()
-    if previous is None:
-        current = added
+    if known is None or not new_rows.isEmpty():
+        version = rows_table.write(new_rows if known is None else known.unionByName(new_rows))["version"]
     else:
-        both = previous.unionByName(added)
-        current = both.groupBy("user_pseudo_id").agg(
-            F.min_by(F.struct(*[F.col(c) for c in us.PROFILE_COLUMNS]), us.snapshot_preference()).alias("w"),
-            F.sum("snapshot_count").alias("snapshot_count"),
-        ).select(*[F.col(f"w.{c}").alias(c) for c in us.PROFILE_COLUMNS], "snapshot_count")
-    current = current_table.read(current_table.write(current)["version"])
-
+        version = before["version"]
+    all_rows = rows_table.read(version)
     touched = new_rows.select("user_pseudo_id").distinct()
-    rebuilt = us.user_profile_history(all_rows.join(touched, "user_pseudo_id", "left_semi"))
-    old_history = history_table.read()
-    history = rebuilt if old_history is None else old_history.join(touched, "user_pseudo_id", "left_anti").unionByName(rebuilt)
-    history = history_table.read(history_table.write(history)["version"])
-    return {"current": current, "history": history}
+
+    def merged_current(previous: DataFrame) -> DataFrame:
+        both = previous.unionByName(us.user_profile_current(new_rows))
+        winner = F.min_by(F.struct(*[F.col(c) for c in us.PROFILE_COLUMNS]), us.snapshot_preference())
+        users = both.groupBy("user_pseudo_id").agg(winner.alias("w"), F.sum("snapshot_count").alias("snapshot_count"))
+        return users.select(*[F.col(f"w.{c}").alias(c) for c in us.PROFILE_COLUMNS], "snapshot_count")
+
+    def merged_history(previous: DataFrame) -> DataFrame:
+        rebuilt = us.user_profile_history(all_rows.join(touched, "user_pseudo_id", "left_semi"))
+        return previous.join(touched, "user_pseudo_id", "left_anti").unionByName(rebuilt)
+
+    def up_to_date(name: str, merge, rebuild) -> DataFrame:
+        table = VersionedTable(spark, f"user_profiles/{namespace}/{name}")
+        commit = table.latest_commit()
+        included = commit["metadata"] if commit else None
+        if included == version:
+            return table.read()
+        follows = before is not None and included == before["version"]
+        result = merge(table.read()) if follows else rebuild(all_rows)
+        return table.read(table.write(result, metadata=version)["version"])
+
+    return {
+        "current": up_to_date("current", merged_current, us.user_profile_current),
+        "history": up_to_date("history", merged_history, us.user_profile_history),
+    }
 
 
 def user_profile_current(spark: SparkSession, data_dir: str) -> DataFrame:

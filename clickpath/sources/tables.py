@@ -14,24 +14,46 @@ are used, so the layout works on any file system Spark can write to.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TABLES_DIR_CONF = "clickpath.tables.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def _warehouse(spark: SparkSession) -> str:
+COMMIT_SCHEMA = "version string, run_id string, row_count long, committed_at_ns long, metadata string, schema string"
+
+
+def _warehouse(spark: SparkSession, setting: str) -> str:
+    """The warehouse folder in place of `setting`, where all tasks run on this machine.
+
+    On a cluster the default warehouse is a folder that only the driver sees.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {setting} to a folder that the driver and all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """An append-only log; None before its first write, empty if that write never finished."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def storage_root(spark: SparkSession) -> str:
     """Folder for derived tables: `clickpath.tables.dir`, else the session's warehouse."""
     root = spark.conf.get(TABLES_DIR_CONF, None)
-    return (root or f"{_warehouse(spark)}/clickpath").rstrip("/")
+    return (root or f"{_warehouse(spark, TABLES_DIR_CONF)}/clickpath").rstrip("/")
 
 
 def state_root(spark: SparkSession) -> str:
@@ -47,7 +69,7 @@ def state_root(spark: SparkSession) -> str:
         if not context_dir:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    fallback = f"{_warehouse(spark)}/_clickpath_checkpoints"
+    fallback = f"{_warehouse(spark, CHECKPOINT_CONF)}/_clickpath_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
@@ -74,12 +96,7 @@ class VersionedTable:
         return f"{self.path}/data/version={version}"
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.commits_path)
-        except Exception as error:  # a table that was never committed has no log yet
-            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-                return None
-            raise
+        return read_log(self.spark, self.commits_path, COMMIT_SCHEMA)
 
     def latest_commit(self):
         log = self.commits()
@@ -100,35 +117,46 @@ class VersionedTable:
         partition_by: list | None = None,
         metadata: str | None = None,
     ) -> dict:
-        """Write `frame` as a new version and commit it; returns the commit record."""
+        """Write `frame` as a new version and commit it; returns the commit record.
+
+        With `partition_by`, rows are first gathered by those columns, so the number of
+        files follows the size of the data; large partitions are still split.
+        """
         version = new_version_id()
         target = self.version_path(version)
+        if partition_by:
+            frame = frame.hint("rebalance", *partition_by)
         writer = frame.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        row_count = self.spark.read.parquet(target).count()
+        row_count = self.spark.read.schema(frame.schema).parquet(target).count()
         record = {
             "version": version,
             "run_id": run_id or version,
             "row_count": int(row_count),
             "committed_at_ns": time.time_ns(),
             "metadata": metadata,
+            "schema": frame.schema.json(),
         }
         self.spark.createDataFrame(
             [tuple(record.values())],
-            "version string, run_id string, row_count long, committed_at_ns long, metadata string",
+            COMMIT_SCHEMA,
         ).coalesce(1).write.mode("append").parquet(self.commits_path)
         return record
 
     def read(self, version: str | None = None) -> DataFrame | None:
         """The committed table (newest version unless `version` is given); None if none."""
-        if version is None:
-            latest = self.latest_commit()
-            if latest is None:
-                return None
-            version = latest["version"]
-        return self.spark.read.parquet(self.version_path(version))
+        log = self.commits()
+        if log is None:
+            return None
+        if version is not None:
+            log = log.where(F.col("version") == version)
+        record = log.orderBy(F.desc("version")).first()
+        if record is None:
+            return None
+        schema = StructType.fromJson(json.loads(record["schema"]))
+        return self.spark.read.schema(schema).parquet(self.version_path(record["version"]))
 
 
 def replace_table(spark: SparkSession, name: str, frame: DataFrame, root: str | None = None, **kwargs) -> DataFrame:

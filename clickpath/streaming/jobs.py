@@ -156,12 +156,6 @@ def event_profile_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 ADDITIVE_METRICS = tuple(m for m in ev.VALIDATION_METRICS if m not in ("exact_duplicate_rows", "refired_transactions"))
 
 
-def row_fingerprint(events: DataFrame):
-    """SHA-256 of the whole row as JSON (nulls written out): equal rows, equal prints."""
-    payload = F.to_json(F.struct(*[F.col(c) for c in events.columns]), {"ignoreNullFields": "false"})
-    return F.sha2(payload, 256)
-
-
 def validation_reducer(batch: DataFrame) -> dict:
     indicators = ev.validation_indicators()
     tx = F.col("ecommerce.transaction_id")
@@ -169,7 +163,7 @@ def validation_reducer(batch: DataFrame) -> dict:
         "counts": batch.agg(
             F.count(F.lit(1)).alias("total_rows"), *[F.count_if(e).alias(n) for n, e in indicators.items()]
         ),
-        "fingerprints": batch.groupBy(row_fingerprint(batch).alias("fp")).agg(F.count(F.lit(1)).alias("n")),
+        "fingerprints": batch.groupBy(ev.row_fingerprint(batch).alias("fp")).agg(F.count(F.lit(1)).alias("n")),
         "transactions": batch.where((F.col("event_name") == "purchase") & tx.isNotNull())
         .groupBy(tx.alias("transaction_id"))
         .agg(F.count(F.lit(1)).alias("n")),

@@ -93,3 +93,31 @@ def test_error_bars_are_non_negative(spark):
     assert all(b["lower_error"] >= 0 and b["upper_error"] >= 0 for b in bars)
     report = rg.odds_report(terms).collect()
     assert [r["comparison"] for r in report][0] == "Mobile vs desktop"
+
+
+def _check_totals(cells):
+    """Fitted purchases equal the observed ones overall, per device and per group."""
+    fit = rg.fit_cells(cells)
+    for level in (None, *DEVICES, *GROUPS):
+        chosen = [c for c in cells if level is None or level in c[:2]]
+        assert sum(n * fit.probabilities[d, g] for d, g, n, _ in chosen) == pytest.approx(sum(c[3] for c in chosen), abs=1e-5)
+    return dict(zip(rg.TERMS, fit.coefficients))
+
+
+def test_separated_baseline_keeps_the_other_terms():
+    cells = [(d, g, 50 + 7 * i, 0 if g == "Direct" else 3 + i + j) for i, d in enumerate(DEVICES) for j, g in enumerate(GROUPS)]
+    terms = _check_totals(cells)
+    assert np.isfinite(terms["device:mobile"]) and np.isfinite(terms["device:tablet"])
+    assert all(np.isnan(terms[t]) for t in rg.TERMS if t == "Intercept" or t.startswith("source:"))
+
+
+def test_level_separated_after_another_leaves():
+    # Tablet buys only from Direct; once Direct leaves (all its sessions bought), tablet has no purchase left.
+    cells = [(d, g, 40, 40 if g == "Direct" else 0 if d == "tablet" else 5 + j) for d in DEVICES for j, g in enumerate(GROUPS)]
+    terms = _check_totals(cells)
+    assert np.isfinite(terms["device:mobile"]) and np.isnan(terms["device:tablet"])
+
+
+def test_single_purchase_is_not_spread_over_all_sessions():
+    cells = [(d, g, 10, int((d, g) == ("mobile", "Direct"))) for d in DEVICES for g in GROUPS]
+    _check_totals(cells)
