@@ -272,7 +272,7 @@ def channel_map_coverage(sessions: DataFrame, channel_map: DataFrame) -> DataFra
     exact = channel_lookup(channel_map).select(
         F.col("source").alias("_src"), F.col("medium").alias("_med"), F.col("channel_group").alias("_group")
     )
-    normalised = bounded_broadcast(
+    near = bounded_broadcast(
         channel_map.select(
             normalised(F.col("source")).alias("_nsrc"),
             normalised(F.col("medium")).alias("_nmed"),
@@ -284,9 +284,9 @@ def channel_map_coverage(sessions: DataFrame, channel_map: DataFrame) -> DataFra
     joined = pairs.join(
         exact, (pairs["traffic_source"] == exact["_src"]) & (pairs["traffic_medium"] == exact["_med"]), "left"
     ).join(
-        normalised,
-        (normalised(pairs["traffic_source"]) == normalised["_nsrc"])
-        & (normalised(pairs["traffic_medium"]) == normalised["_nmed"]),
+        near,
+        (normalised(pairs["traffic_source"]) == near["_nsrc"])
+        & (normalised(pairs["traffic_medium"]) == near["_nmed"]),
         "left",
     )
     mapped = F.col("_group").isNotNull()

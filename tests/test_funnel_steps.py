@@ -78,7 +78,8 @@ def test_inlined_tagging_equals_the_join(spark, monkeypatch):
     from clickpath.operators import funnel
 
     events, steps, _ = _frames(spark)
-    columns = ["user_pseudo_id", "ga_session_id", "event_name", "event_timestamp", "funnel_id", "step_order"]
+    steps = funnel.funnel_definitions(steps)
+    columns = ["user_pseudo_id", "ga_session_id", "event_name", "event_timestamp", "funnel_id", "position"]
     inlined = sorted(funnel.tag_step_events(events, steps).select(*columns).collect(), key=str)
     monkeypatch.setattr(funnel, "MAX_INLINE_STEPS", 0)
     joined = sorted(funnel.tag_step_events(events, steps).select(*columns).collect(), key=str)
