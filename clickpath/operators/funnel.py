@@ -1,11 +1,9 @@
 """Ordered funnel matching and funnel summaries.
 
 Step k of a funnel is the earliest step-k event at or after step k-1's time (equal times
-advance). Each step is computed as a conditional minimum over the session's later-step
-events joined to the previous step's time. No session's events are ever collected into
-one array, so a session holding a large share of all rows costs partially aggregated
-`min`s. The join of one session's later-step events runs in one task. The later-step
-events are scanned and shuffled once for all steps.
+advance). A session can hold a large share of all rows, so its events are never brought
+together: they are spread by hour, and each hour also knows when every step next occurs in
+a later hour. The next step's time is then found in the previous step's hour alone.
 """
 
 from __future__ import annotations
@@ -22,54 +20,60 @@ from clickpath.functions.joins import bounded_broadcast
 STEP_TIME = "step_{}_us"
 
 
+def hour_of(time):
+    return F.floor(time / F.lit(3_600_000_000)).alias("hour")
+
+
+def with_later_hours(events: DataFrame, keys: Sequence[str], n_steps: int) -> DataFrame:
+    """`events` (keys, hour, step, ts) and, for each hour and step, the step's first event after that hour.
+
+    Only one row for each hour of a session takes part in the window.
+    """
+    steps = range(2, n_steps + 1)
+    first_in_hour = [F.min(F.when(F.col("step") == k, F.col("ts"))).alias(f"first_{k}") for k in steps]
+    hours = events.groupBy(*keys, "hour").agg(*first_in_hour)
+    after = Window.partitionBy(*keys).orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    following = F.array(*[F.struct(F.lit(k).alias("step"), F.min(f"first_{k}").over(after).alias("ts")) for k in steps])
+    later = hours.select(*keys, "hour", following.alias("following")).select(*keys, "hour", F.inline("following"))
+    return events.unionByName(later.where(F.col("ts").isNotNull()))
+
+
 def ordered_step_times(
     step_events: DataFrame, keys: Sequence[str], n_steps: int, first: DataFrame | None = None
 ) -> DataFrame:
     """Earliest in-order time of every step per key.
 
-    `step_events` has the key columns, `step` (1..n_steps) and `ts` (any orderable
-    time). Returns one row per key that has a step-1 event, with `step_1_us` ..
-    `step_{n}_us`; once a step is missed, later ones are null. When `first` is given it
-    already holds one row per key with `step_1_us` (plus any other columns, which are
-    carried through), typically from an aggregate computed anyway.
+    `step_events` has the key columns, `step` (1..n_steps) and `ts` (microseconds). Returns
+    one row per key that has a step-1 event, with `step_1_us` .. `step_{n}_us`; once a step
+    is missed, later ones are null. When `first` is given it already holds one row per key
+    with `step_1_us` (plus any other columns, which are carried through), typically from an
+    aggregate computed anyway.
 
-    The later-step events are read once and joined once to the step-1 times (keeping
-    only events at or after step 1). Every later step is then a conditional minimum over
-    that joined frame, which is already partitioned by key, so each step adds a
-    co-partitioned join and aggregate but no new scan or shuffle of events.
+    The later-step events are read and shuffled by key and hour once. Each step joins the
+    time of the one before to the events of its hour.
     """
     keys = list(keys)
-    events = step_events.select(*keys, "step", "ts")
-    first_col = STEP_TIME.format(1)
+    times = [STEP_TIME.format(k) for k in range(1, n_steps + 1)]
+    events = step_events.select(*keys, "step", "ts").dropna()
     if first is None:
-        first = events.where(F.col("step") == 1).groupBy(*keys).agg(F.min("ts").alias(first_col))
-    result = first
-    if n_steps < 2:
-        return result
-    reached = first.where(F.col(first_col).isNotNull()).select(*keys, first_col)
-    later = (
-        events.where(F.col("step") >= 2)
-        .join(reached, keys, "inner")
-        .where(F.col("ts") >= F.col(first_col))
-        .select(*keys, "step", "ts")
-    )
-    previous = later.groupBy(*keys).agg(
-        F.min(F.when(F.col("step") == 2, F.col("ts"))).alias(STEP_TIME.format(2))
-    )
-    result = result.join(previous, keys, "left")
-    for k in range(3, n_steps + 1):
-        prev_col = STEP_TIME.format(k - 1)
-        previous = (
-            later.join(previous.where(F.col(prev_col).isNotNull()), keys, "inner")
-            .groupBy(*keys)
-            .agg(
-                F.min(F.when((F.col("step") == k) & (F.col("ts") >= F.col(prev_col)), F.col("ts"))).alias(
-                    STEP_TIME.format(k)
-                )
-            )
+        reached = events.where(F.col("step") == 1).groupBy(*keys).agg(F.min("ts").alias(times[0]))
+    else:
+        reached = first.select(*keys, times[0]).dropna()
+    if n_steps >= 2:
+        starts = reached.select(*keys, F.lit(1).alias("step"), F.col(times[0]).alias("ts"))
+        marks = events.where(F.col("step") >= 2).unionByName(starts).withColumn("hour", hour_of(F.col("ts")))
+        marks = with_later_hours(marks.where(F.col("hour").isNotNull()).repartition(*keys, "hour"), keys, n_steps)
+    for k in range(2, n_steps + 1):
+        previous, found = times[: k - 1], times[k - 1]
+        in_order = (F.col("step") == k) & (F.col("ts") >= F.col(previous[-1]))
+        reached = (
+            reached.withColumn("hour", hour_of(F.col(previous[-1])))
+            .join(marks, [*keys, "hour"], "left")
+            .groupBy(*keys, "hour", *previous)
+            .agg(F.min(F.when(in_order, F.col("ts"))).alias(found))
+            .drop("hour")
         )
-        result = result.join(previous, keys, "left")
-    return result
+    return reached if first is None else first.join(reached.drop(times[0]), keys, "left")
 
 
 def purchase_stage_events(flat_micros: DataFrame, stages: Sequence[str] = config.STAGE_EVENTS) -> DataFrame:
@@ -188,46 +192,21 @@ def funnel_definitions(steps: DataFrame) -> DataFrame:
     return distinct.withColumn("position", F.row_number().over(in_order).cast("long"))
 
 
-# Largest funnel definitions table (rows) inlined into the plan as an event-name lookup.
-MAX_INLINE_STEPS = 10_000
-
-
 def tag_step_events(rows: DataFrame, steps: DataFrame) -> DataFrame:
     """`rows` (with event_name) tagged with every (funnel_id, position) of `steps` that
     names the event; an event named in several funnels is emitted once per funnel.
 
-    Funnel definitions are a handful of rows: after a size check they are inlined as a
-    literal map from event name to steps, so tagging is a filter (pushed to the scan) and a
-    map lookup per row, with no join. A join under the step-time plan would keep adaptive
-    execution from reusing the shared event exchange, and every step would rescan the
-    export. Above the bound the definitions are joined instead.
+    Funnel definitions shape the plan, which has a join for each step, so they also go into
+    it as literals. A broadcast join here would keep the steps from sharing one scan.
     """
-    small = steps.select("funnel_id", "position", "event_name").distinct()
-    found = small.limit(MAX_INLINE_STEPS + 1).collect()
-    if not found or len(found) > MAX_INLINE_STEPS:
-        return rows.join(small, "event_name")
-    types = {f.name: f.dataType for f in small.schema.fields}
-    by_name = {}
-    for r in found:
-        by_name.setdefault(r["event_name"], []).append((r["funnel_id"], r["position"]))
-    entries = []
-    for name in sorted(by_name):
-        entries.append(F.lit(name))
-        entries.append(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f).cast(types["funnel_id"]).alias("funnel_id"),
-                        F.lit(k).cast(types["position"]).alias("position"),
-                    )
-                    for f, k in sorted(set(by_name[name]))
-                ]
-            )
-        )
-    lookup = F.create_map(*entries)
-    return rows.where(F.col("event_name").isin(*sorted(by_name))).select(
-        *rows.columns, F.inline(F.try_element_at(lookup, F.col("event_name")))
+    named = steps.select("event_name", "funnel_id", "position").dropna().distinct()
+    found = sorted(named.collect())
+    entries = F.array(*[F.struct(*map(F.lit, row)) for row in found]).cast(f"array<{named.schema.simpleString()}>")
+    tags = F.transform(
+        F.filter(entries, lambda entry: entry["event_name"] == F.col("event_name")),
+        lambda entry: F.struct(entry["funnel_id"].alias("funnel_id"), entry["position"].alias("position")),
     )
+    return rows.where(F.col("event_name").isin(*{row["event_name"] for row in found})).select(*rows.columns, F.inline(tags))
 
 
 def funnel_step_times(flat_micros: DataFrame, definitions: DataFrame) -> tuple:

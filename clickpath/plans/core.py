@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickpath import config
 from clickpath.functions.columns import export_day_date, session_key_text
 from clickpath.operators.events import flatten_events
-from clickpath.operators.funnel import STEP_TIME, ordered_step_times, purchase_stage_events
+from clickpath.operators.funnel import STEP_TIME, match_stages, ordered_step_times, purchase_stage_events
 from clickpath.operators.sessions import (
     CONTEXT_COLUMNS,
     SESSION_KEY,
@@ -75,6 +75,19 @@ def funnel_from_stage_events(rollup: DataFrame, stage_events: DataFrame, with_re
     return times.select(*columns)
 
 
+def funnel_from_sessions(sessions: DataFrame, flat_micros: DataFrame) -> DataFrame:
+    """Ordered funnel rows from the stored sessions table; only stage times come from the events."""
+    flags = zip(("viewed_item", "added_to_cart", "began_checkout", "purchased"), config.STAGE_TIME_COLUMNS)
+    return sessions.join(match_stages(flat_micros), list(SESSION_KEY)).select(
+        "session_id",
+        "user_pseudo_id",
+        "session_date",
+        *CONTEXT_COLUMNS,
+        *[F.timestamp_micros(time).alias(time) for time in config.STAGE_TIME_COLUMNS],
+        *[F.col(time).isNotNull().cast("long").alias(flag) for flag, time in flags],
+    )
+
+
 def sessions_and_funnel(spark: SparkSession, data_dir: str, with_revenue: bool = False):
     """(sessions, funnel) DataFrames of the standard period, sharing one rollup."""
     flat = period_flat_events(spark, data_dir)

@@ -22,50 +22,35 @@ from clickpath.operators.sessions import (
     session_partial_aggregates,
     session_rows,
 )
-from clickpath.plans.core import funnel_from_rollup, period_flat_events, session_rollup
+from clickpath.plans.core import funnel_from_sessions, period_flat_events, session_rollup
 from clickpath.sources.export import read_export, read_table
 from clickpath.sources.tables import VersionedTable, new_version_id, read_log, state_root, storage_root
 from clickpath.streaming.export_stream import source_namespace
 
-ANALYSIS_TABLES = (
-    "sessions",
-    "funnel_sessions",
-    "funnel_summary",
-    "funnel_segment_summary",
-    "funnel_segment_statistics",
-)
-
-
 def funnel_analysis_run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Build the five analysis tables in dependency order; one (table_name, row_count) row each.
 
-    The session rollup and the funnel rows are checkpointed to the shared checkpoint folder
-    so later tables do not rescan the export. Each table is committed atomically under the
-    run id; starting the same run id again skips the tables it already committed and
-    rebuilds the rest, so an interrupted run finishes without duplicated rows. Without a
-    run id every call is a fresh, full rebuild.
+    Each table is committed atomically under the run id, and later tables read the committed
+    ones, so the export is rolled up once. Starting the same run id again skips the tables it
+    already committed and builds the rest, so an interrupted run finishes without duplicated
+    rows. Without a run id every call is a fresh, full rebuild.
     """
-    state_root(spark)
     run = run_id or new_version_id()
-    flat = period_flat_events(spark, data_dir)
-    rollup = session_rollup(flat).checkpoint(eager=False)
-    funnel_rev = funnel_from_rollup(rollup, flat, with_revenue=True).checkpoint(eager=False)
-    funnel = funnel_rev.drop("purchase_revenue_usd")
-    counts = sg.segment_counts(funnel_rev)
-    builders = {
-        "sessions": lambda: finish_sessions(rollup),
-        "funnel_sessions": lambda: funnel,
-        "funnel_summary": lambda: fu.funnel_summary(funnel),
-        "funnel_segment_summary": lambda: sg.segment_summary(counts),
-        "funnel_segment_statistics": lambda: sg.segment_statistics(counts, funnel),
-    }
     written = []
-    for name in ANALYSIS_TABLES:
+
+    def committed(name: str, build) -> DataFrame:
         table = VersionedTable(spark, name)
-        record = table.commit_for_run(run)
-        if record is None:
-            record = table.write(builders[name](), run_id=run)
+        record = table.commit_for_run(run) or table.write(build(), run_id=run)
         written.append((name, int(record["row_count"])))
+        return table.read(record["version"])
+
+    flat = period_flat_events(spark, data_dir)
+    sessions = committed("sessions", lambda: finish_sessions(session_rollup(flat)))
+    funnel = committed("funnel_sessions", lambda: funnel_from_sessions(sessions, flat))
+    counts = sg.segment_counts(funnel.join(sessions.select("session_id", "purchase_revenue_usd"), "session_id"))
+    committed("funnel_summary", lambda: fu.funnel_summary(funnel))
+    committed("funnel_segment_summary", lambda: sg.segment_summary(counts))
+    committed("funnel_segment_statistics", lambda: sg.segment_statistics(counts, funnel))
     return spark.createDataFrame(written, "table_name string, row_count long")
 
 

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from clickpath.operators.funnel import funnel_steps_summary, segment_summary_by_funnel
+from random import Random
+
+from clickpath.operators.funnel import (
+    funnel_definitions,
+    funnel_steps_summary,
+    ordered_step_times,
+    segment_summary_by_funnel,
+    tag_step_events,
+)
 
 EVENTS = "user_pseudo_id string, ga_session_id long, event_name string, event_timestamp long"
 SESSIONS = "user_pseudo_id string, ga_session_id long, device_category string, traffic_source string, traffic_medium string"
@@ -74,16 +82,34 @@ def test_segment_counts_and_minimum(spark):
     assert len(kept) == 3
 
 
-def test_inlined_tagging_equals_the_join(spark, monkeypatch):
-    from clickpath.operators import funnel
-
+def test_an_event_is_tagged_for_every_funnel_that_names_it(spark):
     events, steps, _ = _frames(spark)
-    steps = funnel.funnel_definitions(steps)
-    columns = ["user_pseudo_id", "ga_session_id", "event_name", "event_timestamp", "funnel_id", "position"]
-    inlined = sorted(funnel.tag_step_events(events, steps).select(*columns).collect(), key=str)
-    monkeypatch.setattr(funnel, "MAX_INLINE_STEPS", 0)
-    joined = sorted(funnel.tag_step_events(events, steps).select(*columns).collect(), key=str)
-    assert inlined == joined
-    # view_item is step 1 of f1 and step 2 of f2: every view row is tagged twice
-    views = [r for r in inlined if r["event_name"] == "view_item"]
-    assert len(views) == 2 * sum(1 for r in ROWS if r[2] == "view_item")
+    tagged = tag_step_events(events, funnel_definitions(steps)).where("event_name = 'view_item'")
+    # view_item is step 1 of f1 and step 2 of f2
+    got = sorted((r["funnel_id"], r["position"]) for r in tagged.collect())
+    views = sum(row[2] == "view_item" for row in ROWS)
+    assert got == [(1, 1)] * views + [(2, 2)] * views
+
+
+def in_order(events: list[tuple[int, int]], n_steps: int) -> tuple:
+    times = []
+    for step in range(1, n_steps + 1):
+        later = [ts for s, ts in events if s == step and (not times or ts >= times[-1])]
+        if not later:
+            break
+        times.append(min(later))
+    return (*times, *[None] * (n_steps - len(times)))
+
+
+def test_step_times_of_a_dominant_session_equal_brute_force(spark):
+    """One session holds most rows, over many hours; others are short, with ties."""
+    hour, random = 3_600_000_000, Random(5)
+    sessions = {"hot": [(random.choice([2, 2, 3, 4]), random.randrange(40 * hour)) for _ in range(3000)]}
+    sessions["hot"] += [(1, 17 * hour + 5), (1, 30 * hour)]
+    for n in range(300):
+        sessions[f"s{n}"] = [(random.randint(1, 4), random.randrange(6) * hour // 2) for _ in range(random.randint(1, 9))]
+    rows = [(name, step, ts) for name, events in sessions.items() for step, ts in events]
+    times = ordered_step_times(spark.createDataFrame(rows, "name string, step int, ts long"), ["name"], 4)
+    got = {r["name"]: tuple(r[f"step_{k}_us"] for k in range(1, 5)) for r in times.collect()}
+    expected = {name: in_order(events, 4) for name, events in sessions.items()}
+    assert got == {name: found for name, found in expected.items() if found[0] is not None}

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from clickpath.plans import jobs, runs
+from clickpath.sources.tables import VersionedTable
 from clickpath.sources.export import EXPORT_SCHEMA, table_path
 from clickpath.streaming import jobs as streaming
 
@@ -95,7 +96,12 @@ def test_analysis_run_resumes_without_duplicates(spark, small_dir, fresh_tables)
     fresh = {r["table_name"]: r["row_count"] for r in runs.funnel_analysis_run(spark, small_dir).collect()}
     assert first == again == fresh
     assert first["funnel_summary"] == 4
+    funnel = VersionedTable(spark, "funnel_sessions").read()
+    statistics = VersionedTable(spark, "funnel_segment_statistics").read()
     assert first["sessions"] == jobs.build_sessions(spark, small_dir).count()
+    assert _sorted(funnel) == _sorted(jobs.build_funnel_sessions(spark, small_dir))
+    assert funnel.columns == jobs.build_funnel_sessions(spark, small_dir).columns
+    assert _sorted(statistics) == _sorted(jobs.segment_statistics(spark, small_dir))
 
 
 def test_snapshot_merge_is_idempotent(spark, small_dir, fresh_tables):
