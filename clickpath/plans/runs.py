@@ -24,7 +24,7 @@ from clickpath.operators.sessions import (
 )
 from clickpath.plans.core import funnel_from_sessions, period_flat_events, session_rollup
 from clickpath.sources.export import read_export, read_table
-from clickpath.sources.tables import VersionedTable, new_version_id, read_log, state_root, storage_root
+from clickpath.sources.tables import VersionedTable, new_version_id, read_log, refresh_table, state_root, storage_root
 from clickpath.streaming.export_stream import source_namespace
 
 def funnel_analysis_run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -111,7 +111,8 @@ def incremental_sessions_update(
     day not yet logged as done (plus any days in `reprocess`).
     The stored sessions table is then the merge of all days' partials, which equals a
     full session build over the same rows: rows of a day may extend sessions stored from
-    earlier days, and a session's context still comes from its earliest event.
+    earlier days, and a session's context still comes from its earliest event. A call that
+    finds no new day writes nothing.
     """
     days = sorted(
         r["event_date"]
@@ -124,8 +125,9 @@ def incremental_sessions_update(
         F.col("export_day").between(F.lit(start), F.lit(end))
     )
     sessions = finish_sessions(merge_session_partials(partials.drop("export_day")))
-    table = VersionedTable(spark, f"incremental_sessions/{source_namespace(data_dir)}/sessions")
-    return table.read(table.write(sessions)["version"])
+    processed = read_log(spark, _day_log(spark, data_dir), "event_date string")
+    state = f"{start}-{end}-{0 if processed is None else processed.count()}"
+    return refresh_table(spark, f"incremental_sessions/{source_namespace(data_dir)}/sessions", sessions, state)
 
 
 # ---------------------------------------------------------------- user snapshots

@@ -164,3 +164,15 @@ def replace_table(spark: SparkSession, name: str, frame: DataFrame, root: str |
     table = VersionedTable(spark, name, root)
     record = table.write(frame, **kwargs)
     return table.read(record["version"])
+
+
+def refresh_table(spark: SparkSession, name: str, frame: DataFrame, state: str, **kwargs) -> DataFrame:
+    """The committed table `name`, replaced with `frame` only if it was made from another `state`.
+
+    `state` names all input that `frame` covers, so a call without new input writes nothing.
+    """
+    table = VersionedTable(spark, name)
+    commit = table.latest_commit()
+    if commit is None or commit["metadata"] != state:
+        commit = table.write(frame, metadata=state, **kwargs)
+    return table.read(commit["version"])

@@ -63,28 +63,28 @@ def run_partials_stream(
     stream: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
     after_batch: Callable[[int], None] | None = None,
-) -> dict:
+) -> str:
     """Process everything available on the stream, writing each batch's partials.
 
-    Returns the locations of the partial tables. The checkpoint and the partials live in
+    Returns the stream's state: its id, which lasts over restarts, and its latest
+    batch. The checkpoint and the partials live in
     the shared state folder, so a later call continues after the last committed batch.
     `after_batch(batch_id)` runs once the batch's partials are written (also on a replay).
     """
     stream = stream if stream is not None else export_stream(spark, data_dir, max_files_per_trigger)
     checkpoint = f"{stream_root(spark, job, data_dir)}/checkpoint"
-    locations = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # each partial table reads it
         for name, frame in reducer(batch).items():
-            target = partial_path(spark, job, data_dir, name)
-            locations[name] = target
             (
                 frame.withColumn("batch_id", F.lit(batch_id).cast("long"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
-                .parquet(target)
+                .parquet(partial_path(spark, job, data_dir, name))
             )
+        batch.unpersist()
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -96,7 +96,9 @@ def run_partials_stream(
         .start()
     )
     query.awaitTermination()
-    return locations
+    # The commit log names a file after each batch and drops old ones.
+    latest = spark.read.text(f"{checkpoint}/commits").agg(F.max(F.col("_metadata.file_name").cast("long"))).first()[0]
+    return f"{query.id}-{latest}"
 
 
 def read_partials(spark: SparkSession, job: str, data_dir: str, name: str, schema: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from clickpath.operators import segments as sg
 from clickpath.operators.funnel import purchase_stage_events
 from clickpath.operators.sessions import finish_sessions, merge_session_partials
 from clickpath.plans.core import FIRST_VIEW, funnel_from_stage_events, session_rollup
-from clickpath.sources.tables import replace_table
+from clickpath.sources.tables import refresh_table
 from clickpath.streaming.export_stream import (
     in_period,
     partial_path,
@@ -36,37 +36,36 @@ def session_state_reducer(batch: DataFrame) -> dict:
 
 
 def _session_state(spark: SparkSession, job: str, data_dir: str, max_files_per_trigger=None, stream=None):
-    run_partials_stream(spark, job, data_dir, session_state_reducer, stream, max_files_per_trigger)
+    """Merged session partials, stage events and the stream's state, with all that is available taken in."""
+    state = run_partials_stream(spark, job, data_dir, session_state_reducer, stream, max_files_per_trigger)
     rollup = merge_session_partials(read_partials(spark, job, data_dir, "sessions").drop("batch_id"), (FIRST_VIEW,))
     stages = read_partials(spark, job, data_dir, "stages").drop("batch_id")
-    return rollup, stages
+    return rollup, stages, state
 
 
 def streaming_sessions(spark: SparkSession, data_dir: str, max_files_per_trigger=None, stream=None) -> DataFrame:
-    """Sessions kept current from the stream; the stored table is replaced by the merge."""
-    rollup, _ = _session_state(spark, "streaming_sessions", data_dir, max_files_per_trigger, stream)
-    return replace_table(
-        spark, f"streaming_sessions/{source_namespace(data_dir)}", finish_sessions(rollup)
-    )
+    """Sessions kept current from the stream; new batches replace the stored table by the merge."""
+    rollup, _, state = _session_state(spark, "streaming_sessions", data_dir, max_files_per_trigger, stream)
+    return refresh_table(spark, f"streaming_sessions/{source_namespace(data_dir)}", finish_sessions(rollup), state)
 
 
 def streaming_funnel_summary(spark: SparkSession, data_dir: str, max_files_per_trigger=None, stream=None) -> DataFrame:
-    rollup, stages = _session_state(spark, "streaming_funnel_summary", data_dir, max_files_per_trigger, stream)
+    rollup, stages, _ = _session_state(spark, "streaming_funnel_summary", data_dir, max_files_per_trigger, stream)
     return fu.funnel_summary(funnel_from_stage_events(rollup, stages))
 
 
 def streaming_segment_summary(spark: SparkSession, data_dir: str, max_files_per_trigger=None, stream=None) -> DataFrame:
-    rollup, stages = _session_state(spark, "streaming_segment_summary", data_dir, max_files_per_trigger, stream)
+    rollup, stages, _ = _session_state(spark, "streaming_segment_summary", data_dir, max_files_per_trigger, stream)
     funnel = funnel_from_stage_events(rollup, stages, with_revenue=True)
     return sg.segment_summary(sg.segment_counts(funnel))
 
 
 def streaming_daily_kpis(spark: SparkSession, data_dir: str, max_files_per_trigger=None, stream=None) -> DataFrame:
     """Daily KPIs from the merged sessions, stored organised by day."""
-    rollup, _ = _session_state(spark, "streaming_daily_kpis", data_dir, max_files_per_trigger, stream)
+    rollup, _, state = _session_state(spark, "streaming_daily_kpis", data_dir, max_files_per_trigger, stream)
     result = kpis.kpi_summary(finish_sessions(rollup))
-    return replace_table(
-        spark, f"streaming_daily_kpis/{source_namespace(data_dir)}", result, partition_by=["session_date"]
+    return refresh_table(
+        spark, f"streaming_daily_kpis/{source_namespace(data_dir)}", result, state, partition_by=["session_date"]
     ).select(*result.columns)
 
 

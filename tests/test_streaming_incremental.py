@@ -10,6 +10,7 @@ from clickpath.plans import jobs, runs
 from clickpath.sources.tables import VersionedTable
 from clickpath.sources.export import EXPORT_SCHEMA, table_path
 from clickpath.streaming import jobs as streaming
+from clickpath.streaming.export_stream import source_namespace
 
 
 def _normalise(value):
@@ -40,8 +41,10 @@ def test_streaming_sessions_equal_batch(spark, split_export, fresh_tables):
     expected = _sorted(jobs.build_sessions(spark, split_export))
     got = _sorted(streaming.streaming_sessions(spark, split_export, max_files_per_trigger=1))
     assert got == expected
-    # a second start finds nothing new and must not double count
+    # a second start finds nothing new: it must neither count twice nor write
+    table = VersionedTable(spark, f"streaming_sessions/{source_namespace(split_export)}")
     assert _sorted(streaming.streaming_sessions(spark, split_export, max_files_per_trigger=1)) == expected
+    assert table.commits().count() == 1
 
 
 def test_streaming_funnel_and_segments_equal_batch(spark, split_export, fresh_tables):
@@ -87,6 +90,9 @@ def test_incremental_update_equals_batch_and_is_idempotent(spark, small_dir, fre
     partial = runs.incremental_sessions_update(spark, small_dir, end="20201215")
     assert partial.count() < len(expected)
     check(runs.incremental_sessions_update(spark, small_dir))
+    check(runs.incremental_sessions_update(spark, small_dir))
+    table = VersionedTable(spark, f"incremental_sessions/{source_namespace(small_dir)}/sessions")
+    assert table.commits().count() == 2  # the third call found no new day
     check(runs.incremental_sessions_update(spark, small_dir, reprocess=("20201201", "20201202")))
 
 
