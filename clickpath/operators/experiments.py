@@ -347,3 +347,94 @@ def experiment_daily_cumulative(units: DataFrame, experiments: DataFrame) -> Dat
         F.when(F.col("units") > 0, F.col("metric_value")).alias("metric_value"),
         "p_value",
     )
+
+
+def experiment_adjusted_readout(clean: DataFrame, experiments: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Revenue per user between arms, adjusted by what the users spent before their assignment.
+
+    The adjustment (CUPED) subtracts theta * (x - mean x) from a user's revenue y, where x is the
+    earlier revenue and theta the slope of y on x over both arms. Means and variances of the
+    adjusted values follow from the moments of x and y, so one aggregate per experiment is enough.
+    """
+    windows = bounded_broadcast(experiments.select("experiment_id", "end_date"))
+    enrolled = clean.where(~F.col("switched") & F.col("variant").isin(*ARMS)).join(windows, "experiment_id")
+    users = enrolled.select("experiment_id", "user_pseudo_id", "variant", "first_assigned_timestamp", "end_date")
+    spent = sessions.select("user_pseudo_id", "session_start_timestamp", "session_date", "purchase_revenue_usd")
+    earlier = F.col("session_start_timestamp") < F.col("first_assigned_timestamp")
+    during = (F.col("session_start_timestamp") >= F.col("first_assigned_timestamp")) & (F.col("session_date") <= F.col("end_date"))
+    revenue = lambda condition: F.sum(F.when(condition, F.col("purchase_revenue_usd")).otherwise(0.0))
+    per_user = (
+        users.join(spent, "user_pseudo_id", "left")
+        .groupBy("experiment_id", "user_pseudo_id", "variant")
+        .agg(revenue(earlier).alias("x"), revenue(during).alias("y"))
+    )
+    x, y = F.col("x"), F.col("y")
+    moments = [F.avg(x).alias("mean_x"), F.coalesce(F.try_divide(F.covar_pop(x, y), F.var_pop(x)), F.lit(0.0)).alias("theta")]
+    for arm in ARMS:
+        arm_x, arm_y = (F.when(F.col("variant") == arm, value) for value in (x, y))
+        moments += [
+            F.count(arm_y).alias(f"{arm}_n"),
+            F.avg(arm_x).alias(f"{arm}_x"),
+            F.avg(arm_y).alias(f"{arm}_y"),
+            F.var_samp(arm_x).alias(f"{arm}_xx"),
+            F.covar_samp(arm_x, arm_y).alias(f"{arm}_xy"),
+            F.var_samp(arm_y).alias(f"{arm}_yy"),
+        ]
+    theta = F.col("theta")
+
+    def adjusted_mean(arm: str) -> Column:
+        return F.col(f"{arm}_y") - theta * (F.col(f"{arm}_x") - F.col("mean_x"))
+
+    def adjusted_variance(arm: str) -> Column:
+        return F.greatest(F.lit(0.0), F.col(f"{arm}_yy") - 2 * theta * F.col(f"{arm}_xy") + theta * theta * F.col(f"{arm}_xx"))
+
+    def standard_error(variance) -> Column:
+        # greatest() skips nulls, so an arm with fewer than two users is ruled out here
+        enough = (F.col("control_n") > 1) & (F.col("treatment_n") > 1)
+        return F.when(enough, F.sqrt(variance("treatment") / F.col("treatment_n") + variance("control") / F.col("control_n")))
+
+    rows = experiments.select("experiment_id").join(per_user.groupBy("experiment_id").agg(*moments), "experiment_id", "left")
+    result = rows.select(
+        "experiment_id",
+        F.coalesce("control_n", F.lit(0)).alias("control_users"),
+        F.coalesce("treatment_n", F.lit(0)).alias("treatment_users"),
+        F.col("control_y").alias("control_mean_usd"),
+        F.col("treatment_y").alias("treatment_mean_usd"),
+        (adjusted_mean("treatment") - adjusted_mean("control")).alias("adjusted_difference"),
+        standard_error(adjusted_variance).alias("standard_error"),
+        standard_error(lambda arm: F.col(f"{arm}_yy")).alias("unadjusted_standard_error"),
+    )
+    return result.withColumn("p_value", two_sided_normal_p(F.try_divide("adjusted_difference", "standard_error")))
+
+
+PLANNED_LIFTS_PCT = (5, 10, 20)
+POWER_Z = config.NORMAL_Z_975 + 0.841621  # two-sided 5% level, 80% power
+
+
+def experiment_power_plan(
+    funnel: DataFrame, sessions: DataFrame, start: str = config.PERIOD_START, end: str = config.PERIOD_END
+) -> DataFrame:
+    """Units per arm and days of traffic that an even split needs to detect a lift in each metric."""
+    reached = funnel.agg(*[F.count(time).alias(f"n{i}") for i, time in enumerate(config.STAGE_TIME_COLUMNS, 1)])
+    revenue = F.col("purchase_revenue_usd")
+    spent = sessions.agg(F.count(revenue).alias("sessions"), F.avg(revenue).alias("mean"), F.var_samp(revenue).alias("variance"))
+    rates = [("view_to_cart", "n2", "n1"), ("checkout_to_purchase", "n4", "n3"), ("view_to_purchase", "n4", "n1")]
+    no_variance = F.lit(None).cast("double")
+    metrics = [(name, F.try_divide(F.col(k).cast("double"), F.col(n)), F.col(n), no_variance) for name, k, n in rates]
+    metrics.append((REVENUE_METRIC, F.col("mean"), F.col("sessions"), F.col("variance")))
+    table = [
+        F.struct(F.lit(name).alias("metric"), baseline.alias("baseline"), units.alias("units"), variance.alias("variance"))
+        for name, baseline, units, variance in metrics
+    ]
+    lifts = F.explode(F.array(*map(F.lit, PLANNED_LIFTS_PCT))).alias("relative_lift_pct")
+    rows = reached.crossJoin(spent).select(F.inline(F.array(*table))).select("*", lifts)
+    p, gain = F.col("baseline"), F.col("baseline") * F.col("relative_lift_pct") / 100
+    q = p + gain
+    is_rate = F.col("metric") != REVENUE_METRIC
+    spread = F.when(is_rate, p * (1 - p) + q * (1 - q)).otherwise(2 * F.col("variance"))
+    possible = (p > 0) & (~is_rate | (q <= 1))
+    needed = F.when(possible, F.ceil(F.lit(POWER_Z**2) * spread / (gain * gain)))
+    days = F.datediff(F.to_date(F.lit(end), "yyyyMMdd"), F.to_date(F.lit(start), "yyyyMMdd")) + 1
+    return rows.withColumn("units_per_arm", needed).select(
+        "metric", "relative_lift_pct", "baseline", "units_per_arm", F.ceil(2.0 * F.col("units_per_arm") * days / F.col("units")).alias("days_needed")
+    )

@@ -10,11 +10,12 @@ ordered pass over the whole key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath import config
-from clickpath.functions.columns import session_id_param
+from clickpath.functions.columns import param_entry, pct, session_id_param
+from clickpath.operators.events import row_fingerprint
 
 CHUNK_MICROS = 3_600_000_000  # one hour
 GAP_MICROS = 1_800 * 1_000_000  # 30 minutes
@@ -198,3 +199,90 @@ def purchase_transactions(period_events: DataFrame) -> DataFrame:
         "purchase_events",
         "distinct_fire_times",
     )
+
+
+def revenue_reconciliation(period_events: DataFrame) -> DataFrame:
+    """What lies between revenue in the sessions table and revenue counted once per transaction.
+
+    Six steps: the first five add up to the last. Purchases are reduced to their distinct rows
+    first, so that each step is a sum over those.
+    """
+    purchases = period_events.where(F.col("event_name") == "purchase")
+    revenue = F.coalesce("ecommerce.purchase_revenue_in_usd", F.lit(0.0))
+    rows = purchases.select(
+        row_fingerprint(purchases).alias("row"),
+        revenue.alias("revenue"),
+        F.col("ecommerce.transaction_id").isNotNull().alias("has_transaction"),
+        session_id_param().isNotNull().alias("has_session"),
+    )
+    distinct = rows.groupBy("row", "revenue", "has_transaction", "has_session").agg(F.count(F.lit(1)).alias("copies"))
+
+    def total(name: str, copies, condition) -> list:
+        counted = F.when(condition, copies).otherwise(0)
+        return [
+            F.coalesce(F.sum(counted), F.lit(0)).alias(f"{name}_events"),
+            F.coalesce(F.sum(counted * F.col("revenue")), F.lit(0.0)).alias(f"{name}_usd"),
+        ]
+
+    sums = distinct.agg(
+        *total("session", F.col("copies"), F.col("has_session")),
+        *total("no_session", F.col("copies"), ~F.col("has_session")),
+        *total("repeat", F.col("copies") - 1, F.lit(True)),
+        *total("no_transaction", F.lit(1), ~F.col("has_transaction")),
+        *total("fired", F.lit(1), F.col("has_transaction")),
+    )
+    once = purchase_transactions(period_events).agg(
+        F.count(F.lit(1)).alias("once_events"), F.coalesce(F.sum("revenue_usd"), F.lit(0.0)).alias("once_usd")
+    )
+    of = lambda name: (F.col(f"{name}_events"), F.col(f"{name}_usd"))
+    less = lambda a, b: tuple(x - y for x, y in zip(a, b))
+    nothing = (F.lit(0), F.lit(0.0))
+    steps = [
+        ("sessions_table", of("session")),
+        ("missing_session_id", of("no_session")),
+        ("exact_repeats", less(nothing, of("repeat"))),
+        ("missing_transaction_id", less(nothing, of("no_transaction"))),
+        ("fired_again", less(of("once"), of("fired"))),
+        ("counted_once", of("once")),
+    ]
+    table = [
+        F.struct(F.lit(n).alias("step_order"), F.lit(name).alias("step"), events.cast("long").alias("events"), F.round(usd, 2).alias("amount_usd"))
+        for n, (name, (events, usd)) in enumerate(steps, 1)
+    ]
+    return sums.crossJoin(once).select(F.inline(F.array(*table)))
+
+
+def page_of_event() -> Column:
+    """Address of the page an event happened on, without its query and fragment."""
+    return F.get(F.split(param_entry("page_location")["value"]["string_value"], "[?#]", 2), 0)
+
+
+def product_page_friction(period_events: DataFrame) -> DataFrame:
+    """Per product page: sessions that viewed an item there, and how many went on to the cart.
+
+    A session goes on if its last add_to_cart lies at or after its first view of the page, so
+    one minimum for each page of a session and one maximum for each session suffice.
+    """
+    events = period_events.where(F.col("event_name").isin("view_item", "add_to_cart")).select(
+        "user_pseudo_id", session_id_param().alias("ga_session_id"), "event_name", "event_timestamp", page_of_event().alias("page")
+    )
+    events = events.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
+    cart_time = F.when(F.col("event_name") == "add_to_cart", F.col("event_timestamp"))
+    view_time = F.when(F.col("event_name") == "view_item", F.col("event_timestamp"))
+    pages = (
+        events.where(F.col("page").isNotNull())
+        .groupBy(*SESSION, "page")
+        .agg(F.min(view_time).alias("first_view"), F.max(cart_time).alias("last_cart_here"))
+        .where(F.col("first_view").isNotNull())
+    )
+    carts = events.where(F.col("event_name") == "add_to_cart").groupBy(*SESSION).agg(F.max("event_timestamp").alias("last_cart"))
+    counts = pages.join(carts, list(SESSION), "left").groupBy("page").agg(
+        F.count(F.lit(1)).alias("view_sessions"),
+        F.count_if(F.col("last_cart") >= F.col("first_view")).alias("cart_sessions"),
+        F.count_if(F.col("last_cart_here") >= F.col("first_view")).alias("same_page_cart_sessions"),
+    )
+    return counts.select(
+        "*",
+        (F.col("view_sessions") - F.col("cart_sessions")).alias("lost_sessions"),
+        pct(F.col("cart_sessions"), F.col("view_sessions"), None).alias("view_to_cart_pct"),
+    )

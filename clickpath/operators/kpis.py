@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath import config
@@ -245,3 +245,36 @@ def stage_conversion_intervals(funnel: DataFrame) -> DataFrame:
             )
         )
     return counts.select(F.inline(F.array(*structs)))
+
+
+ALERT_METRICS = ("sessions", "purchase_sessions", "purchase_revenue_usd")
+BASELINE_DAYS = 28
+ALERT_SCORE = 3.0
+
+
+def kpi_anomaly_alerts(daily: DataFrame, start: str = config.PERIOD_START, end: str = config.PERIOD_END) -> DataFrame:
+    """Days on which a KPI lies over three standard deviations from its previous 28 days.
+
+    `daily` holds the rows of `kpi_summary`. A day without a row counts as 0, so that an outage
+    shows. Series with fewer than 500 sessions in those 28 days are not judged.
+    """
+    series = ["dimension", "dimension_value"]
+    first, last = (F.to_date(F.lit(day), "yyyyMMdd") for day in (start, end))
+    calendar = daily.select(*series).distinct().select(*series, F.explode(F.sequence(first, last)).alias("day"))
+    values = daily.select(F.col("session_date").alias("day"), *series, *ALERT_METRICS)
+    complete = calendar.join(values, [*series, "day"], "left").fillna(0, ALERT_METRICS)
+    before = Window.partitionBy(*series).orderBy("day").rowsBetween(-BASELINE_DAYS, -1)
+    metrics = [
+        F.struct(
+            F.lit(name).alias("metric"),
+            F.col(name).cast("double").alias("value"),
+            F.avg(name).over(before).alias("baseline_mean"),
+            F.stddev_samp(name).over(before).alias("baseline_sd"),
+        )
+        for name in ALERT_METRICS
+    ]
+    judged = complete.select(
+        "day", *series, F.count("day").over(before).alias("days"), F.sum("sessions").over(before).alias("recent"), F.array(*metrics).alias("metrics")
+    ).where((F.col("days") == BASELINE_DAYS) & (F.col("recent") >= config.MIN_SEGMENT_SESSIONS))
+    score = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_sd"))
+    return judged.select("day", *series, F.inline("metrics")).withColumn("score", score).where(F.abs("score") > ALERT_SCORE)

@@ -40,6 +40,7 @@ TERM_COMPARISONS = (
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-10  # change of any cell's log-odds in the last step
 MAX_STEP = 4.0
+HOLDOUT_START = "2021-01-01"  # first session day that the holdout check doesn't fit on
 AT_LIMIT = 1e-9  # expected sessions with the outcome that a cell never shows
 
 
@@ -275,3 +276,71 @@ def odds_error_bars(terms: DataFrame) -> DataFrame:
         )
         .orderBy("position")
     )
+
+
+def log_odds_table(fit: LogitFit) -> np.ndarray:
+    """Fitted log-odds of every device (row) and group (column); NaN where the fit leaves them open.
+
+    With main effects only, a cell's log-odds are those of its neighbours in any rectangle of
+    cells: left + below - opposite. This also holds in the limit, where some are infinite,
+    unless infinities cancel. Cells without sessions in the fit are filled in this way.
+    """
+    devices, groups = (DEVICE_BASELINE, *DEVICE_TERMS), (GROUP_BASELINE, *GROUP_TERMS)
+    p = np.array([[fit.probabilities.get((d, g), np.nan) for g in groups] for d in devices])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        table = np.log(p) - np.log1p(-p)
+        while True:
+            # [d, g, d2, g2]: table[d, g2] + table[d2, g] - table[d2, g2]
+            implied = table[:, None, None, :] + table.T[None, :, :, None] - table[None, None, :, :]
+            open_cells = [(d, g) for d, g in np.argwhere(np.isnan(table)) if not np.isnan(implied[d, g]).all()]
+            if not open_cells:
+                return table
+            for d, g in open_cells:
+                table[d, g] = implied[d, g][~np.isnan(implied[d, g])][0]
+
+
+HOLDOUT_METRICS = ("training_sessions", "holdout_sessions", "unscored_sessions", "observed_rate", "predicted_rate", "auc", "log_loss")
+
+
+def holdout_metrics(fit: LogitFit, holdout: list) -> dict:
+    """Quality of a fit on other sessions, given as (device, group, sessions, purchases) cells."""
+    devices, groups = (DEVICE_BASELINE, *DEVICE_TERMS), (GROUP_BASELINE, *GROUP_TERMS)
+    table = log_odds_table(fit)
+    odds = np.array([table[devices.index(d), groups.index(g)] for d, g, _, _ in holdout])
+    n, y = (np.array([cell[i] for cell in holdout], dtype=float) for i in (2, 3))
+    scored = ~np.isnan(odds)
+    result = dict.fromkeys(HOLDOUT_METRICS)
+    result |= {"training_sessions": fit.n_sessions, "holdout_sessions": n.sum(), "unscored_sessions": n[~scored].sum()}
+    odds, n, y = odds[scored], n[scored], y[scored]
+    if not n.sum():
+        return result
+    p = 1.0 / (1.0 + np.exp(-odds))
+    result |= {"observed_rate": y.sum() / n.sum(), "predicted_rate": (n * p).sum() / n.sum()}
+    others = n - y
+    if y.sum() and others.sum():
+        above = (p[:, None] > p[None, :]) + 0.5 * (p[:, None] == p[None, :])
+        result["auc"] = y @ above @ others / (y.sum() * others.sum())
+    if not (y[p == 0].any() or others[p == 1].any()):
+        bought, left = y > 0, others > 0
+        result["log_loss"] = -(y[bought] @ np.log(p[bought]) + others[left] @ np.log1p(-p[left])) / n.sum()
+    return result
+
+
+def purchase_model_holdout(funnel: DataFrame, split: str = HOLDOUT_START) -> DataFrame:
+    """Fit the purchase model on sessions before `split` and measure it on the others.
+
+    Scores depend on device and traffic group alone, so both parts are reduced to one row for
+    each of these cells before anything reaches the driver.
+    """
+    training = F.col("session_date") < F.lit(split).cast("date")
+    parts = funnel.withColumn("training", F.coalesce(training, F.lit(False)))
+    cells = {
+        part: traffic_group_sessions(parts.where(F.col("training") == part))
+        .groupBy("device_category", "traffic_group")
+        .agg(F.count(F.lit(1)), F.sum("purchased"))
+        for part in (True, False)
+    }
+    fit = fit_cells([tuple(cell) for cell in cells[True].collect()])
+    metrics = holdout_metrics(fit, [tuple(cell) for cell in cells[False].collect()])
+    rows = [(name, None if value is None else float(value)) for name, value in metrics.items()]
+    return funnel.sparkSession.createDataFrame(rows, "metric string, value double")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath import config
-from clickpath.functions.columns import export_day_date, flag, round_seconds_half_up, session_key_text
+from clickpath.functions.columns import export_day_date, flag, round_seconds_half_up, session_key_text, source_medium_label
+from clickpath.operators.events import flat_event_columns
 
 SESSION_KEY = ("user_pseudo_id", "ga_session_id")
 
@@ -95,3 +96,35 @@ def merge_session_partials(partials: DataFrame, extra_min: tuple = ()) -> DataFr
         *[F.min(c).alias(c) for c in extra_min],
     ]
     return partials.groupBy(*SESSION_KEY).agg(*aggs)
+
+
+def session_attribution_repair(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The recorded source / medium label of each session, and the one its other evidence gives.
+
+    `events` is the raw export of the period and `profiles` the current user table. A session
+    whose first event lost its traffic fields takes them from its first event that has any,
+    else from its user's snapshot. Source and medium always come from the same place.
+    """
+    traffic = F.col("traffic_source")
+    known = traffic["source"].isNotNull() | traffic["medium"].isNotNull()
+    rows = session_rows(events.select(*flat_event_columns(keep_micros=True), known.alias("known")))
+    event = F.struct("event_timestamp", *CONTEXT_COLUMNS)
+    sessions = rows.groupBy(*SESSION_KEY).agg(F.min(event).alias("first"), F.min(F.when(F.col("known"), event)).alias("repaired"))
+    snapshots = profiles.select("user_pseudo_id", "first_source", "first_medium").where(
+        F.col("first_source").isNotNull() | F.col("first_medium").isNotNull()
+    )
+    basis = (
+        F.when(F.col("repaired").isNotNull(), "session")
+        .when(F.col("first_source").isNotNull() | F.col("first_medium").isNotNull(), "profile")
+        .otherwise("none")
+    )
+    joined = sessions.join(snapshots, "user_pseudo_id", "left").select(
+        *SESSION_KEY,
+        source_medium_label("first.traffic_source", "first.traffic_medium").alias("recorded_label"),
+        F.coalesce("repaired.traffic_source", "first_source", F.lit(config.DEFAULT_SOURCE)).alias("source"),
+        F.coalesce("repaired.traffic_medium", "first_medium", F.lit(config.DEFAULT_MEDIUM)).alias("medium"),
+        basis.alias("basis"),
+    )
+    repaired = joined.withColumn("repaired_label", source_medium_label("source", "medium"))
+    changed = F.col("recorded_label") != F.col("repaired_label")
+    return repaired.select(*SESSION_KEY, "recorded_label", "repaired_label", "basis", changed.alias("changed"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath import config
 from clickpath.operators.events import metrics_to_rows
 
 PROFILE_COLUMNS = (
@@ -156,3 +157,37 @@ def profile_session_reconciliation(snapshots: DataFrame, events: DataFrame) -> D
         .agg(F.count_if(F.col("versions") > 1).alias("conflicting_profile_days"))
     )
     return metrics_to_rows(overlap.crossJoin(repeated).crossJoin(conflicts), RECONCILIATION_METRICS)
+
+
+def users_denying_consent(snapshots: DataFrame) -> DataFrame:
+    """Users whose current snapshot says exactly 'denied'; what they said earlier doesn't matter."""
+    current = user_profile_current(snapshots.where(F.col("user_pseudo_id").isNotNull()))
+    return current.where(F.col("analytics_consent") == "denied").select("user_pseudo_id")
+
+
+def first_purchase_curve(sessions: DataFrame, last_day: str = config.PERIOD_END) -> DataFrame:
+    """Kaplan-Meier estimate of the share of users who have bought, by days since their first session.
+
+    Users who never buy are observed until `last_day` (yyyyMMdd). All users are first reduced
+    to one row for each duration, of which there are no more than days in the period.
+    """
+    bought = F.when(F.col("purchased") == 1, F.col("session_date"))
+    users = (
+        sessions.where(F.col("user_pseudo_id").isNotNull())
+        .groupBy("user_pseudo_id")
+        .agg(F.min("session_date").alias("start"), F.min(bought).alias("bought"))
+    )
+    end = F.coalesce("bought", F.to_date(F.lit(last_day), "yyyyMMdd"))
+    durations = users.groupBy(F.datediff(end, "start").alias("day")).agg(
+        F.count(F.lit(1)).alias("users"), F.count("bought").alias("first_purchases")
+    )
+    days = durations.agg(F.max("day").alias("longest")).select(F.explode(F.sequence(F.lit(0), "longest")).alias("day"))
+    daily = days.join(durations, "day", "left").fillna(0, ["users", "first_purchases"])
+    by_day = Window.orderBy("day")
+    at_risk = F.sum("users").over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    still_waiting = F.product(1 - F.col("first_purchases") / F.col("at_risk")).over(
+        by_day.rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return daily.withColumn("at_risk", at_risk).select(
+        "day", "at_risk", "first_purchases", (F.lit(100.0) * (1 - still_waiting)).alias("purchased_pct")
+    )

@@ -17,9 +17,11 @@ from clickpath.operators import journeys as jo
 from clickpath.operators import kpis
 from clickpath.operators import regression as rg
 from clickpath.operators import segments as sg
+from clickpath.operators import sessions as se
 from clickpath.operators import users as us
 from clickpath.plans import core
 from clickpath.functions.columns import valid_export_day
+from clickpath.functions.joins import bounded_broadcast
 from clickpath.sources.export import EXPORT_SCHEMA, read_export, read_period_export, read_table
 from clickpath.sources.tables import replace_table
 
@@ -61,22 +63,39 @@ def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(spark, "event_quarantine", ev.event_quarantine(read_export(spark, data_dir)))
 
 
-def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export without exact repeated rows, written organised by export day.
+def _replace_export(spark: SparkSession, name: str, events: DataFrame) -> DataFrame:
+    """Write a copy of the export, organised by export day, and return it.
 
     The folders are named by a copy of the export day (`export_day`, with text that is
     not a valid day gathered under 'invalid'), so `event_date` itself stays inside the
     files byte for byte, including empty or malformed values.
     """
-    deduplicated = ev.dedupe_events(read_export(spark, data_dir))
-    organised = deduplicated.withColumn(
+    organised = events.withColumn(
         "export_day",
         F.when(valid_export_day(F.col("event_date")), F.col("event_date")).otherwise(F.lit("invalid")),
     )
-    written = replace_table(spark, "ga_events_deduplicated", organised, partition_by=["export_day"])
+    written = replace_table(spark, name, organised, partition_by=["export_day"])
     return written.select(*[f.name for f in EXPORT_SCHEMA.fields])
 
 
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export without exact repeated rows, written organised by export day."""
+    return _replace_export(spark, "ga_events_deduplicated", ev.dedupe_events(read_export(spark, data_dir)))
+
+
+def consent_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export without the events of users who deny consent now, written by export day.
+
+    The table consent_erasures records how many rows each of them lost.
+    """
+    events = read_export(spark, data_dir)
+    denied = replace_table(spark, "consent_denied_users", us.users_denying_consent(read_table(spark, data_dir, "user_profiles")))
+    denied = bounded_broadcast(denied)
+    removed = events.join(denied, "user_pseudo_id").groupBy("user_pseudo_id").agg(F.count(F.lit(1)).alias("removed_rows"))
+    replace_table(spark, "consent_erasures", removed)
+    return _replace_export(spark, "ga_events_consented", events.join(denied, "user_pseudo_id", "left_anti"))
+
+
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, defaulted rows of the analysis period."""
     return ev.flatten_events(read_period_export(spark, data_dir))
@@ -87,6 +106,16 @@ def purchase_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(spark, "purchase_transactions", jo.purchase_transactions(read_period_export(spark, data_dir)))
 
 
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From revenue in the sessions table to revenue counted once per transaction, cause by cause."""
+    return jo.revenue_reconciliation(read_period_export(spark, data_dir))
+
+
+def product_page_friction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pages with the sessions that viewed them and those that went on to the cart."""
+    return jo.product_page_friction(read_period_export(spark, data_dir))
+
+
 def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions by a 30-minute inactivity gap, for events with missing session ids."""
     return jo.gap_sessions(core.period_flat_events(spark, data_dir))
@@ -110,6 +139,13 @@ def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(spark, "sessions", core.sessions_table(spark, data_dir))
 
 
+def session_attribution_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded and repaired source / medium of every session; written as its own table."""
+    profiles = us.user_profile_current(read_table(spark, data_dir, "user_profiles"))
+    repaired = se.session_attribution_repair(read_period_export(spark, data_dir), profiles)
+    return replace_table(spark, "session_attribution", repaired)
+
+
 def stage_match_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest in-order time of each funnel stage per session."""
     return fu.stage_match_times(fu.match_stages(core.period_flat_events(spark, data_dir)))
@@ -256,6 +292,16 @@ def weekly_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.weekly_kpi_summary(core.sessions_table(spark, data_dir))
 
 
+def kpi_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a daily KPI departs sharply from its own recent past."""
+    return kpis.kpi_anomaly_alerts(kpi_summary(spark, data_dir))
+
+
+def first_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users who have made their first purchase, by days since their first session."""
+    return us.first_purchase_curve(core.sessions_table(spark, data_dir))
+
+
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.approx_daily_active_users(core.sessions_table(spark, data_dir))
 
@@ -342,9 +388,27 @@ def purchase_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rg.purchase_propensity_scores(traffic_group_sessions(spark, data_dir))
 
 
+def purchase_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the purchase model of November and December holds in January."""
+    return rg.purchase_model_holdout(core.funnel_table(spark, data_dir))
+
+
 # ---------------------------------------------------------------- experiments
 
 
+def experiment_power_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and days of traffic that the next experiment needs, by metric and lift."""
+    sessions, funnel = core.sessions_and_funnel(spark, data_dir)
+    return ex.experiment_power_plan(funnel, sessions)
+
+
+def experiment_adjusted_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per user between arms, adjusted by the users' revenue before assignment."""
+    return ex.experiment_adjusted_readout(
+        experiment_assignment_clean(spark, data_dir), read_table(spark, data_dir, "experiments"), core.sessions_table(spark, data_dir)
+    )
+
+
 def experiment_assignment_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.experiment_assignment_clean(read_table(spark, data_dir, "experiment_assignments"))
 

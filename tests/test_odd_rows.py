@@ -18,7 +18,9 @@ JOBS = [
     "session_length_histogram", "profile_session_reconciliation", "purchase_transactions", "gap_sessions",
     "funnel_path_frequencies", "event_transition_counts", "experiment_daily_cumulative", "user_level_funnel",
     "stage_conversion_intervals", "user_profile_current", "user_profile_history", "weekly_kpi_summary",
-    "experiment_guardrail_alerts", "segment_summary_by_funnel",
+    "experiment_guardrail_alerts", "segment_summary_by_funnel", "experiment_adjusted_readout", "experiment_power_plan",
+    "first_purchase_curve", "kpi_anomaly_alerts", "product_page_friction", "purchase_model_holdout",
+    "revenue_reconciliation", "session_attribution_repair",
 ]
 
 
