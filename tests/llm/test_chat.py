@@ -32,6 +32,25 @@ def test_conversations_come_back_whole(spark):
         assert r.first_position == sum(x.end - x.start for x in r.attention[:-1])
 
 
+def test_attention_follows_branches_not_turns(spark):
+    # Made up for the test: one long conversation, which others leave after every tenth turn.
+    long = [(0, turn, "user", f"turn {turn}") for turn in range(600)]
+    others = [(n, turn, "user", f"turn {turn}") for n in range(1, 31) for turn in range(10 * n)]
+    others += [(n, 10 * n, "assistant", f"answer {n}") for n in range(1, 31)]
+    turns = spark.createDataFrame(long + others, "conv_id long, turn long, role string, text string")
+    path = tokenizer_file("byte_bpe_50k.json")
+    stream, ends = chat.format_conversations(turns, path)
+    nodes = stream.collect()
+    assert len(nodes) == 630
+    assert max(len(r.attention) for r in nodes) <= 7  # two more than log2(31), with the node's own
+    for r in nodes:
+        assert r.attention[-1].start == r.start
+        assert r.first_position == sum(x.end - x.start for x in r.attention[:-1])
+    found = {r.conv_id: [t.text for t in r.turns] for r in chat.read_conversations(stream, ends, path).collect()}
+    wanted = {n: [text for c, _, _, text in long + others if c == n] for n in range(31)}
+    assert found == wanted
+
+
 def test_no_conversations(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     path = tokenizer_file("byte_bpe_50k.json")
