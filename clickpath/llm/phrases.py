@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHES = 64
-DIGITS = 4  # hexadecimal digits kept of each minimum
+DIGITS = 4  # hexadecimal digits kept of each minimum, the lowest
 _random = np.random.default_rng(11)
 MULTIPLIERS = _random.integers(1, 2**31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 SUMMANDS = _random.integers(0, 2**32, HASHES, np.uint32)
@@ -42,7 +42,8 @@ def minimum_hashes(phrases: set[str]) -> str:
     for at in range(0, len(hashes), 4096):
         mixed = hashes[at : at + 4096, None] * MULTIPLIERS + SUMMANDS
         least = np.minimum(least, mixed.min(axis=0))
-    return (least >> np.uint32(8)).astype(">u2").tobytes().hex()
+    # The minima of large sets are small numbers, which differ in their low bits only.
+    return (least & np.uint32(0xFFFF)).astype(">u2").tobytes().hex()
 
 
 def fingerprint(text: str) -> str:

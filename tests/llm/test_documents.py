@@ -19,6 +19,11 @@ def test_versions_share_their_parse():
         assert phrases.fingerprint_versions(a, b) == (phrases.fingerprint(a), phrases.fingerprint(b))
 
 
+def test_large_phrase_sets_stay_apart():
+    a, b = (phrases.minimum_hashes({f"{name}{n}" for n in range(2_000_000)}) for name in "ab")
+    assert sum(a[at : at + phrases.DIGITS] == b[at : at + phrases.DIGITS] for at in range(0, len(a), phrases.DIGITS)) <= 1
+
+
 def test_fingerprints_tell_versions_from_strangers(spark):
     draw = random.Random(2)
     text, other = (" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(300)) for _ in "ab")
