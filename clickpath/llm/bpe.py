@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.llm.storage import stored
 from clickpath.llm.word_ids import BYTE_LETTERS, SPACED_WORD, word_memo
 
 BLOCK_CHARS = 32_000_000
@@ -127,7 +128,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     empty and has no ids. Repeated rows and null doc_ids are kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = build_blocks(texts)
+    # Positions and words must come from the same pass: rows may arrive in another order in the next.
+    blocks = stored(build_blocks(texts), "blocks")
 
     def documents(batches) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary_pieces(tokenizer_path)

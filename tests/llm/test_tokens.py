@@ -49,6 +49,17 @@ def test_encode_and_decode(spark):
     assert bpe.encode_and_decode(docs.limit(0), tokenizer_file(BYTE)).collect() == []
 
 
+def test_encode_and_decode_in_changing_row_order(spark):
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
+
+    rows = [(n, f"text {n} of many") for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).mapInArrow(shuffled, "doc_id long, text string")
+    found = bpe.encode_and_decode(docs, tokenizer_file(BYTE)).collect()
+    assert sorted((r.doc_id, r.decoded) for r in found) == rows
+
+
 def test_edited_counts_equal_a_new_count():
     memo = word_memo(tokenizer_file(BYTE), False)
     count = lambda text: len(memo.tokenizer.encode(text, add_special_tokens=False).ids)
