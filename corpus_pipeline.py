@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.llm import packing, quality_model, quality_rules, simhash
 from clickpath.llm.queries import WORD_TOKENIZER, documents, quality_classifier
-from clickpath.llm.storage import stored
+from clickpath.llm.storage import shared_path, stored
 from clickpath.llm.word_ids import tokenizer_file
 
 
@@ -39,8 +39,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's result is written and read again."""
+    """Apply all stages to the documents; each stage's result is written and read again.
+
+    The training sequences are written by length, so that each file gives batches without padding.
+    """
     docs = documents(spark, sf_dir)
-    for name, stage in STAGES:
+    *filters, (_, pack) = STAGES
+    for name, stage in filters:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    sequences = pack(spark, docs, sf_dir)
+    path = shared_path(spark, "sequences")
+    packing.write_batches_by_length(sequences, path)
+    return spark.read.schema(sequences.schema).parquet(path).select(sequences.columns)
