@@ -149,10 +149,10 @@ def block_documents(block: dict, pieces: list[bytes]) -> Iterator[pa.RecordBatch
     words = [ids[a:b] for a, b in zip((ends - 4 * counts.astype(np.int64)).tolist(), ends.tolist())]
     found = iter(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
     texts = [b"".join([next(found) for _ in range(n)]) for n in counts.tolist()]
-    positions = unpack_numbers(block["positions"]).tolist()
+    positions = unpack_numbers(block["positions"])
     rows, start, size = [], 0, 0
     for doc_id, n in zip(block["doc_ids"], block["n_words"]):
-        own = positions[start : start + n]
+        own = positions[start : start + n].tolist()
         start += n
         rows.append((doc_id, b"".join([words[i] for i in own]), b"".join([texts[i] for i in own]).decode(errors="replace")))
         size += len(rows[-1][1])
