@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import bpe, chat, packing, phrases, quality_model, quality_rules, sharding, simhash, token_counts, token_files
+from clickpath.llm import bpe, chat, merkle, packing, phrases, quality_model, quality_rules, sharding, simhash, token_counts, token_files
 from clickpath.llm.storage import shared_path, stored
 from clickpath.llm.word_ids import tokenizer_file
 
@@ -122,3 +122,14 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2("trained_text", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def verified_manifest(docs: DataFrame) -> DataFrame:
+    """The Merkle manifest of documents, and whether the text that arrived for each still belongs to it.
+
+    `docs` has the columns of documents and received_text.
+    """
+    digest = lambda text: merkle.row_digest(*[F.col(name) for name in ("doc_id", "source", "lang", "n_chars", text)])
+    leaves = docs.select("doc_id", "source", digest("text").alias("leaf"), digest("received_text").alias("received"))
+    proved = merkle.manifest(leaves, keep=("received",)).withColumn("folded_root", merkle.fold(F.col("received"), F.col("proof")))
+    return proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
