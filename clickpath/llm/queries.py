@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import bpe, chat, merkle, packing, phrases, quality_model, quality_rules, sharding, simhash, token_counts, token_files
+from clickpath.llm import bpe, chat, merkle, packing, personal_data, phrases, quality_model, quality_rules, sharding, simhash, token_counts, token_files
 from clickpath.llm.storage import shared_path, stored
 from clickpath.llm.word_ids import tokenizer_file
 
@@ -133,3 +133,14 @@ def verified_manifest(docs: DataFrame) -> DataFrame:
     leaves = docs.select("doc_id", "source", digest("text").alias("leaf"), digest("received_text").alias("received"))
     proved = merkle.manifest(leaves, keep=("received",)).withColumn("folded_root", merkle.fold(F.col("received"), F.col("proof")))
     return proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how many e-mail, IP, card and phone numbers it has."""
+    found = personal_data.personal_data(documents(spark, data_dir))
+    patterned = ["email", "ip", "card", "phone"]
+    of = lambda kind: F.filter("spans", lambda span: span["kind"] == kind)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["stop"])), ",")
+    base = F.filter("spans", lambda span: span["kind"].isin(*patterned))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in patterned]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
