@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import bpe, chat, merkle, packing, personal_data, phrases, quality_model, quality_rules, sharding, simhash, token_counts, token_files
+from clickpath.llm import bpe, chat, merkle, packing, personal_data, phrases, quality_model, quality_rules, sharding, simhash, spelling, token_counts, token_files
 from clickpath.llm.storage import shared_path, stored
 from clickpath.llm.word_ids import tokenizer_file
 
@@ -144,3 +144,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda span: span["kind"].isin(*patterned))
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in patterned]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every frequent word of the texts, with its near words counted and the usual form of rare variants."""
+    return spelling.usual_forms(spelling.word_counts(docs))
