@@ -102,9 +102,10 @@ class LowerCaseWordMemo(WordMemo):
         lower = text.lower()
         # Only here could lower-casing first change the ids: special tokens, composed
         # characters and the Greek sigma, whose lower case depends on its place in the word.
-        if "<|" not in text and "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
-            text = lower
-        return CLOSING_MARK.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+        if "<|" in text or "\u03a3" in text or not is_normalized("NFC", text) or not is_normalized("NFC", lower):
+            # A letter may still turn into a letter and a mark, so marks stay with their words.
+            return text.replace("\n", " ").split(" ")
+        return CLOSING_MARK.sub(r" \g<0>", lower).replace("\n", " ").split(" ")
 
     def is_plain(self, word: str) -> bool:
         return word.islower() and PLAIN_WORD.fullmatch(word) is not None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -42,6 +43,22 @@ def test_memo_equals_library(name, lower_case):
             assert np.frombuffer(ids, "<u4").tolist() == expected(name, text)
 
 
+@pytest.mark.parametrize("name, lower_case", [(BYTE, False), (WORD, True)])
+def test_memo_equals_library_on_random_texts(name, lower_case):
+    """Letters with a case, combining marks, white space, and what keeps a text from being lower-cased first."""
+    memo, tokenizer, draw = word_memo(tokenizer_file(name), lower_case), Tokenizer.from_file(tokenizer_file(name)), random.Random(7)
+    everything = [chr(n) for n in range(0x30000) if not 0xD800 <= n < 0xE000]
+    cased = [c for c in everything if c.lower() != c.upper()]
+    marks = [c for c in everything if unicodedata.category(c)[0] == "M"]
+    spaces = [c for c in everything if c.isspace()]
+    usual = ["İ", ".", ",", " ", "\n", "a", "B", "1", "'s", "क़"]
+    for n in range(4000):
+        parts = draw.choices(usual, k=6) + draw.choices(cased, k=4) + draw.choices(marks, k=n % 3) + draw.choices(spaces, k=2)
+        draw.shuffle(parts)
+        text = "".join(parts) + ["", " Σ", " <|", " <|endoftext|>"][n % 4]
+        assert np.frombuffer(next(memo.encode([text])), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_encode_and_decode(spark):
     docs = odd_documents(spark)
     found = sorted((str(r.doc_id), r.decoded, r.ids) for r in bpe.encode_and_decode(docs, tokenizer_file(BYTE)).collect())
