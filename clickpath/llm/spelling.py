@@ -25,7 +25,7 @@ from clickpath.llm.storage import stored
 
 RUN = re.compile("[a-zÀ-ÿ]+")
 MIN_LETTERS, MIN_COUNT, USUAL = 7, 2, 10
-COUNTED_AT_ONCE = 500_000  # distinct words that a task gathers before it passes them on
+COUNTED_AT_ONCE = 200_000  # distinct words that a task gathers before it passes them on
 
 
 def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -72,27 +72,36 @@ def spell(words: DataFrame) -> DataFrame:
     return words.select("word").mapInArrow(hashes, "backward boolean, text string, nodes array<long>")
 
 
+def letter_bit(code: Column) -> Column:
+    """One of 64 bits for a letter. A set of letters is the bits of them all; few letters share one."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), code % 64)
+
+
 def ways(spelt: DataFrame, first: int) -> DataFrame:
-    """The forks on each text's way: backward, text, way (array of read, node, ends, in order).
+    """The forks on each text's way: backward, text, way (array of read, node, next, ends, in order).
 
     A fork is a node where texts part or one ends, or that has `first` letters: there tries begin.
+    `next` has the bits of the letters that can follow, and `ends` tells whether a text ends there.
     """
     places = spelt.select("backward", "text", F.posexplode(F.slice("nodes", F.lit(first), F.size("nodes"))).alias("place", "node"))
     places = places.select("backward", "text", (F.col("place") + first).alias("read"), "node")
-    following = F.substring("text", F.col("read") + 1, F.lit(1))  # empty where a text ends
-    forks = places.groupBy("node").agg(F.min(following).alias("low"), F.max(following).alias("high"), F.min("read").alias("depth"))
-    forks = forks.where(f"low = '' or low < high or depth = {first}").select("node", (F.col("low") == "").alias("ends"))
-    return places.join(forks, "node").groupBy("backward", "text").agg(F.sort_array(F.collect_list(F.struct("read", "node", "ends"))).alias("way"))
+    letter = F.ascii(F.substring("text", F.col("read") + 1, F.lit(1)))  # 0 where a text ends
+    nodes = places.groupBy("node").agg(F.min(letter).alias("low"), F.max(letter).alias("high"), F.min("read").alias("depth"), F.bit_or(F.when(letter > 0, letter_bit(letter)).otherwise(0)).alias("next"))
+    forks = nodes.where(f"low = 0 or low < high or depth = {first}").select("node", "next", (F.col("low") == 0).alias("ends"))
+    return places.join(forks, "node").groupBy("backward", "text").agg(F.sort_array(F.collect_list(F.struct("read", "node", "next", "ends"))).alias("way"))
 
 
 def trie_edges(routes: DataFrame) -> DataFrame:
-    """Edges that leave each node: node, edges (array of letters, child, word). `word` is the text that ends at the child, if one does."""
+    """Edges that leave each node: node, edges (array of letters, child, next, word).
+
+    `next` has the bits of the letters that can follow the child, and `word` is the text that ends there, if one does.
+    """
 
     def edge(fork: Column, k: Column) -> Column:
-        after = F.get("way", k + 1)
-        letters = F.substring("text", fork["read"] + 1, after["read"] - fork["read"])
-        word = F.when(after["ends"], F.substring("text", F.lit(1), after["read"]))
-        return F.struct(fork["node"].alias("node"), F.struct(letters.alias("letters"), after["node"].alias("child"), word.alias("word")).alias("edge"))
+        child = F.get("way", k + 1)
+        letters = F.substring("text", fork["read"] + 1, child["read"] - fork["read"])
+        word = F.when(child["ends"], F.substring("text", F.lit(1), child["read"]))
+        return F.struct(fork["node"].alias("node"), F.struct(letters.alias("letters"), child["node"].alias("child"), child["next"].alias("next"), word.alias("word")).alias("edge"))
 
     forks_before_end = F.slice("way", F.lit(1), F.size("way") - 1)
     edges = routes.select(F.inline(F.transform(forks_before_end, edge)))
@@ -100,22 +109,25 @@ def trie_edges(routes: DataFrame) -> DataFrame:
 
 
 def moves() -> Column:
-    """Where a state can go from its node: at the same letters, or with one other or one more letter.
+    """Where a state can go from its node: over the same letters, or with one left out or replaced.
 
-    One letter less is the same pair seen from the other word, and of two words that differ in a
-    letter the one with the smaller letter finds the other.
+    One letter more is the same pair seen from the other word, and of two words that differ in a
+    letter the one with the smaller letter finds the other. After the edit, a state only goes
+    where its next letter follows or, after its last one, a word ends.
     """
 
     def along(edge: Column) -> Column:
         letters, n = edge["letters"], F.char_length(edge["letters"])
         ahead = lambda length: F.substring("text", F.col("read") + 1, length)
         to = lambda read, edited: F.struct((F.col("read") + read).alias("read"), edge["child"].alias("node"), edited.alias("edited"), edge["word"].alias("word"))
-        one_edit = lambda length: ~F.col("edited") & (F.char_length(ahead(length)) == length) & (F.levenshtein(ahead(length), letters, 1) == 1)
+        following = lambda read: F.ascii(F.substring("text", F.col("read") + read + 1, F.lit(1)))
+        goes_on = lambda read: F.when(following(read) == 0, edge["word"].isNotNull()).otherwise(edge["next"].bitwiseAND(letter_bit(following(read))) != 0)
+        one_edit = lambda length: ~F.col("edited") & (F.char_length(ahead(length)) == length) & goes_on(length) & (F.levenshtein(ahead(length), letters, 1) == 1)
         return F.array_compact(
             F.array(
-                F.when(ahead(n) == letters, to(n, F.col("edited"))),
+                F.when((ahead(n) == letters) & (~F.col("edited") | goes_on(n)), to(n, F.col("edited"))),
                 F.when((ahead(n) < letters) & one_edit(n), to(n, F.lit(True))),
-                F.when(one_edit(n - 1), to(n - 1, F.lit(True))),
+                F.when((ahead(n) != letters) & one_edit(n + 1), to(n + 1, F.lit(True))),
             )
         )
 
@@ -133,15 +145,14 @@ def near_words(words: DataFrame, shortest: int = MIN_LETTERS) -> DataFrame:
     half = F.floor((length + F.col("backward").cast("int")) / 2)
     start = F.element_at(F.filter("way", lambda fork: fork["read"] <= half), -1)
     frontier = routes.select("backward", "text", start["read"].alias("read"), start["node"].alias("node"), F.lit(False).alias("edited"))
-    ended = []
+    # Without its last letter a text ends on its own way.
+    shortened = F.exists("way", lambda fork: fork["ends"] & (fork["read"] == length - 1))
+    found = routes.where(shortened).select("backward", "text", F.substring("text", F.lit(1), length - 1).alias("word"))
     while not frontier.isEmpty():
         moved = stored(frontier.join(edges, "node").select("backward", "text", F.inline(moves())), "frontier")
-        ended.append(moved.where(F.col("edited") & (F.col("read") == length) & F.col("word").isNotNull()).select("backward", "text", "word"))
-        frontier = moved.where(~F.col("edited") | (F.col("read") < length)).drop("word")
+        found = found.unionByName(moved.where(F.col("edited") & (F.col("read") == length)).select("backward", "text", "word"))
+        frontier = moved.where(F.col("read") < length).drop("word")
     forward = lambda name: F.when(F.col("backward"), F.reverse(name)).otherwise(F.col(name))
-    found = ended[0] if ended else routes.select("backward", "text", F.col("text").alias("word")).limit(0)
-    for more in ended[1:]:
-        found = found.unionByName(more)
     pairs = found.select(forward("text").alias("a"), forward("word").alias("b"))
     # Nodes are 64-bit hashes; among billions two may be equal and lead to another word.
     return pairs.where(F.levenshtein("a", "b", 1) == 1).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
