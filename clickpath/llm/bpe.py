@@ -19,11 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.llm.storage import stored
+from clickpath.llm.storage import shuffle_partitions, stored_in_buckets
 from clickpath.llm.word_ids import BYTE_LETTERS, SPACED_WORD, word_memo
 
 BLOCK_CHARS = 32_000_000
-BUCKETS = 64
 BLOCK_SCHEMA = "doc_ids array<long>, n_words array<int>, positions binary, buckets array<struct<lengths:binary,letters:binary>>"
 
 
@@ -56,15 +55,19 @@ def unpack_words(packed: dict[str, bytes]) -> list[str]:
 
 
 def build_blocks(texts: DataFrame) -> DataFrame:
-    """Blocks of whole documents, each with its distinct words by bucket."""
+    """Blocks of whole documents, each with its distinct words by bucket.
+
+    There are as many buckets as shuffle partitions, since each is a task's share of the words.
+    """
+    n_buckets = shuffle_partitions(texts.sparkSession)
 
     def block(doc_ids: list, n_words: list[int], positions: list[np.ndarray], seen: dict[str, int]) -> pa.RecordBatch:
         words = list(seen)
-        bucket = np.array([zlib.crc32(word.encode()) % BUCKETS for word in words], np.uint8)
+        bucket = np.array([zlib.crc32(word.encode()) % n_buckets for word in words], np.int32)
         order = np.argsort(bucket, kind="stable")
         place = np.empty(len(words), np.uint32)
         place[order] = np.arange(len(words))
-        ends = np.searchsorted(bucket[order], range(BUCKETS + 1))
+        ends = np.searchsorted(bucket[order], range(n_buckets + 1))
         buckets = [pack_words([words[i] for i in order[a:b]]) for a, b in zip(ends, ends[1:])]
         packed = pack_numbers(place[np.concatenate(positions)])
         return pa.RecordBatch.from_arrays(
@@ -129,7 +132,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     # Positions and words must come from the same pass: rows may arrive in another order in the next.
-    blocks = stored(build_blocks(texts), "blocks")
+    blocks = stored_in_buckets(build_blocks(texts), "blocks", "block")
 
     def documents(batches) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary_pieces(tokenizer_path)

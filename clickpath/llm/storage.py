@@ -22,3 +22,16 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = shared_path(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stored_in_buckets(frame: DataFrame, name: str, column: str) -> DataFrame:
+    """Like `stored`, but with the rows dealt by `column`, so that a join on it leaves this side where it is."""
+    spark = frame.sparkSession
+    path = shared_path(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    frame.write.bucketBy(shuffle_partitions(spark), column).sortBy(column).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
