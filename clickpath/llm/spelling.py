@@ -92,7 +92,7 @@ def ways(spelt: DataFrame, first: int) -> DataFrame:
 
 
 def trie_edges(routes: DataFrame) -> DataFrame:
-    """Edges that leave each node: node, edges (array of letters, child, next, word).
+    """The edges of the tries: node, letters, child, next, word.
 
     `next` has the bits of the letters that can follow the child, and `word` is the text that ends there, if one does.
     """
@@ -101,37 +101,30 @@ def trie_edges(routes: DataFrame) -> DataFrame:
         child = F.get("way", k + 1)
         letters = F.substring("text", fork["read"] + 1, child["read"] - fork["read"])
         word = F.when(child["ends"], F.substring("text", F.lit(1), child["read"]))
-        return F.struct(fork["node"].alias("node"), F.struct(letters.alias("letters"), child["node"].alias("child"), child["next"].alias("next"), word.alias("word")).alias("edge"))
+        return F.struct(fork["node"].alias("node"), letters.alias("letters"), child["node"].alias("child"), child["next"].alias("next"), word.alias("word"))
 
     forks_before_end = F.slice("way", F.lit(1), F.size("way") - 1)
-    edges = routes.select(F.inline(F.transform(forks_before_end, edge)))
-    return edges.groupBy("node").agg(F.collect_set("edge").alias("edges"))
+    return routes.select(F.inline(F.transform(forks_before_end, edge))).distinct()
 
 
-def moves() -> Column:
-    """Where a state can go from its node: over the same letters, or with one left out or replaced.
+def step(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Where states can go from their nodes: over the same letters, or with one replaced or left out.
 
     One letter more is the same pair seen from the other word, and of two words that differ in a
     letter the one with the smaller letter finds the other. After the edit, a state only goes
     where its next letter follows or, after its last one, a word ends.
     """
-
-    def along(edge: Column) -> Column:
-        letters, n = edge["letters"], F.char_length(edge["letters"])
-        ahead = lambda length: F.substring("text", F.col("read") + 1, length)
-        to = lambda read, edited: F.struct((F.col("read") + read).alias("read"), edge["child"].alias("node"), edited.alias("edited"), edge["word"].alias("word"))
-        following = lambda read: F.ascii(F.substring("text", F.col("read") + read + 1, F.lit(1)))
-        goes_on = lambda read: F.when(following(read) == 0, edge["word"].isNotNull()).otherwise(edge["next"].bitwiseAND(letter_bit(following(read))) != 0)
-        one_edit = lambda length: ~F.col("edited") & (F.char_length(ahead(length)) == length) & goes_on(length) & (F.levenshtein(ahead(length), letters, 1) == 1)
-        return F.array_compact(
-            F.array(
-                F.when((ahead(n) == letters) & (~F.col("edited") | goes_on(n)), to(n, F.col("edited"))),
-                F.when((ahead(n) < letters) & one_edit(n), to(n, F.lit(True))),
-                F.when((ahead(n) != letters) & one_edit(n + 1), to(n + 1, F.lit(True))),
-            )
-        )
-
-    return F.flatten(F.transform("edges", along))
+    n = F.char_length("letters")
+    ahead = lambda length: F.substring("text", F.col("read") + 1, length)
+    letter_after = lambda length: F.ascii(F.substring("text", F.col("read") + length + 1, F.lit(1)))
+    goes_on = lambda length: F.when(letter_after(length) == 0, F.col("word").isNotNull()).otherwise(F.col("next").bitwiseAND(letter_bit(letter_after(length))) != 0)
+    one_edit = lambda length: ~F.col("edited") & goes_on(length) & (F.char_length(ahead(length)) == length) & (F.levenshtein(ahead(length), "letters", 1) == 1)
+    same = (ahead(n) == F.col("letters")) & (~F.col("edited") | goes_on(n))
+    replaced = (ahead(n) < F.col("letters")) & one_edit(n)
+    left_out = (ahead(n) != F.col("letters")) & one_edit(n + 1)
+    to = lambda length, edited: F.struct((F.col("read") + length).alias("read"), F.col("child").alias("node"), edited.alias("edited"), "word")
+    moves = F.array(F.when(same, to(n, F.col("edited"))), F.when(replaced, to(n, F.lit(True))), F.when(left_out, to(n + 1, F.lit(True))))
+    return frontier.join(edges, "node").where(same | replaced | left_out).select("backward", "text", F.inline(F.array_compact(moves)))
 
 
 def near_words(words: DataFrame, shortest: int = MIN_LETTERS) -> DataFrame:
@@ -149,7 +142,7 @@ def near_words(words: DataFrame, shortest: int = MIN_LETTERS) -> DataFrame:
     shortened = F.exists("way", lambda fork: fork["ends"] & (fork["read"] == length - 1))
     found = routes.where(shortened).select("backward", "text", F.substring("text", F.lit(1), length - 1).alias("word"))
     while not frontier.isEmpty():
-        moved = stored(frontier.join(edges, "node").select("backward", "text", F.inline(moves())), "frontier")
+        moved = stored(step(frontier, edges), "frontier")
         found = found.unionByName(moved.where(F.col("edited") & (F.col("read") == length)).select("backward", "text", "word"))
         frontier = moved.where(F.col("read") < length).drop("word")
     forward = lambda name: F.when(F.col("backward"), F.reverse(name)).otherwise(F.col(name))
