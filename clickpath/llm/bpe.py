@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickpath.llm.storage import shuffle_partitions, stored_in_buckets
 from clickpath.llm.word_ids import BYTE_LETTERS, SPACED_WORD, word_memo
 
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 24_000_000
 BLOCK_SCHEMA = "doc_ids array<long>, n_words array<int>, positions binary, buckets array<struct<lengths:binary,letters:binary>>"
 
 
@@ -78,7 +78,7 @@ def build_blocks(texts: DataFrame) -> DataFrame:
     def blocks(batches) -> Iterator[pa.RecordBatch]:
         doc_ids, n_words, positions, seen, size = [], [], [], number_words(), 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), map(pa.StringScalar.as_py, batch.column("text"))):
                 words = SPACED_WORD.findall(text)
                 doc_ids.append(doc_id)
                 n_words.append(len(words))
@@ -108,6 +108,7 @@ def encode_words(blocks: DataFrame, tokenizer_path: str) -> DataFrame:
                     [batch.column("block")[row : row + 1], batch.column("bucket")[row : row + 1], pa.array([pack_numbers(counts)], pa.binary()), pa.array([pack_numbers(np.frombuffer(b"".join(found), "<u4"))], pa.binary())],
                     ["block", "bucket", "counts", "ids"],
                 )
+        memo.forget()
 
     dealt = blocks.select("block", F.posexplode("buckets").alias("bucket", "words")).repartition("bucket")
     encoded = dealt.mapInArrow(encode, "block long, bucket int, counts binary, ids binary")

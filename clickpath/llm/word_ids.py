@@ -55,6 +55,10 @@ class WordMemo:
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Give the memory back, for tasks that share no words with those before them."""
+        self.young, self.old = {}, {}
+
     def split(self, text: str) -> list[str]:
         return SPACED_WORD.findall(text)
 
