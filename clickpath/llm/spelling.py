@@ -2,9 +2,10 @@
 
 Near words are found by walking tries. A trie is a table of edges: a node is a hash of the
 letters up to it, and an edge leads over the letters to the next place where words part or
-end. The frontier is a table of states: how far a word has been read, the node that was
-reached, and whether the one edit was spent. Every step joins the frontier with the edges and
-keeps the states that can still go on; those that end with their word name a near word.
+end. The frontier is a table of states: how far a word has been read, and the node that was
+reached. States leave their word's own way with one edit; then every step joins the frontier
+with the edges and keeps the states that can still go on. Those that end with their word name
+a near word.
 
 Near the root of a trie everything branches. So each word starts in the middle: the half
 before it is read without an edit, in a trie of the words for edits in the second half and
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from clickpath.llm.storage import stored
 
-RUN = re.compile("[a-zÀ-ÿ]+")
 MIN_LETTERS, MIN_COUNT, USUAL = 7, 2, 10
 COUNTED_AT_ONCE = 200_000  # distinct words that a task gathers before it passes them on
 
@@ -36,11 +36,12 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
 
     def count(batches) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
+        long_runs = re.compile("[a-zÀ-ÿ]{%d,}" % min_letters)
         batch_of = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
         for batch in batches:
             for text in batch.column("text"):
                 # Lower-casing bytes changes A to Z only.
-                counts.update(word for word in RUN.findall(text.as_py().lower().decode()) if len(word) >= min_letters)
+                counts.update(long_runs.findall(text.as_py().lower().decode()))
                 if len(counts) > COUNTED_AT_ONCE:
                     yield batch_of()
                     counts.clear()
@@ -107,24 +108,37 @@ def trie_edges(routes: DataFrame) -> DataFrame:
     return routes.select(F.inline(F.transform(forks_before_end, edge))).distinct()
 
 
-def step(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """Where states can go from their nodes: over the same letters, or with one replaced or left out.
+def ahead(length: Column) -> Column:
+    """The next letters of a state's text."""
+    return F.substring("text", F.col("read") + 1, length)
+
+
+def goes_on(length: Column) -> Column:
+    """Whether the letter after these follows the edge's child or, after the last one, a word ends there."""
+    letter = F.ascii(F.substring("text", F.col("read") + length + 1, F.lit(1)))
+    return F.when(letter == 0, F.col("word").isNotNull()).otherwise(F.col("next").bitwiseAND(letter_bit(letter)) != 0)
+
+
+def edit(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Leave the texts' own ways at their forks, over edges that fit with one letter replaced or left out.
 
     One letter more is the same pair seen from the other word, and of two words that differ in a
-    letter the one with the smaller letter finds the other. After the edit, a state only goes
-    where its next letter follows or, after its last one, a word ends.
+    letter the one with the smaller letter finds the other.
     """
     n = F.char_length("letters")
-    ahead = lambda length: F.substring("text", F.col("read") + 1, length)
-    letter_after = lambda length: F.ascii(F.substring("text", F.col("read") + length + 1, F.lit(1)))
-    goes_on = lambda length: F.when(letter_after(length) == 0, F.col("word").isNotNull()).otherwise(F.col("next").bitwiseAND(letter_bit(letter_after(length))) != 0)
-    one_edit = lambda length: ~F.col("edited") & goes_on(length) & (F.char_length(ahead(length)) == length) & (F.levenshtein(ahead(length), "letters", 1) == 1)
-    same = (ahead(n) == F.col("letters")) & (~F.col("edited") | goes_on(n))
+    one_edit = lambda length: goes_on(length) & (F.char_length(ahead(length)) == length) & (F.levenshtein(ahead(length), "letters", 1) == 1)
     replaced = (ahead(n) < F.col("letters")) & one_edit(n)
     left_out = (ahead(n) != F.col("letters")) & one_edit(n + 1)
-    to = lambda length, edited: F.struct((F.col("read") + length).alias("read"), F.col("child").alias("node"), edited.alias("edited"), "word")
-    moves = F.array(F.when(same, to(n, F.col("edited"))), F.when(replaced, to(n, F.lit(True))), F.when(left_out, to(n + 1, F.lit(True))))
-    return frontier.join(edges, "node").where(same | replaced | left_out).select("backward", "text", F.inline(F.array_compact(moves)))
+    reads = F.array_compact(F.array(F.when(replaced, F.col("read") + n), F.when(left_out, F.col("read") + n + 1)))
+    edited = frontier.join(edges, "node").where(replaced | left_out)
+    return edited.select("backward", "text", F.explode(reads).alias("read"), F.col("child").alias("node"), "word")
+
+
+def follow(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Take edited texts one edge further. At most one edge has their next letters."""
+    n = F.char_length("letters")
+    met = frontier.drop("word").withColumn("letter", F.ascii(ahead(F.lit(1)))).join(edges.withColumn("letter", F.ascii("letters")), ["node", "letter"])
+    return met.where((ahead(n) == F.col("letters")) & goes_on(n)).select("backward", "text", (F.col("read") + n).alias("read"), F.col("child").alias("node"), "word")
 
 
 def near_words(words: DataFrame, shortest: int = MIN_LETTERS) -> DataFrame:
@@ -136,15 +150,14 @@ def near_words(words: DataFrame, shortest: int = MIN_LETTERS) -> DataFrame:
     edges = stored(trie_edges(routes), "trie-edges")
     length = F.char_length("text")
     half = F.floor((length + F.col("backward").cast("int")) / 2)
-    start = F.element_at(F.filter("way", lambda fork: fork["read"] <= half), -1)
-    frontier = routes.select("backward", "text", start["read"].alias("read"), start["node"].alias("node"), F.lit(False).alias("edited"))
+    start = F.array_max(F.transform("way", lambda fork: F.when(fork["read"] <= half, fork["read"])))
+    forks = routes.withColumn("start", start).select("backward", "text", F.inline(F.filter("way", lambda fork: fork["read"] >= F.col("start"))))
     # Without its last letter a text ends on its own way.
-    shortened = F.exists("way", lambda fork: fork["ends"] & (fork["read"] == length - 1))
-    found = routes.where(shortened).select("backward", "text", F.substring("text", F.lit(1), length - 1).alias("word"))
+    found = forks.where(F.col("ends") & (F.col("read") == length - 1)).select("backward", "text", F.substring("text", F.lit(1), length - 1).alias("word"))
+    frontier = stored(edit(forks.select("backward", "text", "read", "node"), edges), "frontier")
     while not frontier.isEmpty():
-        moved = stored(step(frontier, edges), "frontier")
-        found = found.unionByName(moved.where(F.col("edited") & (F.col("read") == length)).select("backward", "text", "word"))
-        frontier = moved.where(F.col("read") < length).drop("word")
+        found = found.unionByName(frontier.where(F.col("read") == length).select("backward", "text", "word"))
+        frontier = stored(follow(frontier.where(F.col("read") < length), edges), "frontier")
     forward = lambda name: F.when(F.col("backward"), F.reverse(name)).otherwise(F.col(name))
     pairs = found.select(forward("text").alias("a"), forward("word").alias("b"))
     # Nodes are 64-bit hashes; among billions two may be equal and lead to another word.
