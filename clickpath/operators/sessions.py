@@ -8,7 +8,7 @@ session holding a large share of all rows still reaches the shuffle as one row p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath import config
@@ -26,6 +26,15 @@ CONTEXT_COLUMNS = (
     "campaign_name",
 )
 
+SECONDS_IN_DAY, DAY_BUCKETS = 86_400, 1024
+
+
+def session_bucket() -> Column:
+    """The bucket in which a session is stored: the day on which it began, which its id tells.
+
+    All events of a session share it, and those of one export day fall into few buckets.
+    """
+    return F.pmod(F.floor(F.col("ga_session_id") / SECONDS_IN_DAY), F.lit(DAY_BUCKETS)).cast("int")
 
 
 def session_partial_aggregates(extra: tuple = ()) -> list:

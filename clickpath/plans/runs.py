@@ -19,12 +19,13 @@ from clickpath.operators.sessions import (
     SESSION_KEY,
     finish_sessions,
     merge_session_partials,
+    session_bucket,
     session_partial_aggregates,
     session_rows,
 )
 from clickpath.plans.core import funnel_from_sessions, period_flat_events, session_rollup
 from clickpath.sources.export import read_export, read_table
-from clickpath.sources.tables import VersionedTable, new_version_id, read_log, refresh_table, state_root, storage_root
+from clickpath.sources.tables import BucketedTable, VersionedTable, new_version_id, read_log, state_root, storage_root
 from clickpath.streaming.export_stream import source_namespace
 
 def funnel_analysis_run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -57,45 +58,43 @@ def funnel_analysis_run(spark: SparkSession, data_dir: str, run_id: str | None =
 # ---------------------------------------------------------------- day-by-day sessions
 
 
+def _sessions_folder(data_dir: str) -> str:
+    return f"incremental_sessions/{source_namespace(data_dir)}"
+
+
 def _day_log(spark: SparkSession, data_dir: str) -> str:
-    return f"{storage_root(spark)}/incremental_sessions/{source_namespace(data_dir)}/_days_done"
+    return f"{storage_root(spark)}/{_sessions_folder(data_dir)}/_days_done"
 
 
 def _partials_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{storage_root(spark)}/incremental_sessions/{source_namespace(data_dir)}/partials"
+    return f"{storage_root(spark)}/{_sessions_folder(data_dir)}/partials"
+
+
+def processed_days(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The newest revision of each export day that was reduced to partials."""
+    log = read_log(spark, _day_log(spark, data_dir), "event_date string, revision string")
+    return {} if log is None else dict(log.groupBy("event_date").agg(F.max("revision")).collect())
 
 
-def done_days(spark: SparkSession, data_dir: str) -> set:
-    log = read_log(spark, _day_log(spark, data_dir), "event_date string")
-    return set() if log is None else {r["event_date"] for r in log.collect()}
+def partial_sessions(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    """What each export day holds of each session, ready to be merged."""
+    flat = flatten_events(read_export(spark, data_dir, start, end), keep_micros=True)
+    return session_rows(flat).groupBy(F.col("event_date").alias("export_day"), *SESSION_KEY).agg(*session_partial_aggregates())
 
 
 def process_export_days(spark: SparkSession, data_dir: str, days: list) -> None:
-    """Reduce export days to per-session partials, one partition per day, replacing those
-    days' partitions only.
+    """Reduce export days to partial sessions, stored by day, revision and bucket.
 
-    Each day is its own batch: its partials never mix with another day's, so a day
-    handled twice counts once. Catching up several pending days runs them as one Spark
-    job. Days are logged as done only after their partials are written.
+    Processing a day again adds a revision in place of the one before. Catching up several days
+    runs them as one Spark job. A day is logged once its partials are written.
     """
     if not days:
         return
-    events = read_export(spark, data_dir, min(days), max(days)).where(F.col("event_date").isin(*days))
-    flat = flatten_events(events, keep_micros=True)
-    partials = (
-        session_rows(flat)
-        .groupBy(F.col("event_date").alias("export_day"), *SESSION_KEY)
-        .agg(*session_partial_aggregates())
-    )
-    (
-        partials.hint("rebalance", "export_day").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_day")
-        .parquet(_partials_path(spark, data_dir))
-    )
-    spark.createDataFrame([(d,) for d in days], "event_date string").write.mode("append").parquet(
-        _day_log(spark, data_dir)
-    )
+    partials = partial_sessions(spark, data_dir, min(days), max(days)).where(F.col("export_day").isin(*days))
+    revision = new_version_id()
+    placed = partials.withColumns({"revision": F.lit(revision), "bucket": session_bucket()})
+    placed.hint("rebalance", "export_day", "bucket").write.mode("append").partitionBy("export_day", "revision", "bucket").parquet(_partials_path(spark, data_dir))
+    spark.createDataFrame([(day, revision) for day in days], "event_date string, revision string").write.mode("append").parquet(_day_log(spark, data_dir))
 
 
 def incremental_sessions_update(
@@ -107,27 +106,31 @@ def incremental_sessions_update(
 ) -> DataFrame:
     """Bring the sessions table up to date with every export day of the period.
 
-    Days arrive as daily export tables; each is processed once, starting at the first
-    day not yet logged as done (plus any days in `reprocess`).
-    The stored sessions table is then the merge of all days' partials, which equals a
-    full session build over the same rows: rows of a day may extend sessions stored from
-    earlier days, and a session's context still comes from its earliest event. A call that
-    finds no new day writes nothing.
+    Days arrive as daily export tables; each is reduced once to partial sessions (and again if
+    `reprocess` names it). Then only those buckets of the stored table are written anew that
+    hold sessions of new, revised or dropped days: the sessions that began on these days or,
+    for late rows, shortly before. Each is the merge of all its days' partials, so the table
+    equals a full build. A call that finds no new day writes nothing, and one that was stopped
+    is made up for by the next.
     """
-    days = sorted(
-        r["event_date"]
-        for r in read_export(spark, data_dir, start, end).select("event_date").distinct().collect()
-    )
-    finished = done_days(spark, data_dir)
-    pending = [day for day in days if day not in finished or day in reprocess]
-    process_export_days(spark, data_dir, pending)
-    partials = spark.read.parquet(_partials_path(spark, data_dir)).where(
-        F.col("export_day").between(F.lit(start), F.lit(end))
-    )
-    sessions = finish_sessions(merge_session_partials(partials.drop("export_day")))
-    processed = read_log(spark, _day_log(spark, data_dir), "event_date string")
-    state = f"{start}-{end}-{0 if processed is None else processed.count()}"
-    return refresh_table(spark, f"incremental_sessions/{source_namespace(data_dir)}/sessions", sessions, state)
+    in_export = read_export(spark, data_dir, start, end).select("event_date").distinct()
+    days = sorted(row["event_date"] for row in in_export.collect())
+    known = processed_days(spark, data_dir)
+    process_export_days(spark, data_dir, [day for day in days if day not in known or day in reprocess])
+    wanted = {day: revision for day, revision in processed_days(spark, data_dir).items() if start <= day <= end}
+    if not wanted:
+        return finish_sessions(merge_session_partials(partial_sessions(spark, data_dir, start, end)))
+
+    table = BucketedTable(spark, f"{_sessions_folder(data_dir)}/sessions")
+    _, included = table.state()
+    changed = wanted.items() ^ (included or {}).items()
+    if changed:
+        partials = spark.read.parquet(_partials_path(spark, data_dir))
+        of = lambda revisions: F.concat_ws("/", F.col("export_day").cast("string"), "revision").isin([f"{day}/{revision}" for day, revision in revisions])
+        buckets = [row["bucket"] for row in partials.where(of(changed)).select("bucket").distinct().collect()]
+        current = partials.where(of(wanted.items()) & F.col("bucket").isin(buckets))
+        table.replace(merge_session_partials(current).withColumn("bucket", session_bucket()), buckets, wanted)
+    return finish_sessions(table.read())
 
 
 # ---------------------------------------------------------------- user snapshots

@@ -159,20 +159,57 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(self.version_path(record["version"]))
 
 
+class BucketedTable(VersionedTable):
+    """A table in buckets, of which an update writes only those that it changes.
+
+    Rows have an integer column `bucket`. A version holds the buckets that its update wrote,
+    and its commit names the version in which each bucket of the table lies, together with
+    the `state`: whatever tells the next update which input is already in the table. Both
+    change with one commit, so an update that was stopped has either happened or not.
+    """
+
+    def _commit(self, version: str | None = None):
+        log = self.commits()
+        if log is None:
+            return None
+        return log.where(F.lit(version is None) | (F.col("version") == version)).orderBy(F.desc("version")).first()
+
+    def _places(self, commit) -> dict[int, str]:
+        named = json.loads(commit["metadata"])["buckets"] if commit else {}
+        return {int(bucket): version or commit["version"] for bucket, version in named.items()}
+
+    def state(self) -> tuple[str | None, object]:
+        """The newest version and its state; None for both before the first update."""
+        commit = self._commit()
+        return (commit["version"], json.loads(commit["metadata"])["state"]) if commit else (None, None)
+
+    def changed_since(self, version: str | None) -> list[int]:
+        """Buckets written after a version. Version ids rise with time."""
+        return [bucket for bucket, written in self._places(self._commit()).items() if version is None or written > version]
+
+    def replace(self, frame: DataFrame, buckets: list[int], state: object) -> None:
+        """Put the rows of `frame` in the place of everything in these buckets. Other buckets stay where they are."""
+        places = self._places(self._commit()) | dict.fromkeys(buckets)
+        self.write(frame, partition_by=["bucket"], metadata=json.dumps({"buckets": places, "state": state}))
+
+    def read(self, version: str | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+        """The table, or some of its buckets, as of the newest or a given version; None if there is none."""
+        commit = self._commit(version)
+        if commit is None:
+            return None
+        places = {bucket: written for bucket, written in self._places(commit).items() if buckets is None or bucket in buckets}
+        schema = StructType.fromJson(json.loads(commit["schema"]))
+        if not places:
+            return self.spark.createDataFrame([], schema)
+        folders = sorted({self.version_path(written) for written in places.values()})
+        rows = self.spark.read.schema(schema.add("version", "string")).option("basePath", f"{self.path}/data").parquet(*folders)
+        # Both columns are folders, so only the files of these buckets are read.
+        place = F.concat_ws("/", "version", "bucket")
+        return rows.where(place.isin([f"{written}/{bucket}" for bucket, written in places.items()])).drop("version")
+
+
 def replace_table(spark: SparkSession, name: str, frame: DataFrame, root: str | None = None, **kwargs) -> DataFrame:
     """Fully replace table `name` with `frame` and return the committed table."""
     table = VersionedTable(spark, name, root)
     record = table.write(frame, **kwargs)
     return table.read(record["version"])
-
-
-def refresh_table(spark: SparkSession, name: str, frame: DataFrame, state: str, **kwargs) -> DataFrame:
-    """The committed table `name`, replaced with `frame` only if it was made from another `state`.
-
-    `state` names all input that `frame` covers, so a call without new input writes nothing.
-    """
-    table = VersionedTable(spark, name)
-    commit = table.latest_commit()
-    if commit is None or commit["metadata"] != state:
-        commit = table.write(frame, metadata=state, **kwargs)
-    return table.read(commit["version"])

@@ -63,11 +63,10 @@ def run_partials_stream(
     stream: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
     after_batch: Callable[[int], None] | None = None,
-) -> str:
+) -> None:
     """Process everything available on the stream, writing each batch's partials.
 
-    Returns the stream's state: its id, which lasts over restarts, and its latest
-    batch. The checkpoint and the partials live in
+    The checkpoint and the partials live in
     the shared state folder, so a later call continues after the last committed batch.
     `after_batch(batch_id)` runs once the batch's partials are written (also on a replay).
     """
@@ -96,9 +95,6 @@ def run_partials_stream(
         .start()
     )
     query.awaitTermination()
-    # The commit log names a file after each batch and drops old ones.
-    latest = spark.read.text(f"{checkpoint}/commits").agg(F.max(F.col("_metadata.file_name").cast("long"))).first()[0]
-    return f"{query.id}-{latest}"
 
 
 def read_partials(spark: SparkSession, job: str, data_dir: str, name: str, schema: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@ returns its result table, which equals the batch job's result over the same rows
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from clickpath.operators import funnel as fu
 from clickpath.operators import kpis
 from clickpath.operators import segments as sg
 from clickpath.operators.funnel import purchase_stage_events
-from clickpath.operators.sessions import finish_sessions, merge_session_partials
+from clickpath.operators.sessions import finish_sessions, merge_session_partials, session_bucket
 from clickpath.plans.core import FIRST_VIEW, funnel_from_stage_events, session_rollup
-from clickpath.sources.tables import refresh_table
+from clickpath.sources.tables import BucketedTable
 from clickpath.streaming.export_stream import (
     in_period,
     partial_path,
@@ -35,38 +37,74 @@ def session_state_reducer(batch: DataFrame) -> dict:
     }
 
 
-def _session_state(spark: SparkSession, job: str, data_dir: str, max_files_per_trigger=None, stream=None):
-    """Merged session partials, stage events and the stream's state, with all that is available taken in."""
-    state = run_partials_stream(spark, job, data_dir, session_state_reducer, stream, max_files_per_trigger)
-    rollup = merge_session_partials(read_partials(spark, job, data_dir, "sessions").drop("batch_id"), (FIRST_VIEW,))
-    stages = read_partials(spark, job, data_dir, "stages").drop("batch_id")
-    return rollup, stages, state
+def merged_state(spark: SparkSession, job: str, data_dir: str, name: str, merge: Callable[[DataFrame], DataFrame]) -> BucketedTable:
+    """Merge the batches that arrived since the last call into the job's stored state.
+
+    Only the buckets that new rows fall into are written, and only new batches are read besides
+    them, however many came before. The state's commit names the last batch in it, so a batch
+    that is replayed or a call that was stopped counts once.
+    """
+    table = BucketedTable(spark, f"{job}/{source_namespace(data_dir)}/{name}")
+    version, last_batch = table.state()
+    batches = read_partials(spark, job, data_dir, name)
+    arrived = batches.where(F.col("batch_id") > (-1 if last_batch is None else last_batch))
+    latest = arrived.agg(F.max("batch_id")).first()[0]
+    if latest is None and version is not None:
+        return table
+    new = arrived.drop("batch_id").withColumn("bucket", session_bucket())
+    buckets = [row["bucket"] for row in new.select("bucket").distinct().collect()]
+    known = table.read(buckets=buckets)
+    rows = new if known is None else known.unionByName(new)
+    table.replace(merge(rows.drop("bucket")).withColumn("bucket", session_bucket()), buckets, -1 if latest is None else latest)
+    return table
+
+
+def _merged_sessions(spark: SparkSession, job: str, data_dir: str, max_files_per_trigger=None, stream=None) -> BucketedTable:
+    """The merged session rollup with all that is available on the stream taken in."""
+    run_partials_stream(spark, job, data_dir, session_state_reducer, stream, max_files_per_trigger)
+    return merged_state(spark, job, data_dir, "sessions", lambda partials: merge_session_partials(partials, (FIRST_VIEW,)))
 
 
 def streaming_sessions(spark: SparkSession, data_dir: str, max_files_per_trigger=None, stream=None) -> DataFrame:
-    """Sessions kept current from the stream; new batches replace the stored table by the merge."""
-    rollup, _, state = _session_state(spark, "streaming_sessions", data_dir, max_files_per_trigger, stream)
-    return refresh_table(spark, f"streaming_sessions/{source_namespace(data_dir)}", finish_sessions(rollup), state)
+    """Sessions kept current from the stream; new batches rewrite only the days whose sessions they touch."""
+    return finish_sessions(_merged_sessions(spark, "streaming_sessions", data_dir, max_files_per_trigger, stream).read())
+
+
+def _streamed_funnel(spark: SparkSession, job: str, data_dir: str, max_files_per_trigger, stream, with_revenue: bool = False) -> DataFrame:
+    sessions = _merged_sessions(spark, job, data_dir, max_files_per_trigger, stream).read()
+    stages = merged_state(spark, job, data_dir, "stages", DataFrame.distinct).read()
+    return funnel_from_stage_events(sessions, stages.drop("bucket"), with_revenue)
 
 
 def streaming_funnel_summary(spark: SparkSession, data_dir: str, max_files_per_trigger=None, stream=None) -> DataFrame:
-    rollup, stages, _ = _session_state(spark, "streaming_funnel_summary", data_dir, max_files_per_trigger, stream)
-    return fu.funnel_summary(funnel_from_stage_events(rollup, stages))
+    return fu.funnel_summary(_streamed_funnel(spark, "streaming_funnel_summary", data_dir, max_files_per_trigger, stream))
 
 
 def streaming_segment_summary(spark: SparkSession, data_dir: str, max_files_per_trigger=None, stream=None) -> DataFrame:
-    rollup, stages, _ = _session_state(spark, "streaming_segment_summary", data_dir, max_files_per_trigger, stream)
-    funnel = funnel_from_stage_events(rollup, stages, with_revenue=True)
+    funnel = _streamed_funnel(spark, "streaming_segment_summary", data_dir, max_files_per_trigger, stream, with_revenue=True)
     return sg.segment_summary(sg.segment_counts(funnel))
 
 
 def streaming_daily_kpis(spark: SparkSession, data_dir: str, max_files_per_trigger=None, stream=None) -> DataFrame:
-    """Daily KPIs from the merged sessions, stored organised by day."""
-    rollup, _, state = _session_state(spark, "streaming_daily_kpis", data_dir, max_files_per_trigger, stream)
-    result = kpis.kpi_summary(finish_sessions(rollup))
-    return refresh_table(
-        spark, f"streaming_daily_kpis/{source_namespace(data_dir)}", result, state, partition_by=["session_date"]
-    ).select(*result.columns)
+    """Daily KPIs, updated in place: only days whose sessions changed are computed and written again.
+
+    The table's state names the version of the sessions that it was made from. A session that
+    moved to an earlier day changes both days, so the days of the old version count as well.
+    """
+    sessions = _merged_sessions(spark, "streaming_daily_kpis", data_dir, max_files_per_trigger, stream)
+    table = BucketedTable(spark, f"streaming_daily_kpis/{source_namespace(data_dir)}/kpis")
+    version, (_, made_from) = sessions.state()[0], table.state()
+    if made_from != version:
+        changed = sessions.changed_since(made_from)
+        touched = sessions.read(buckets=changed).select("first_day")
+        if made_from is not None:
+            touched = touched.unionByName(sessions.read(made_from, changed).select("first_day"))
+        days = [row["first_day"] for row in touched.distinct().collect()]
+        current = finish_sessions(sessions.read().where(F.col("first_day").isin(days)))
+        day = F.coalesce(F.unix_date("session_date"), F.lit(-1))
+        buckets = spark.createDataFrame([(day,) for day in days], "first_day string").select(F.coalesce(F.unix_date(export_day_date(F.col("first_day"))), F.lit(-1)))
+        table.replace(kpis.kpi_summary(current).withColumn("bucket", day), [row[0] for row in buckets.distinct().collect()], version)
+    return table.read().drop("bucket")
 
 
 # ---------------------------------------------------------------- event profile

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpath.plans import jobs, runs
-from clickpath.sources.tables import VersionedTable
+from clickpath.sources.tables import BucketedTable, VersionedTable
 from clickpath.sources.export import EXPORT_SCHEMA, table_path
 from clickpath.streaming import jobs as streaming
 from clickpath.streaming.export_stream import source_namespace
@@ -42,7 +43,7 @@ def test_streaming_sessions_equal_batch(spark, split_export, fresh_tables):
     got = _sorted(streaming.streaming_sessions(spark, split_export, max_files_per_trigger=1))
     assert got == expected
     # a second start finds nothing new: it must neither count twice nor write
-    table = VersionedTable(spark, f"streaming_sessions/{source_namespace(split_export)}")
+    table = BucketedTable(spark, f"streaming_sessions/{source_namespace(split_export)}/sessions")
     assert _sorted(streaming.streaming_sessions(spark, split_export, max_files_per_trigger=1)) == expected
     assert table.commits().count() == 1
 
@@ -91,7 +92,7 @@ def test_incremental_update_equals_batch_and_is_idempotent(spark, small_dir, fre
     assert partial.count() < len(expected)
     check(runs.incremental_sessions_update(spark, small_dir))
     check(runs.incremental_sessions_update(spark, small_dir))
-    table = VersionedTable(spark, f"incremental_sessions/{source_namespace(small_dir)}/sessions")
+    table = BucketedTable(spark, f"incremental_sessions/{source_namespace(small_dir)}/sessions")
     assert table.commits().count() == 2  # the third call found no new day
     check(runs.incremental_sessions_update(spark, small_dir, reprocess=("20201201", "20201202")))
 
@@ -143,3 +144,56 @@ def test_streaming_profile_emits_changed_names_only(spark, split_export, fresh_t
     assert set(latest) == set(final)
     columns = ("event_name", "event_count", "unique_users", "first_event_date", "last_event_date")
     assert {n: tuple(r[c] for c in columns) for n, r in latest.items()} == final
+
+
+def export_days(spark, source, folder, days):
+    """A copy of the export that holds only some of its days, as a folder that new files can join."""
+    events = spark.read.schema(EXPORT_SCHEMA).parquet(table_path(source, "ga_events")).where(F.col("event_date").isin(days))
+    events.coalesce(1).write.mode("append").parquet(table_path(folder, "ga_events"))
+
+
+def test_small_batches_rewrite_only_their_buckets(spark, small_dir, fresh_tables, tmp_path):
+    folder, days = str(tmp_path), [f"202012{n:02}" for n in range(1, 11)]
+    export_days(spark, small_dir, folder, days[:-2])
+    streaming.streaming_sessions(spark, folder)
+    streaming.streaming_daily_kpis(spark, folder)
+    runs.incremental_sessions_update(spark, folder)
+    tables = [
+        BucketedTable(spark, f"streaming_sessions/{source_namespace(folder)}/sessions"),
+        BucketedTable(spark, f"incremental_sessions/{source_namespace(folder)}/sessions"),
+        BucketedTable(spark, f"streaming_daily_kpis/{source_namespace(folder)}/kpis"),
+    ]
+    before = [(table.state()[0], len(table.changed_since(None))) for table in tables]
+    for day in days[-2:]:  # two batches
+        export_days(spark, small_dir, folder, [day])
+        sessions = streaming.streaming_sessions(spark, folder)
+        daily = streaming.streaming_daily_kpis(spark, folder)
+        by_day = runs.incremental_sessions_update(spark, folder)
+    assert _sorted(sessions) == _sorted(by_day) == _sorted(jobs.build_sessions(spark, folder))
+    assert _sorted(daily) == _sorted(jobs.kpi_summary(spark, folder))
+    for table, (version, n_buckets) in zip(tables, before):
+        assert 0 < len(table.changed_since(version)) < n_buckets
+
+
+@pytest.mark.parametrize("stopped_write", ["before its data", "before its commit"])
+def test_update_stopped_at_a_write_is_made_up_for(spark, small_dir, fresh_tables, tmp_path, monkeypatch, stopped_write):
+    folder = str(tmp_path)
+    export_days(spark, small_dir, folder, ["20201201", "20201202"])
+    streaming.streaming_sessions(spark, folder)
+    runs.incremental_sessions_update(spark, folder)
+    export_days(spark, small_dir, folder, ["20201203"])
+
+    def stop(table, frame, **kwargs):
+        if stopped_write == "before its commit":
+            frame.write.partitionBy("bucket").parquet(table.version_path(f"9{table.name.count('/')}-never-committed"))
+        raise InterruptedError
+
+    with monkeypatch.context() as broken:
+        broken.setattr(VersionedTable, "write", stop)
+        for update in (streaming.streaming_sessions, runs.incremental_sessions_update):
+            with pytest.raises(InterruptedError):
+                update(spark, folder)
+    expected = _sorted(jobs.build_sessions(spark, folder))
+    assert _sorted(streaming.streaming_sessions(spark, folder)) == expected
+    assert _sorted(runs.incremental_sessions_update(spark, folder)) == expected
+    assert _sorted(runs.incremental_sessions_update(spark, folder, reprocess=("20201202",))) == expected
