@@ -140,7 +140,7 @@ def event_quarantine(events: DataFrame, start: str = config.PERIOD_START, end: s
     reported as malformed; the law kept + quarantined = input then holds exactly.
     """
     day = F.col("event_date")
-    in_range = day.between(F.lit(start), F.lit(end))
+    in_range = F.coalesce(day.between(F.lit(start), F.lit(end)), F.lit(False))
     has_session = session_id_param().isNotNull()
     reason = (
         F.when(~valid_export_day(day) & ~(in_range & has_session), F.lit("malformed_date"))

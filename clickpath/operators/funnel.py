@@ -219,7 +219,7 @@ def funnel_step_times(flat_micros: DataFrame, definitions: DataFrame) -> tuple:
     tagged = tag_step_events(
         rows.select("user_pseudo_id", "ga_session_id", "event_name", F.col("event_timestamp").alias("ts")), definitions
     )
-    n_steps = int(definitions.agg(F.max("position")).first()[0] or 0)
+    n_steps = int(definitions.agg(F.max("position")).first()[0] or 1)
     keys = ("funnel_id", "user_pseudo_id", "ga_session_id")
     times = ordered_step_times(tagged.select(*keys, F.col("position").cast("int").alias("step"), "ts"), keys, n_steps)
     return times, n_steps

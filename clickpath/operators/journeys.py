@@ -110,48 +110,60 @@ def event_transition_counts(flat_micros: DataFrame) -> DataFrame:
     )
 
 
-def funnel_path_frequencies(flat_micros: DataFrame, top: int = 50) -> DataFrame:
-    """The `top` most common collapsed orders of the four funnel events within sessions."""
-    order = F.when(F.col("event_name") == config.STAGE_EVENTS[0], 1)
-    for i, event in enumerate(config.STAGE_EVENTS[1:], start=2):
-        order = order.when(F.col("event_name") == event, i)
-    rows = (
-        flat_micros.where(
-            F.col("user_pseudo_id").isNotNull()
-            & F.col("ga_session_id").isNotNull()
-            & F.col("event_name").isin(*config.STAGE_EVENTS)
-        )
-        .select(*SESSION, F.col("event_timestamp").alias("ts"), order.alias("stage"), "event_name")
-        .dropDuplicates([*SESSION, "ts", "stage"])
-    )
-    rows = rows.select("*", _chunk())
+PREFIX_STEPS = 27  # digits of base 5 that a 64-bit integer holds
+
+
+def _path_steps(flat_micros: DataFrame) -> DataFrame:
+    """The funnel events of each session in order, repeats in a row as one: session key, position (from 0), event_name.
+
+    Each hour of a session is numbered by itself. Its steps then move by the number of those
+    before it, and its first one is dropped if it repeats the last of the hour before.
+    """
+    order = {name: i for i, name in enumerate(config.STAGE_EVENTS)}
+    stage = F.coalesce(*[F.when(F.col("event_name") == name, i) for name, i in order.items()])
+    known = F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull() & F.col("event_name").isin(*order)
+    rows = flat_micros.where(known).select(*SESSION, F.col("event_timestamp").alias("ts"), stage.alias("stage"), "event_name").select("*", _chunk())
     in_chunk = Window.partitionBy(*SESSION, "chunk").orderBy("ts", "stage")
-    heads = rows.withColumn("_prev", F.lag("event_name").over(in_chunk)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("event_name"))
-    )
-    chunk_steps = heads.groupBy(*SESSION, "chunk").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("ts", "stage", "event_name"))), lambda s: s["event_name"]).alias(
-            "steps"
-        )
-    )
-    sessions = chunk_steps.groupBy(*SESSION).agg(
-        F.flatten(
-            F.transform(F.array_sort(F.collect_list(F.struct("chunk", "steps"))), lambda c: c["steps"])
-        ).alias("raw_steps")
-    )
-    steps = F.filter(F.col("raw_steps"), lambda x, i: (i == 0) | (x != F.col("raw_steps")[i - 1]))
-    paths = sessions.select(steps.alias("steps")).select(
-        F.array_join("steps", " > ").alias("path"),
-        F.size("steps").cast("int").alias("path_length"),
-        F.array_contains("steps", "purchase").alias("has_purchase"),
-    )
-    counts = paths.groupBy("path", "path_length").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if("has_purchase").alias("purchasing_sessions")
+    steps = rows.withColumn("before", F.lag("event_name").over(in_chunk)).where("before is null or before != event_name")
+    steps = steps.withColumn("step", F.row_number().over(in_chunk) - 1)
+
+    in_session = Window.partitionBy(*SESSION).orderBy("chunk")
+    chunks = steps.groupBy(*SESSION, "chunk").agg(F.count("*").alias("n"), F.min_by("event_name", "step").alias("first"), F.max_by("event_name", "step").alias("last"))
+    chunks = chunks.withColumn("repeated", F.coalesce(F.col("first") == F.lag("last").over(in_session), F.lit(False)).cast("int"))
+    earlier = F.sum(F.col("n") - F.col("repeated")).over(in_session.rowsBetween(Window.unboundedPreceding, -1))
+    shifts = chunks.select(*SESSION, "chunk", (F.coalesce(earlier, F.lit(0)) - F.col("repeated")).alias("shift"), "repeated")
+    placed = steps.join(shifts, [*SESSION, "chunk"]).where("step >= repeated")
+    return placed.select(*SESSION, (F.col("step") + F.col("shift")).alias("position"), "event_name")
+
+
+def funnel_path_frequencies(flat_micros: DataFrame, top: int = 50) -> DataFrame:
+    """The `top` most common collapsed orders of the four funnel events within sessions.
+
+    Sessions are counted by a hash of their path that is combined from one for each step, so
+    no row holds a whole path. Only paths that can be among the first get their text, from one
+    session each. Equally common paths are ordered by text, which their first steps decide
+    for all but those that share them.
+    """
+    steps = _path_steps(flat_micros)
+    in_text_order = F.array_position(F.array(*map(F.lit, sorted(config.STAGE_EVENTS))), F.col("event_name"))
+    digit = F.when(F.col("position") < PREFIX_STEPS, in_text_order * F.element_at(F.array(*[F.lit(5**n) for n in reversed(range(PREFIX_STEPS))]), (F.least("position", F.lit(PREFIX_STEPS - 1)) + 1).cast("int")))
+    sessions = steps.groupBy(*SESSION).agg(
+        F.bit_xor(F.xxhash64("position", "event_name")).alias("hash"),
+        F.count("*").cast("int").alias("path_length"),
+        F.sum(digit).alias("prefix"),
+        F.max(F.col("event_name") == "purchase").alias("has_purchase"),
     )
-    ranked = counts.orderBy(F.desc("sessions"), F.asc("path")).limit(top)
+    path = ["hash", "path_length", "prefix"]
+    counts = sessions.groupBy(*path).agg(F.count("*").alias("sessions"), F.count_if("has_purchase").alias("purchasing_sessions"), F.min(F.struct(*SESSION)).alias("example"))
+    place = F.struct((-F.col("sessions")).alias("rarity"), "prefix")
+    last = counts.select(place.alias("last")).orderBy("last").limit(top).agg(F.max("last").alias("last"))
+    candidates = counts.crossJoin(F.broadcast(last)).where(place <= F.col("last")).select("*", "example.*")
+    texts = steps.join(candidates.select(*SESSION, *path), list(SESSION)).groupBy(*path).agg(F.sort_array(F.collect_list(F.struct("position", "event_name"))).alias("steps"))
+    named = candidates.join(texts, path).select("*", F.array_join("steps.event_name", " > ").alias("path"))
+
+    totals = counts.agg(F.sum("sessions").alias("all_sessions"))
     rank_order = Window.orderBy(F.desc("sessions"), F.asc("path"))
-    totals = paths.agg(F.count(F.lit(1)).alias("all_sessions"))
-    return ranked.crossJoin(F.broadcast(totals)).select(
+    return named.orderBy(F.desc("sessions"), F.asc("path")).limit(top).crossJoin(F.broadcast(totals)).select(
         F.row_number().over(rank_order).cast("int").alias("rank"),
         "path",
         "path_length",

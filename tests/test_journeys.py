@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpath.operators import journeys as jo
 from clickpath.plans import core
@@ -91,3 +92,23 @@ def test_paths_match_brute_force(journey):
     got = {r["path"]: r["sessions"] for r in jo.funnel_path_frequencies(flat).collect()}
     top = sorted(paths.items(), key=lambda kv: (-kv[1], kv[0]))[:50]
     assert got == dict(top)
+
+
+def test_very_long_and_equally_common_paths(spark):
+    """One session alternates a million times; sixty others differ only in a late step or not at all."""
+    pair = F.when(F.col("id") % 2 == 0, "view_item").otherwise("add_to_cart")
+    second = F.col("id") * 1_000_000
+    long = spark.range(1_000_000).select(F.lit("crawler").alias("user_pseudo_id"), F.lit(1).alias("ga_session_id"), pair.alias("event_name"), second.alias("event_timestamp"))
+    users = spark.range(60).select(F.format_string("u%02d", "id").alias("user_pseudo_id"), F.col("id").alias("n"))
+    late = F.when((F.col("id") == 40) & (F.col("n") % 3 == 0), "purchase").when((F.col("id") == 41 + F.col("n")) & (F.col("n") % 3 == 1), "begin_checkout").otherwise(pair)
+    others = users.crossJoin(spark.range(102)).select("user_pseudo_id", F.lit(1).alias("ga_session_id"), late.alias("event_name"), second.alias("event_timestamp"))
+    flat = long.unionByName(others)
+
+    paths = Counter()
+    for n in range(60):
+        names = ["purchase" if k == 40 and n % 3 == 0 else "begin_checkout" if k == 41 + n and n % 3 == 1 else ("view_item", "add_to_cart")[k % 2] for k in range(102)]
+        paths[" > ".join(names)] += 1
+    paths[" > ".join(["view_item", "add_to_cart"] * 500_000)] += 1
+    for top in (50, 12, 1):
+        got = [(r["path"], r["sessions"]) for r in jo.funnel_path_frequencies(flat, top).collect()]
+        assert got == sorted(paths.items(), key=lambda kv: (-kv[1], kv[0]))[:top]

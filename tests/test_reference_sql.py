@@ -54,8 +54,9 @@ def _close(a, b):
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
-        # two-place results may differ by one unit where a decimal half falls on a binary boundary
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=0.010001)
+        # Where a decimal half falls on a binary boundary, rounded results may differ by one unit of the last place.
+        places = next((n for n in (2, 4) if round(a, n) == a and round(b, n) == b), 12)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.0001 * 10**-places)
     return a == b
 
 
