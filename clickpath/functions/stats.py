@@ -89,3 +89,10 @@ def format_p(p: Column) -> Column:
     return F.when(p.isNull(), F.lit(None).cast("string")).when(p < F.lit(0.0001), F.lit("<0.0001")).otherwise(
         F.format_string("%.4f", F.bround(p, 4))
     )
+
+
+def chi_square_tail(x: float, freedom: int) -> float:
+    """Chance that a chi-square variable with a whole number of degrees of freedom exceeds x."""
+    half = x / 2.0
+    tail, first = (math.erfc(math.sqrt(half)), 0.5) if freedom % 2 else (0.0, 0.0)
+    return tail + math.exp(-half) * sum(half ** (first + n) / math.gamma(first + n + 1.0) for n in range(freedom // 2))

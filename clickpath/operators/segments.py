@@ -300,3 +300,32 @@ def channel_map_coverage(sessions: DataFrame, channel_map: DataFrame) -> DataFra
         F.when(~mapped, F.col("_near")).alias("near_match_group"),
     )
 
+
+def conversion_change_drivers(funnel: DataFrame) -> DataFrame:
+    """What each segment adds to the change of purchase conversion from one month to the next, in percentage points.
+
+    A segment (device and source / medium) acts through its share of the sessions, when it
+    converts better or worse than the rest, and through its own conversion. All effects of a
+    month add up to the change. The last month of the table has no month after it, and the
+    first none before.
+    """
+    months = funnel.where(F.col("session_date").isNotNull()).groupBy(
+        F.trunc("session_date", "month").alias("month"), device_or_unknown().alias("device_category"), source_medium_label().alias("source_medium")
+    ).agg(F.count("*").alias("n"), F.sum("purchased").alias("k"))
+    counts = lambda month, before, after: F.struct(
+        month.alias("month"), (F.col("n") * before).alias("previous_sessions"), (F.col("n") * after).alias("sessions"), (F.col("k") * before).alias("previous_purchases"), (F.col("k") * after).alias("purchases")
+    )
+    both = F.array(counts(F.col("month"), 0, 1), counts(F.to_date(F.add_months("month", 1)), 1, 0))
+    sums = [F.sum(name).cast("long").alias(name) for name in ("previous_sessions", "sessions", "previous_purchases", "purchases")]
+    segments = months.select("device_category", "source_medium", F.inline(both)).groupBy("month", "device_category", "source_medium").agg(*sums)
+    totals = segments.groupBy("month").agg(*[F.sum(name).cast("double").alias(f"all_{name}") for name in ("previous_sessions", "sessions", "previous_purchases", "purchases")])
+    totals = totals.where("all_previous_sessions > 0 and all_sessions > 0")  # a row for each month
+
+    rate = lambda k, n: F.try_divide(F.col(k).cast("double"), F.col(n).cast("double"))
+    s0, s1 = rate("previous_sessions", "all_previous_sessions"), rate("sessions", "all_sessions")
+    whole = (rate("all_previous_purchases", "all_previous_sessions") + rate("all_purchases", "all_sessions")) / 2
+    own = (rate("previous_purchases", "previous_sessions"), rate("purchases", "sessions"))
+    p0, p1 = F.coalesce(*own), F.coalesce(*reversed(own))
+    return segments.join(F.broadcast(totals), "month").select(
+        *segments.columns, (100 * (s1 - s0) * ((p0 + p1) / 2 - whole)).alias("mix_effect_pp"), (100 * (p1 - p0) * (s0 + s1) / 2).alias("rate_effect_pp")
+    )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath import config
+from clickpath.functions.columns import source_medium_label, traffic_group
+from clickpath.functions.stats import chi_square_tail
 from clickpath.operators.events import metrics_to_rows
 
 PROFILE_COLUMNS = (
@@ -165,20 +168,21 @@ def users_denying_consent(snapshots: DataFrame) -> DataFrame:
     return current.where(F.col("analytics_consent") == "denied").select("user_pseudo_id")
 
 
+def _times_to_first_purchase(sessions: DataFrame, last_day: str, *context: Column) -> DataFrame:
+    """Per user: the days from the first session to the first purchase or `last_day`, and the purchase's day if any."""
+    bought = F.when(F.col("purchased") == 1, F.col("session_date"))
+    users = sessions.where(F.col("user_pseudo_id").isNotNull()).groupBy("user_pseudo_id").agg(F.min("session_date").alias("start"), F.min(bought).alias("bought"), *context)
+    end = F.coalesce("bought", F.to_date(F.lit(last_day), "yyyyMMdd"))
+    return users.withColumn("day", F.datediff(end, "start"))
+
+
 def first_purchase_curve(sessions: DataFrame, last_day: str = config.PERIOD_END) -> DataFrame:
     """Kaplan-Meier estimate of the share of users who have bought, by days since their first session.
 
     Users who never buy are observed until `last_day` (yyyyMMdd). All users are first reduced
     to one row for each duration, of which there are no more than days in the period.
     """
-    bought = F.when(F.col("purchased") == 1, F.col("session_date"))
-    users = (
-        sessions.where(F.col("user_pseudo_id").isNotNull())
-        .groupBy("user_pseudo_id")
-        .agg(F.min("session_date").alias("start"), F.min(bought).alias("bought"))
-    )
-    end = F.coalesce("bought", F.to_date(F.lit(last_day), "yyyyMMdd"))
-    durations = users.groupBy(F.datediff(end, "start").alias("day")).agg(
+    durations = _times_to_first_purchase(sessions, last_day).groupBy("day").agg(
         F.count(F.lit(1)).alias("users"), F.count("bought").alias("first_purchases")
     )
     days = durations.agg(F.max("day").alias("longest")).select(F.explode(F.sequence(F.lit(0), "longest")).alias("day"))
@@ -191,3 +195,50 @@ def first_purchase_curve(sessions: DataFrame, last_day: str = config.PERIOD_END)
     return daily.withColumn("at_risk", at_risk).select(
         "day", "at_risk", "first_purchases", (F.lit(100.0) * (1 - still_waiting)).alias("purchased_pct")
     )
+
+
+LOG_RANK = "segment_type string, segment_value string, users long, buyers long, expected_buyers double, chi_square double, p_value double"
+
+
+def log_rank_test(users: np.ndarray, buyers: np.ndarray) -> tuple[np.ndarray, float | None, float | None]:
+    """Expected buyers of each group, chi-square and p-value of the log-rank test.
+
+    `users` and `buyers` have a row for each group and a column for each duration in days:
+    the users observed for so long, and those of them who then bought.
+    """
+    at_risk = users[:, ::-1].cumsum(axis=1)[:, ::-1].astype(float)
+    n, m = at_risk.sum(axis=0), buyers.sum(axis=0)
+    at_risk, buyers, n, m = (x[..., m > 0] for x in (at_risk, buyers, n, m))
+    share = at_risk / n
+    expected = (m * share).sum(axis=1)
+    spread = m * (n - m) / np.maximum(n - 1, 1)
+    covariance = np.diag((spread * share).sum(axis=1)) - (spread * share) @ share.T
+    tested = covariance[:-1, :-1]
+    if len(tested) == 0 or np.linalg.matrix_rank(tested, hermitian=True) < len(tested):
+        return expected, None, None
+    excess = (buyers.sum(axis=1) - expected)[:-1]
+    chi_square = float(excess @ np.linalg.solve(tested, excess))
+    return expected, chi_square, chi_square_tail(chi_square, len(tested))
+
+
+def first_purchase_segment_tests(spark: SparkSession, sessions: DataFrame, last_day: str = config.PERIOD_END) -> DataFrame:
+    """Whether users of different devices or traffic groups take differently long to buy for the first time.
+
+    A user belongs to the device and traffic group of the first session. All users are reduced
+    to counts by group and duration; only these reach the driver, a few for each day of the period.
+    """
+    context = F.min_by(F.struct("device_category", source_medium_label().alias("label")), F.struct("session_start_timestamp", "ga_session_id")).alias("first")
+    device, label = F.col("first.device_category"), F.col("first.label")
+    groups = F.array(
+        F.struct(F.lit("device").alias("segment_type"), F.when(device.isin(*config.DEVICE_LEVELS), device).alias("segment_value")),
+        F.struct(F.lit("traffic_group").alias("segment_type"), F.when(label != config.OBFUSCATED_LABEL, traffic_group(label)).alias("segment_value")),
+    )
+    users = _times_to_first_purchase(sessions, last_day, context).select("day", "bought", F.inline(groups)).where("segment_value is not null")
+    counts = users.groupBy("segment_type", "segment_value", "day").agg(F.count("*").alias("users"), F.count("bought").alias("buyers")).toPandas()
+    rows = []
+    for kind, of_kind in counts.groupby("segment_type"):
+        by_day = of_kind.pivot_table(index="segment_value", columns="day", values=["users", "buyers"], fill_value=0)
+        expected, chi_square, p_value = log_rank_test(by_day["users"].to_numpy(), by_day["buyers"].to_numpy())
+        totals = by_day["users"].sum(axis=1), by_day["buyers"].sum(axis=1)
+        rows += [(kind, value, int(n), int(k), float(e), chi_square, p_value) for value, n, k, e in zip(by_day.index, *totals, expected)]
+    return spark.createDataFrame(rows, LOG_RANK)

@@ -15,6 +15,7 @@ from clickpath.operators import funnel as fu
 from clickpath.operators import inference as inf
 from clickpath.operators import journeys as jo
 from clickpath.operators import kpis
+from clickpath.operators import quantiles
 from clickpath.operators import regression as rg
 from clickpath.operators import segments as sg
 from clickpath.operators import sessions as se
@@ -302,6 +303,19 @@ def first_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return us.first_purchase_curve(core.sessions_table(spark, data_dir))
 
 
+def first_purchase_segment_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-rank tests of the time to first purchase between devices and between traffic groups."""
+    return us.first_purchase_segment_tests(spark, core.sessions_table(spark, data_dir))
+
+
+def trailing_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and high session durations and order values over trailing weeks and four-week ranges.
+
+    Publishes the daily summaries as table `session_summaries`, which answers any other range too.
+    """
+    return quantiles.trailing_quantiles(replace_table(spark, "session_summaries", quantiles.daily_summaries(core.sessions_table(spark, data_dir))))
+
+
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.approx_daily_active_users(core.sessions_table(spark, data_dir))
 
@@ -333,6 +347,16 @@ def segment_significance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return inf.segment_significance_tests(core.funnel_table(spark, data_dir))
 
 
+def user_clustered_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predefined purchase comparisons with users, not sessions, as independent observations."""
+    return inf.user_clustered_tests(core.funnel_table(spark, data_dir))
+
+
+def conversion_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why purchase conversion changed from month to month: other visitors, or the same ones converting differently."""
+    return sg.conversion_change_drivers(core.funnel_table(spark, data_dir))
+
+
 def proportion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return inf.proportion_report(segment_significance_tests(spark, data_dir))
 
