@@ -2,26 +2,31 @@
 
 Each document keeps a segment tree over its words, with the characters and tokens below
 every node. An edit looks up the words it touches, encodes them again together with one
-word on each side, and corrects the sums above them.
+word on each side, and corrects the sums above them. The tree's leaves can be stored with the
+text, so that later edits take it up where it was left.
 """
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.llm.word_ids import SPACED_WORD, WordMemo, word_memo
+from clickpath.llm.word_ids import WordMemo, word_memo
 
 
 class SegmentTree:
     """Sums of characters and tokens over a document's words; node 1 is the root."""
 
-    def __init__(self, chars: np.ndarray, tokens: np.ndarray):
-        self.leaves = 1 << max(0, len(chars) - 1).bit_length()
+    def __init__(self, words: np.ndarray, spacing: int = 1):
+        """`words` has a row of characters and tokens for each word. With a `spacing`, others fit between them."""
+        n = spacing * len(words)
+        self.leaves = 1 << max(0, n - 1).bit_length()
         self.sums = np.zeros((2 * self.leaves, 2), np.int64)
-        self.sums[self.leaves : self.leaves + len(chars)] = np.stack([chars, tokens], axis=1)
+        self.sums[self.leaves : self.leaves + n : spacing] = words
         self.add_up(self.leaves, 2 * self.leaves - 1)
 
     def add_up(self, first: int, last: int) -> None:
@@ -56,9 +61,14 @@ class SegmentTree:
                 last, at = self.find(high)
                 high = at + int(self.sums[last, 0])
         region = text[low:start] + new + text[end:high]
-        self.sums[first : last + 1] = 0
-        self.sums[first] = len(region), sum(len(ids) // 4 for ids in memo.encode([region]))
-        self.add_up(first, last)
+        words = measure(region, memo)
+        if len(words) <= last + 1 - first:
+            self.sums[first : last + 1] = 0
+            self.sums[first : first + len(words)] = words
+            self.add_up(first, last)
+        else:
+            kept = self.sums[self.leaves : first], words, self.sums[last + 1 :]
+            self.__init__(filled(np.concatenate(kept)), spacing=2)
         return text[:low] + region + text[high:], len(region)
 
     @property
@@ -66,18 +76,32 @@ class SegmentTree:
         return int(self.sums[1, 1])
 
 
-def count_words(text: str, memo: WordMemo) -> SegmentTree:
-    words = SPACED_WORD.findall(text)
+def filled(leaves: np.ndarray) -> np.ndarray:
+    return leaves[leaves[:, 0] > 0]
+
+
+def measure(text: str, memo: WordMemo) -> np.ndarray:
+    """Characters and tokens of each word of the text."""
+    words = memo.split(text)
     ids = memo.look_up(set(words))
-    return SegmentTree(np.array([len(word) for word in words], np.int64), np.array([len(ids[word]) // 4 for word in words], np.int64))
+    return np.array([(len(word), len(ids[word]) // 4) for word in words], np.int64).reshape(-1, 2)
 
 
-def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def count_words(text: str, memo: WordMemo) -> SegmentTree:
+    return SegmentTree(measure(text, memo))
+
+
+def token_counts(docs: DataFrame, tokenizer_path: str, resume: bool = False) -> DataFrame:
     """Tokens of every text before and after its edits.
 
     Reads `doc_id`, `text` and `edits`, an array of (start, stop, replacement) in characters,
     applied in order, each to the text that the one before it left. Bounds outside the text
     are moved to its ends; null texts and replacements count as empty, and null edits as none.
+    Other columns are ignored, repeated rows are kept, and an empty table gives an empty one.
+
+    To `resume`, `docs` also has leaf_chars and leaf_tokens as an earlier call returned them
+    with its edited_text, which is now `text`. Then only what the edits touch is encoded. A
+    document whose leaves are null is counted from the start.
 
     Returns doc_id, n_tokens, edited_text, edited_tokens, encoded_chars (characters encoded
     again), and the tree's leaves after the edits: leaf_chars and leaf_tokens.
@@ -88,17 +112,17 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         memo = word_memo(tokenizer_path, False)
         for batch in batches:
             rows = []
-            for text, edits in zip(batch.column("text").to_pylist(), batch.column("edits").to_pylist()):
-                tree = count_words(text, memo)
+            leaves = zip(batch.column("leaf_chars"), batch.column("leaf_tokens")) if resume else repeat((pa.NULL, pa.NULL))
+            for text, edits, (chars, tokens) in zip(batch.column("text").to_pylist(), batch.column("edits").to_pylist(), leaves):
+                known = chars.is_valid and tokens.is_valid
+                tree = SegmentTree(np.stack([chars.values, tokens.values], axis=1)) if known else count_words(text, memo)
                 total, encoded = tree.tokens, 0
                 for edit in filter(None, edits or []):
                     start = min(max(edit["start"] or 0, 0), len(text))
                     stop = min(max(edit["stop"] or 0, start), len(text))
                     text, chars = tree.edit(text, start, stop, edit["replacement"] or "", memo)
                     encoded += chars
-                leaves = tree.sums[tree.leaves :]
-                leaves = leaves[leaves[:, 0] > 0]
-                rows.append((total, text, tree.tokens, encoded, leaves[:, 0], leaves[:, 1]))
+                rows.append((total, text, tree.tokens, encoded, *filled(tree.sums[tree.leaves :]).T))
             if rows:
                 types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
@@ -106,4 +130,4 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                     ["doc_id", "n_tokens", "edited_text", "edited_tokens", "encoded_chars", "leaf_chars", "leaf_tokens"],
                 )
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "edits").mapInArrow(count, schema)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "edits", *(["leaf_chars", "leaf_tokens"] if resume else [])).mapInArrow(count, schema)

@@ -103,6 +103,30 @@ def test_edit_encodes_only_its_surroundings(spark):
     assert found[3].edited_text == "short"
 
 
+def test_every_edit_at_one_place_encodes_as_little():
+    memo = word_memo(tokenizer_file(BYTE), False)
+    text = "one two three four five six " * 50
+    tree, encoded = token_counts.count_words(text, memo), []
+    for n in range(400):
+        text, chars = tree.edit(text, 700 + n, 700 + n, "typed words "[n % 12], memo)
+        encoded.append(chars)
+    assert max(encoded) <= 30
+    assert tree.tokens == len(expected(BYTE, text))
+
+
+def test_stored_trees_take_further_edits(spark):
+    edit = "edits array<struct<start:long,stop:long,replacement:string>>"
+    rows = [(1, "word " * 1000, [(2500, 2502, "x")]), (2, None, None), (3, "a b", [(1, 1, " new words")]), (3, "a b", [(1, 1, " new words")])]
+    first = token_counts.token_counts(spark.createDataFrame(rows, f"doc_id long, text string, {edit}"), tokenizer_file(BYTE))
+    again = first.selectExpr("doc_id", "edited_text as text", "leaf_chars", "if(doc_id = 3, null, leaf_tokens) as leaf_tokens", "array(struct(3L as start, 4L as stop, ' more ' as replacement)) as edits")
+    found = token_counts.token_counts(again, tokenizer_file(BYTE), resume=True).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2, 3, 3]
+    for r in found:
+        assert r.edited_tokens == sum(r.leaf_tokens) == len(expected(BYTE, r.edited_text))
+        assert r.encoded_chars < 30
+    assert token_counts.token_counts(again.limit(0), tokenizer_file(BYTE), resume=True).collect() == []
+
+
 def test_packing_cuts_at_powers_of_two(spark):
     docs = odd_documents(spark)
     found = packing.pack_documents(docs, tokenizer_file(WORD), longest=8).collect()
