@@ -14,6 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from clickpath.llm.components import connected_components
@@ -87,11 +88,13 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS, parts: int = PARTS, t
     shared = list(combinations(range(parts), parts - max_bits))
     keys = [F.struct(F.lit(n).alias("parts"), F.array(*[part[i] for i in chosen]).alias("bits")) for n, chosen in enumerate(shared)]
     keyed = marks.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-    groups = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    members = keyed.join(groups, "key")
+    keyed = keyed.withColumn("set_bits", F.bit_count("fingerprint"))
+    groups = keyed.groupBy("key", "set_bits").agg(F.count("*").alias("alike")).withColumn("members", F.sum("alike").over(W.partitionBy("key")))
+    members = keyed.join(groups.where("members > 1"), ["key", "set_bits"])
     # A tile holds fingerprints of one bit count, or for small groups of all.
-    bits = F.when(F.col("members") > tile, F.bit_count("fingerprint")).otherwise(-1)
-    portion = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("members") / tile)).cast("int")
+    split = F.col("members") > tile
+    bits = F.when(split, F.col("set_bits")).otherwise(-1)
+    portion = F.when(split, F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("alike") / tile))).otherwise(0).cast("int")
     tiles = members.groupBy("key", bits.alias("set_bits"), portion.alias("portion")).agg(F.collect_list("fingerprint").alias("tile"))
     tiles = stored(tiles, "tiles")
     other = tiles.select("key", F.col("set_bits").alias("other_bits"), F.col("portion").alias("other_portion"), F.col("tile").alias("other"))
