@@ -42,13 +42,17 @@ def breaks_base(counts: Column) -> Column:
     return few | (counts["n_repeat_words"] > MAX_REPEATED_WORDS * counts["n_words"])
 
 
-def content_rules(text: Column) -> dict[str, Column]:
-    """Conditions, true for a document to reject, on what a text consists of."""
-    n_words = F.size(stats.words(text))
-    dup_lines = stats.let(stats.lines(text), lambda x: stats.repeated_lines(x) > MAX_REPEATED_LINES * F.size(x))
+def content_rules(text: Column, counts: Column | None = None) -> dict[str, Column]:
+    """Conditions, true for a document to reject, on what a text consists of.
+
+    What `counts`, the text's base counts, already holds is not counted again.
+    """
+    known = lambda name, value: value if counts is None else counts[name]
+    n_words = known("n_words", F.size(stats.words(text)))
+    dup_lines = stats.let(stats.lines(text), lambda x: known("n_dup_lines", stats.repeated_lines(x)) > MAX_REPEATED_LINES * F.size(x))
     return {
-        "symbols": stats.symbols(text) > MAX_SYMBOLS_PER_WORD * n_words,
-        "capitals": stats.capitals(text) > MAX_CAPITALS * stats.word_chars(text),
+        "symbols": known("n_symbols", stats.symbols(text)) > MAX_SYMBOLS_PER_WORD * n_words,
+        "capitals": stats.capitals(text) > MAX_CAPITALS * known("word_chars", stats.word_chars(text)),
         "repeated_lines": dup_lines,
     }
 
@@ -65,9 +69,13 @@ def order_by_benefit(docs: DataFrame, rules: dict[str, Column], sample_rows: int
     sample.count()
 
     def rejected(rule: Column) -> tuple[int, float]:
-        began = time.perf_counter()
-        count = sample.agg(F.count_if(rule)).first()[0]
-        return count, time.perf_counter() - began
+        """Rejected rows, and the shortest of three times, which other work on the machine disturbs least."""
+        times = []
+        for _ in range(3):
+            began = time.perf_counter()
+            count = sample.agg(F.count_if(rule)).first()[0]
+            times.append(time.perf_counter() - began)
+        return count, min(times)
 
     rejected(F.lit(False))  # compiles what all rules share
     benefit = {name: count / seconds for name, (count, seconds) in ((n, rejected(r)) for n, r in rules.items())}

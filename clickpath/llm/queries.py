@@ -38,12 +38,10 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and the place in it of every document, after a uniform shuffle."""
+    shards = sharding.shuffle_into_shards(documents(spark, data_dir).select("doc_id", "text"), SHARDS)
     text = F.coalesce("text", F.lit(""))
-    sizes = documents(spark, data_dir).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    shards = sharding.shuffle_into_shards(sizes, SHARDS)
-    return shards.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
-    )
+    size = (F.octet_length(text) + 1).cast("long").alias("size")
+    return shards.select("doc_id", size, F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def held_out() -> Column:
@@ -66,10 +64,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts of words, symbols and repetitions, and whether the rules keep it."""
-    docs = documents(spark, data_dir)
-    rules = quality_rules.content_rules(F.col("text"))
-    order = quality_rules.order_by_benefit(docs.select("text"), rules)
-    counted = docs.select("doc_id", "text", quality_rules.base_counts(F.col("text")).alias("counts"))
+    counted = documents(spark, data_dir).select("doc_id", "text", quality_rules.base_counts(F.col("text")).alias("counts"))
+    rules = quality_rules.content_rules(F.col("text"), F.col("counts"))
+    order = quality_rules.order_by_benefit(counted.select("text", "counts"), rules)
     failed = counted.withColumn("base_failed", quality_rules.breaks_base(F.col("counts")))
     kept = F.when(F.col("base_failed"), False).otherwise(quality_rules.first_broken_rule(rules, order).isNull())
     return failed.select("doc_id", "counts.*", "base_failed", kept.alias("kept"))

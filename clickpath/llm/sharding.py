@@ -3,7 +3,8 @@
 Drawing a random order of all rows would need one global sort. Here the rows lie in blocks,
 and only the number of rows that each block sends to each shard is drawn, from the exact
 (hypergeometric) law that a random order would give. Each block then permutes its own rows
-and cuts them by those counts, and each shard permutes what it receives.
+and cuts them by those counts, and each shard permutes what it receives. All this is decided
+on row numbers; the rows themselves move once, when their places are known.
 """
 
 from __future__ import annotations
@@ -103,11 +104,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
     named shard or slot are replaced. An empty table stays empty.
     """
     data = F.struct(*[F.col(f"`{name}`") for name in rows.columns if name not in ("shard", "slot")]).alias("data")
-    # Row numbers come from the stored copy, so that they stay the same if an executor is lost.
-    numbered = stored(rows.select(data), "unshuffled").select("data", F.monotonically_increasing_id().alias("row"))
-    numbered = stored(numbered, "numbered")
+    # Rows are numbered as they are stored, so that numbers stay the same if an executor is lost.
+    numbered = stored(rows.select(data, F.monotonically_increasing_id().alias("row")), "numbered")
     n_blocks = max(shards, -(-numbered.count() // block_rows))
-    placed = numbered.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(n_blocks)).cast("int"))
+    placed = numbered.select("row").withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(n_blocks)).cast("int"))
     matrix = stored(communication_matrix(placed.groupBy("block").agg(F.count("*").alias("n")), shards, seed), "matrix")
 
     # Permute each block and cut it by its row of the matrix.
@@ -119,8 +119,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
 
     # Permute each shard: by a random part first, then within the part.
     parts = max(1, -(-n_blocks // shards))
-    sent = stored(sent.select("data", "row", "shard", uniform(F.lit(seed + 2), F.col("row")).alias("key")).withColumn("part", F.floor(F.col("key") * parts).cast("int")), "exchanged")
+    sent = stored(sent.select("row", "shard", uniform(F.lit(seed + 2), F.col("row")).alias("key")).withColumn("part", F.floor(F.col("key") * parts).cast("int")), "exchanged")
     before = W.partitionBy("shard").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     offsets = sent.groupBy("shard", "part").agg(F.count("*").alias("n")).select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     within = F.row_number().over(W.partitionBy("shard", "part").orderBy("key", "row")) - 1
-    return sent.withColumn("within", within).join(offsets, ["shard", "part"]).select("data.*", "shard", (F.col("offset") + F.col("within")).alias("slot"))
+    places = sent.withColumn("within", within).join(offsets, ["shard", "part"]).select("row", "shard", (F.col("offset") + F.col("within")).alias("slot"))
+    return numbered.join(places, "row").select("data.*", "shard", "slot")
