@@ -78,7 +78,8 @@ def fingerprint_versions(a: str, b: str) -> tuple[str, str]:
 def fingerprint_columns(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     """Add a fingerprint for each text column: `texts` maps new columns to text columns.
 
-    All other columns stay and the text columns go. A null text counts as empty. Texts that
+    The text columns go, and so do columns that a new one is named after; all others stay. A
+    null text counts as empty, repeated rows are kept, and an empty table stays empty. Texts that
     occur again in the same batch, as copies or in several columns, are parsed once, and so
     is what a text has in common with the second column's, which may be a version of it.
     """

@@ -124,6 +124,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS
 def keep_good(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.7) -> DataFrame:
     """The rows of `docs` whose `text` scores at least `threshold`, with all their columns.
 
-    A null text is scored as an empty one.
+    A null text is scored as an empty one. Repeated rows are judged alike, and an empty table
+    stays empty.
     """
     return docs.where(model.score(F.col("text")) >= threshold)

@@ -19,6 +19,45 @@ def test_versions_share_their_parse():
         assert phrases.fingerprint_versions(a, b) == (phrases.fingerprint(a), phrases.fingerprint(b))
 
 
+def phrases_by_tree(text: str) -> set[str]:
+    """The phrases that a parser finds which walks a tree of those before, one letter at a time."""
+    tree: dict = {}
+    found, node, phrase = set(), tree, ""
+    for letter in text:
+        phrase += letter
+        if letter in node:
+            node = node[letter]
+        else:
+            node[letter] = {}
+            found.add(phrase)
+            node, phrase = tree, ""
+    return found
+
+
+def test_phrases_and_their_likeness():
+    draw = random.Random(9)
+    assert phrases_by_tree("aababcab") == {"a", "ab", "abc"}
+    for _ in range(40):
+        a = "".join(draw.choices("abcd ", k=3000))
+        at = draw.randrange(3000)
+        b = a[:at] + "".join(draw.choices("abcd ", k=3000 - at))
+        found: set[str] = set()
+        phrases.parse(a, found)
+        assert found == phrases_by_tree(a)
+        other = phrases_by_tree(b)
+        marks = [phrases.fingerprint(text) for text in (a, b)]
+        equal = sum(marks[0][n : n + phrases.DIGITS] == marks[1][n : n + phrases.DIGITS] for n in range(0, len(marks[0]), phrases.DIGITS))
+        # 64 hashes estimate the share of common phrases with a standard error of 0.0625 at most.
+        assert equal / phrases.HASHES == pytest.approx(len(found & other) / len(found | other), abs=0.27)
+
+
+def test_fingerprints_of_odd_tables(spark):
+    docs = spark.createDataFrame([(1, "same", "old"), (1, "same", "old"), (None, None, None)], "doc_id long, text string, mark string")
+    marked = phrases.fingerprint_columns(docs, {"mark": "text"})
+    assert sorted((str(r.doc_id), r.mark) for r in marked.collect()) == [("1", phrases.fingerprint("same"))] * 2 + [("None", phrases.fingerprint(""))]
+    assert phrases.fingerprint_columns(docs.limit(0), {"mark": "text"}).collect() == []
+
+
 def test_large_phrase_sets_stay_apart():
     a, b = (phrases.minimum_hashes({f"{name}{n}" for n in range(2_000_000)}) for name in "ab")
     assert sum(a[at : at + phrases.DIGITS] == b[at : at + phrases.DIGITS] for at in range(0, len(a), phrases.DIGITS)) <= 1
@@ -131,6 +170,9 @@ def test_classifier_on_held_out_documents(spark):
     model = quality_model.fit_on_labels(docs, labels)
     scored = docs.where("doc_id % 4 = 2").select("label", model.score(F.col("text")).alias("score")).collect()
     assert sum((r.score >= 0.7) == bool(r.label) for r in scored) >= 0.95 * len(scored)
+    kept = quality_model.keep_good(docs.unionByName(docs), model)
+    assert kept.columns == docs.columns and kept.count() == 2 * quality_model.keep_good(docs, model).count()
+    assert quality_model.keep_good(docs.limit(0), model).collect() == []
     empty = spark.createDataFrame([(None,), ("",)], "text string").select(model.score(F.col("text")).alias("score")).collect()
     assert all(0 <= r.score <= 1 for r in empty)
 
