@@ -91,6 +91,22 @@ def format_p(p: Column) -> Column:
     )
 
 
+def chi_square_p(x: Column, freedom: Column) -> Column:
+    """Chance that a chi-square variable with `freedom` (a whole number) degrees of freedom exceeds x."""
+    half, odd = x / 2.0, freedom % 2 == 1
+    first = F.when(odd, 0.5).otherwise(0.0)
+    n_terms = F.floor(freedom / 2)
+    terms = F.when(n_terms > 0, F.sequence(F.lit(1).cast("long"), n_terms)).otherwise(F.array().cast("array<bigint>"))
+    start = F.struct(F.when(odd, 2.0 * F.sqrt(half / math.pi)).otherwise(1.0).alias("term"), F.lit(0.0).alias("total"))
+    total = F.aggregate(
+        terms,
+        start,
+        lambda acc, n: F.struct((acc["term"] * half / (first + n)).alias("term"), (acc["total"] + acc["term"]).alias("total")),
+        lambda acc: acc["total"],
+    )
+    return F.when(odd, two_sided_normal_p(F.sqrt(x))).otherwise(0.0) + F.exp(-half) * total
+
+
 def chi_square_tail(x: float, freedom: int) -> float:
     """Chance that a chi-square variable with a whole number of degrees of freedom exceeds x."""
     half = x / 2.0

@@ -299,8 +299,8 @@ def experiment_funnel_by_arm(units: DataFrame, experiments: DataFrame) -> DataFr
     )
 
 
-def experiment_daily_cumulative(units: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Primary metric per arm, cumulative through each day of the experiment's window."""
+def cumulative_tests(units: DataFrame, experiments: DataFrame) -> DataFrame:
+    """The primary metric's units and value in both arms, and its z, over all sessions through each day."""
     dated = units.withColumn("day", F.greatest(F.col("session_date"), F.col("start_date")))
     daily = arm_statistics(dated, ["experiment_id", "variant", "day"])
     days = experiments.select(
@@ -322,7 +322,7 @@ def experiment_daily_cumulative(units: DataFrame, experiments: DataFrame) -> Dat
     )
     metric = F.col("primary_metric")
     c_units, t_units, c_value, t_value, z = metric_test(metric)
-    per_day = both.select(
+    return both.select(
         "experiment_id",
         "day",
         "primary_metric",
@@ -330,8 +330,13 @@ def experiment_daily_cumulative(units: DataFrame, experiments: DataFrame) -> Dat
         t_units.alias("t_units"),
         c_value.alias("c_value"),
         t_value.alias("t_value"),
-        two_sided_normal_p(z).alias("p_value"),
+        z.alias("z_statistic"),
     )
+
+
+def experiment_daily_cumulative(units: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Primary metric per arm, cumulative through each day of the experiment's window."""
+    per_day = cumulative_tests(units, experiments).withColumn("p_value", two_sided_normal_p(F.col("z_statistic")))
     arm_rows = F.array(
         F.struct(F.lit("control").alias("variant"), F.col("c_units").alias("units"), F.col("c_value").alias("metric_value")),
         F.struct(

@@ -39,9 +39,9 @@ def first_view_aggregate():
     )
 
 
-def session_rollup(flat_micros: DataFrame) -> DataFrame:
-    """Session rollup (partial form) plus the session's first product view time."""
-    return session_rows(flat_micros).groupBy(*SESSION_KEY).agg(*session_partial_aggregates((first_view_aggregate(),)))
+def session_rollup(flat_micros: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Session rollup (partial form) plus the session's first product view time and any `extra` aggregates."""
+    return session_rows(flat_micros).groupBy(*SESSION_KEY).agg(*session_partial_aggregates((first_view_aggregate(), *extra)))
 
 
 def funnel_from_rollup(rollup: DataFrame, flat_micros: DataFrame, with_revenue: bool = False) -> DataFrame:
@@ -103,12 +103,13 @@ def funnel_table(spark: SparkSession, data_dir: str, with_revenue: bool = False)
     return sessions_and_funnel(spark, data_dir, with_revenue)[1]
 
 
-def session_stage_table(rollup: DataFrame, flat_micros: DataFrame) -> DataFrame:
+def session_stage_table(rollup: DataFrame, flat_micros: DataFrame, keep: tuple = ()) -> DataFrame:
     """Every session with its in-order funnel flags and its any-order presence flags.
 
     in_funnel is 1 for sessions of the funnel table (known user and a product view);
     added_to_cart, began_checkout and purchased are the in-order flags; has_view,
     has_cart, has_checkout and has_purchase say whether the event occurred at all.
+    Further columns of the rollup stay if `keep` names them.
     """
     first = rollup.select(
         *SESSION_KEY,
@@ -120,6 +121,7 @@ def session_stage_table(rollup: DataFrame, flat_micros: DataFrame) -> DataFrame:
         F.col("began_checkout").alias("has_checkout"),
         F.col("purchased").alias("has_purchase"),
         FIRST_VIEW,
+        *keep,
     )
     times = ordered_step_times(purchase_stage_events(flat_micros), SESSION_KEY, len(config.STAGE_EVENTS), first)
     in_funnel = F.col("user_pseudo_id").isNotNull() & F.col(FIRST_VIEW).isNotNull()
@@ -138,9 +140,10 @@ def session_stage_table(rollup: DataFrame, flat_micros: DataFrame) -> DataFrame:
         "has_cart",
         "has_checkout",
         "has_purchase",
+        *keep,
     )
 
 
-def session_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_stages(spark: SparkSession, data_dir: str, keep: tuple = ()) -> DataFrame:
     flat = period_flat_events(spark, data_dir)
-    return session_stage_table(session_rollup(flat), flat)
+    return session_stage_table(session_rollup(flat), flat, keep)

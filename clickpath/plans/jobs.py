@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath import config
+from clickpath.operators import cart_exits, measurement, shrinkage
 from clickpath.operators import events as ev
+from clickpath.operators import experiment_checks
 from clickpath.operators import experiments as ex
 from clickpath.operators import funnel as fu
 from clickpath.operators import inference as inf
@@ -132,6 +134,15 @@ def funnel_path_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return jo.funnel_path_frequencies(core.period_flat_events(spark, data_dir))
 
 
+def cart_exit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors typically do after filling the cart when they leave without buying.
+
+    The events after the cart are published as table `cart_tails`.
+    """
+    tails = replace_table(spark, "cart_tails", cart_exits.cart_tails(core.period_flat_events(spark, data_dir)))
+    return cart_exits.cart_exit_sequences(tails)
+
+
 # ---------------------------------------------------------------- sessions and funnel
 
 
@@ -206,6 +217,21 @@ def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.segment_coverage(counts, funnel)
 
 
+def small_segment_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase conversion of every segment, also of those too small to report."""
+    counts, _ = _segment_counts(spark, data_dir)
+    return shrinkage.small_segment_estimates(counts)
+
+
+def channel_measurement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion per source / medium with and without sessions that show signs of broken measurement."""
+    flat = core.period_flat_events(spark, data_dir)
+    rollup = core.session_rollup(flat, measurement.measurement_aggregates())
+    rollup = rollup.withColumn("midway", F.col("first_later_step") < F.col(core.FIRST_VIEW))
+    stages = core.session_stage_table(rollup, flat, ("end_us", "first_event", "has_session_start", "midway"))
+    return measurement.channel_measurement_audit(stages)
+
+
 def segment_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, _ = _segment_counts(spark, data_dir)
     return kpis.segment_checks(sg.segment_summary(counts))
@@ -443,10 +469,10 @@ def experiment_sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def _experiment_units(spark, data_dir):
+def _experiment_units(spark, data_dir, keep=()):
     experiments = read_table(spark, data_dir, "experiments")
     units = ex.experiment_units(
-        experiment_assignment_clean(spark, data_dir), experiments, core.session_stages(spark, data_dir)
+        experiment_assignment_clean(spark, data_dir), experiments, core.session_stages(spark, data_dir, keep)
     )
     return units, experiments
 
@@ -470,3 +496,19 @@ def experiment_daily_cumulative(spark: SparkSession, data_dir: str) -> DataFrame
     units, experiments = _experiment_units(spark, data_dir)
     return ex.experiment_daily_cumulative(units, experiments)
 
+
+def experiment_sequential_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each experiment may stop at its weekly looks, without more false alarms through looking often."""
+    units, experiments = _experiment_units(spark, data_dir)
+    return experiment_checks.experiment_sequential_monitoring(units, experiments)
+
+
+def experiment_segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's effect by device and traffic group, and whether it differs between them."""
+    units, experiments = _experiment_units(spark, data_dir, ("first_event",))
+    return experiment_checks.experiment_segment_effects(units, experiments)
+
+
+def experiment_aa_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the experiment tests raise a false alarm between random halves of the users."""
+    return experiment_checks.experiment_aa_calibration(core.session_stages(spark, data_dir))

@@ -20,7 +20,8 @@ JOBS = [
     "stage_conversion_intervals", "user_profile_current", "user_profile_history", "weekly_kpi_summary",
     "experiment_guardrail_alerts", "segment_summary_by_funnel", "experiment_adjusted_readout", "experiment_power_plan",
     "first_purchase_curve", "kpi_anomaly_alerts", "product_page_friction", "purchase_model_holdout",
-    "revenue_reconciliation", "session_attribution_repair",
+    "revenue_reconciliation", "session_attribution_repair", "experiment_sequential_monitoring", "experiment_segment_effects",
+    "experiment_aa_calibration", "channel_measurement_audit", "small_segment_estimates", "cart_exit_sequences",
 ]
 
 
