@@ -57,10 +57,10 @@ def content_rules(text: Column, counts: Column | None = None) -> dict[str, Colum
     }
 
 
-def all_rules(text: Column) -> dict[str, Column]:
+def all_rules(text: Column, min_words: int = MIN_WORDS) -> dict[str, Column]:
     """The content rules and the base rules, each on its own."""
     repeated = stats.let(stats.words(text), lambda x: stats.repeated_words(x) > MAX_REPEATED_WORDS * F.size(x))
-    return {"few_words": F.size(stats.words(text)) < MIN_WORDS, "repeated_words": repeated, **content_rules(text)}
+    return {"few_words": F.size(stats.words(text)) < min_words, "repeated_words": repeated, **content_rules(text)}
 
 
 def order_by_benefit(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
@@ -94,12 +94,13 @@ def first_broken_rule(rules: dict[str, Column], order: list[str]) -> Column:
     return cascade
 
 
-def keep_good(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def keep_good(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, min_words: int = 1) -> DataFrame:
     """The rows of `docs` whose `text` breaks no rule, with all their columns.
 
-    Null and empty texts have too few words and go. Repeated rows are judged alike, an empty
+    A short text can be a good one, so only those without any word are too short unless
+    `min_words` says otherwise. Null and empty texts go. Repeated rows are judged alike, an empty
     table stays empty, and null values in other columns make no difference.
     """
-    rules = all_rules(F.col("text"))
+    rules = all_rules(F.col("text"), min_words)
     order = order_by_benefit(docs.select("text"), rules, sample_rows)
     return docs.where(first_broken_rule(rules, order).isNull())

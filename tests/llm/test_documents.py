@@ -164,6 +164,13 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert quality_rules.keep_good(docs.limit(0)).collect() == []
 
 
+def test_short_texts_stay_unless_a_length_is_asked_for(spark):
+    texts = [None, "", " \n", "Rain", "The ferry leaves at nine.", "$ % # & * |"]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert sorted(r.text for r in quality_rules.keep_good(docs).collect()) == ["Rain", "The ferry leaves at nine."]
+    assert [r.text for r in quality_rules.keep_good(docs, min_words=5).collect()] == ["The ferry leaves at nine."]
+
+
 def test_classifier_on_held_out_documents(spark):
     docs = sample_documents(spark)
     labels = docs.where("doc_id % 4 <> 2").select("doc_id", "label").unionByName(spark.createDataFrame([(1, None), (None, 1)], "doc_id long, label int"))
