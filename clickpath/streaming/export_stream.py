@@ -68,13 +68,14 @@ def run_partials_stream(
 
     The checkpoint and the partials live in
     the shared state folder, so a later call continues after the last committed batch.
+    Each partial table reads the columns it needs from the source again: a copy of the whole
+    batch in memory is many times larger than its compressed files.
     `after_batch(batch_id)` runs once the batch's partials are written (also on a replay).
     """
     stream = stream if stream is not None else export_stream(spark, data_dir, max_files_per_trigger)
     checkpoint = f"{stream_root(spark, job, data_dir)}/checkpoint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # each partial table reads it
         for name, frame in reducer(batch).items():
             (
                 frame.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -83,7 +84,6 @@ def run_partials_stream(
                 .partitionBy("batch_id")
                 .parquet(partial_path(spark, job, data_dir, name))
             )
-        batch.unpersist()
         if after_batch is not None:
             after_batch(batch_id)
 

@@ -11,7 +11,7 @@ from clickpath.plans import jobs, runs
 from clickpath.sources.tables import BucketedTable, VersionedTable
 from clickpath.sources.export import EXPORT_SCHEMA, table_path
 from clickpath.streaming import jobs as streaming
-from clickpath.streaming.export_stream import source_namespace
+from clickpath.streaming.export_stream import run_partials_stream, source_namespace
 
 
 def _normalise(value):
@@ -197,3 +197,14 @@ def test_update_stopped_at_a_write_is_made_up_for(spark, small_dir, fresh_tables
     assert _sorted(streaming.streaming_sessions(spark, folder)) == expected
     assert _sorted(runs.incremental_sessions_update(spark, folder)) == expected
     assert _sorted(runs.incremental_sessions_update(spark, folder, reprocess=("20201202",))) == expected
+
+
+def test_batches_are_not_kept_in_memory(spark, split_export, fresh_tables):
+    kept = []
+
+    def reducer(batch):
+        kept.append(batch.is_cached)
+        return {"rows": batch.groupBy().count()}
+
+    run_partials_stream(spark, "rows_by_batch", split_export, reducer)
+    assert kept == [False]
