@@ -1,9 +1,10 @@
 """Session rollup: one row per (user, session id) from the flattened events.
 
 A session is the id carried on its events (`ga_session_id`, unique within a user), not an
-inactivity gap. The rollup is a single `groupBy` whose every aggregate is mergeable (count,
-sum, min, max, min of a struct), so Spark combines partial aggregates on the map side and a
-session holding a large share of all rows still reaches the shuffle as one row per task.
+inactivity gap. Every aggregate of the rollup is mergeable (count, sum, min, max, min of a
+struct), so Spark combines partial aggregates on the map side and a session holding a large
+share of all rows still reaches the shuffle as a few rows per task. Events are first reduced
+by session, export day and context with numbers only, which needs no sort of the events.
 """
 
 from __future__ import annotations
@@ -37,31 +38,29 @@ def session_bucket() -> Column:
     return F.pmod(F.floor(F.col("ga_session_id") / SECONDS_IN_DAY), F.lit(DAY_BUCKETS)).cast("int")
 
 
-def session_partial_aggregates(extra: tuple = ()) -> list:
-    """Mergeable aggregates of the session rollup over flattened rows in micros form.
+def session_partials(flat_micros: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Partial session rollups, one per session, export day and context, to be merged.
 
     Expects `flatten_events(..., keep_micros=True)` columns: text export day and epoch
-    microsecond timestamps. The earliest event's context is the minimum of a struct led
-    by the timestamp, so ties go to the smallest context tuple with nulls first.
+    microsecond timestamps. All aggregates, also those in `extra`, are numbers of fixed width:
+    with texts among them Spark would sort all events of a task in memory.
     """
-    name = F.col("event_name")
-    ts = F.col("event_timestamp")
-    first_event = F.min(F.struct(ts.alias("ts"), *[F.col(c) for c in CONTEXT_COLUMNS]))
+    name, ts = F.col("event_name"), F.col("event_timestamp")
     aggs = [
-        F.min("event_date").alias("first_day"),
         F.min(ts).alias("start_us"),
         F.max(ts).alias("end_us"),
+        F.count(ts).alias("timed_events"),
         F.count(F.lit(1)).alias("event_count"),
         F.count_if(name == F.lit("page_view")).alias("page_views"),
+        *[flag(name == F.lit(event)).alias(column) for column, event in config.PRESENCE_FLAGS],
+        F.sum(F.when(name == F.lit("purchase"), F.col("purchase_revenue_usd")).otherwise(F.lit(0.0))).alias("purchase_revenue_usd"),
     ]
-    aggs += [flag(name == F.lit(event)).alias(column) for column, event in config.PRESENCE_FLAGS]
-    aggs += [
-        F.sum(F.when(name == F.lit("purchase"), F.col("purchase_revenue_usd")).otherwise(F.lit(0.0))).alias(
-            "purchase_revenue_usd"
-        ),
-        first_event.alias("first_event"),
-    ]
-    return aggs + list(extra)
+    partials = session_rows(flat_micros).groupBy(*SESSION_KEY, "event_date", *CONTEXT_COLUMNS).agg(*aggs, *extra)
+    # An event without a time comes before all others.
+    first_us = F.when(F.col("timed_events") == F.col("event_count"), F.col("start_us"))
+    first_event = F.struct(first_us.alias("ts"), *CONTEXT_COLUMNS).alias("first_event")
+    kept = [c for c in partials.columns if c not in ("event_date", "timed_events", *CONTEXT_COLUMNS)]
+    return partials.select(F.col("event_date").alias("first_day"), *kept, first_event)
 
 
 def finish_sessions(rollup: DataFrame) -> DataFrame:
@@ -87,11 +86,13 @@ def session_rows(flat_micros: DataFrame) -> DataFrame:
     return flat_micros.where(F.col("ga_session_id").isNotNull())
 
 
-def merge_session_partials(partials: DataFrame, extra_min: tuple = ()) -> DataFrame:
+def merge_session_partials(partials: DataFrame, extra_min: tuple = (), extra_max: tuple = ()) -> DataFrame:
     """Merge partial session rollups (from any split of the rows) into one per session.
 
-    Every aggregate of the rollup is associative, so merging per-day or per-batch
-    partials gives exactly the rollup of all rows. Columns in `extra_min` merge by min.
+    Every aggregate of the rollup is associative, so merging per-day or per-batch partials
+    gives exactly the rollup of all rows. An event's context is that of the session if the
+    event is the earliest; ties go to the smallest context with nulls first. Columns in
+    `extra_min` and `extra_max` merge by min and max.
     """
     aggs = [
         F.min("first_day").alias("first_day"),
@@ -103,6 +104,7 @@ def merge_session_partials(partials: DataFrame, extra_min: tuple = ()) -> DataFr
         F.sum("purchase_revenue_usd").alias("purchase_revenue_usd"),
         F.min("first_event").alias("first_event"),
         *[F.min(c).alias(c) for c in extra_min],
+        *[F.max(c).alias(c) for c in extra_max],
     ]
     return partials.groupBy(*SESSION_KEY).agg(*aggs)
 

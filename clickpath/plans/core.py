@@ -18,8 +18,8 @@ from clickpath.operators.sessions import (
     CONTEXT_COLUMNS,
     SESSION_KEY,
     finish_sessions,
-    session_partial_aggregates,
-    session_rows,
+    merge_session_partials,
+    session_partials,
 )
 from clickpath.sources.export import read_export
 
@@ -39,9 +39,11 @@ def first_view_aggregate():
     )
 
 
-def session_rollup(flat_micros: DataFrame, extra: tuple = ()) -> DataFrame:
-    """Session rollup (partial form) plus the session's first product view time and any `extra` aggregates."""
-    return session_rows(flat_micros).groupBy(*SESSION_KEY).agg(*session_partial_aggregates((first_view_aggregate(), *extra)))
+def session_rollup(flat_micros: DataFrame, extra: tuple = (), extra_min: tuple = (), extra_max: tuple = ()) -> DataFrame:
+    """Session rollup (partial form) plus the session's first product view time and any `extra`
+    aggregates, each named in `extra_min` or `extra_max` by how it merges."""
+    partials = session_partials(flat_micros, (first_view_aggregate(), *extra))
+    return merge_session_partials(partials, (FIRST_VIEW, *extra_min), extra_max)
 
 
 def funnel_from_rollup(rollup: DataFrame, flat_micros: DataFrame, with_revenue: bool = False) -> DataFrame:

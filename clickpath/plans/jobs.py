@@ -226,7 +226,7 @@ def small_segment_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_measurement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion per source / medium with and without sessions that show signs of broken measurement."""
     flat = core.period_flat_events(spark, data_dir)
-    rollup = core.session_rollup(flat, measurement.measurement_aggregates())
+    rollup = core.session_rollup(flat, measurement.measurement_aggregates(), ("first_later_step",), ("has_session_start",))
     rollup = rollup.withColumn("midway", F.col("first_later_step") < F.col(core.FIRST_VIEW))
     stages = core.session_stage_table(rollup, flat, ("end_us", "first_event", "has_session_start", "midway"))
     return measurement.channel_measurement_audit(stages)

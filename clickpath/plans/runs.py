@@ -16,12 +16,10 @@ from clickpath.operators import segments as sg
 from clickpath.operators import users as us
 from clickpath.operators.events import flatten_events
 from clickpath.operators.sessions import (
-    SESSION_KEY,
     finish_sessions,
     merge_session_partials,
     session_bucket,
-    session_partial_aggregates,
-    session_rows,
+    session_partials,
 )
 from clickpath.plans.core import funnel_from_sessions, period_flat_events, session_rollup
 from clickpath.sources.export import read_export, read_table
@@ -79,7 +77,7 @@ def processed_days(spark: SparkSession, data_dir: str) -> dict[str, str]:
 def partial_sessions(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
     """What each export day holds of each session, ready to be merged."""
     flat = flatten_events(read_export(spark, data_dir, start, end), keep_micros=True)
-    return session_rows(flat).groupBy(F.col("event_date").alias("export_day"), *SESSION_KEY).agg(*session_partial_aggregates())
+    return session_partials(flat).withColumn("export_day", F.col("first_day"))
 
 
 def process_export_days(spark: SparkSession, data_dir: str, days: list) -> None:

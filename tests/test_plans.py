@@ -67,3 +67,8 @@ def test_state_folder_follows_the_checkpoint_setting():
     already = _Session({}, "shared://cluster/ctx")
     assert state_root(already) == "shared://cluster/ctx"
     assert already.sparkContext.checkpoint_dir == "shared://cluster/ctx"
+
+
+def test_events_are_reduced_to_sessions_without_a_sort(spark, small_dir):
+    aggregates = [line for line in _plan(core.sessions_table(spark, small_dir)).splitlines() if "Aggregate(" in line]
+    assert "HashAggregate(" in aggregates[-1]  # the one above the scan

@@ -184,3 +184,14 @@ def test_empty_input(spark, tmp_path):
     assert summary[1]["sessions"] == 0
     assert summary[1]["conversion_from_previous_stage_pct"] == 100.0
     assert summary[2]["conversion_from_previous_stage_pct"] is None
+
+
+def test_context_comes_from_the_earliest_event_of_all_days(spark, tmp_path):
+    untimed = list(event(50, "page_view", user="u2", device="tablet"))
+    untimed[1] = None
+    rows = [
+        event(30, V, device="mobile"), event(20, C, device="desktop", day="20201102"), event(20, C, device=None), event(40, V, device="desktop"),
+        event(10, V, user="u2"), tuple(untimed),
+    ]
+    sessions = core.sessions_table(spark, write_export(spark, rows, str(tmp_path), partitions=3)).orderBy("user_pseudo_id").collect()
+    assert [(r.device_category, r.event_count, r.session_date.day) for r in sessions] == [(None, 4, 1), ("tablet", 2, 1)]
