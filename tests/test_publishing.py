@@ -12,6 +12,7 @@ from clickpath.plans import jobs
 PUBLISHING_JOBS = (
     jobs.build_segment_statistics,
     jobs.build_sessions,
+    jobs.build_segment_summary,
 )
 
 
