@@ -13,6 +13,7 @@ PUBLISHING_JOBS = (
     jobs.build_segment_statistics,
     jobs.build_sessions,
     jobs.build_segment_summary,
+    jobs.build_funnel_summary,
 )
 
 
