@@ -14,6 +14,7 @@ PUBLISHING_JOBS = (
     jobs.build_sessions,
     jobs.build_segment_summary,
     jobs.build_funnel_summary,
+    jobs.cart_exit_sequences,
 )
 
 
