@@ -15,6 +15,7 @@ PUBLISHING_JOBS = (
     jobs.build_segment_summary,
     jobs.build_funnel_summary,
     jobs.cart_exit_sequences,
+    jobs.consent_erasure,
 )
 
 
