@@ -16,6 +16,7 @@ PUBLISHING_JOBS = (
     jobs.build_funnel_summary,
     jobs.cart_exit_sequences,
     jobs.consent_erasure,
+    jobs.event_quarantine,
 )
 
 
