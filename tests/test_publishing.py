@@ -17,6 +17,7 @@ PUBLISHING_JOBS = (
     jobs.cart_exit_sequences,
     jobs.consent_erasure,
     jobs.event_quarantine,
+    jobs.dedupe_events,
 )
 
 
