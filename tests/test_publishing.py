@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from clickpath.plans import jobs
+from clickpath.plans import dashboard, jobs
 
 PUBLISHING_JOBS = (
     jobs.build_segment_statistics,
@@ -18,6 +18,7 @@ PUBLISHING_JOBS = (
     jobs.consent_erasure,
     jobs.event_quarantine,
     jobs.dedupe_events,
+    dashboard.dashboard_dataset,
 )
 
 
