@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from clickpath.plans import dashboard, jobs
+from clickpath.plans import dashboard, jobs, runs
 
 PUBLISHING_JOBS = (
     jobs.build_segment_statistics,
@@ -19,6 +19,7 @@ PUBLISHING_JOBS = (
     jobs.event_quarantine,
     jobs.dedupe_events,
     dashboard.dashboard_dataset,
+    runs.funnel_analysis_run,
 )
 
 
