@@ -20,6 +20,7 @@ PUBLISHING_JOBS = (
     jobs.dedupe_events,
     dashboard.dashboard_dataset,
     runs.funnel_analysis_run,
+    runs.incremental_sessions_update,
 )
 
 
