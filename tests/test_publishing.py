@@ -21,6 +21,7 @@ PUBLISHING_JOBS = (
     dashboard.dashboard_dataset,
     runs.funnel_analysis_run,
     runs.incremental_sessions_update,
+    jobs.purchase_transactions,
 )
 
 
