@@ -22,6 +22,7 @@ PUBLISHING_JOBS = (
     runs.funnel_analysis_run,
     runs.incremental_sessions_update,
     jobs.purchase_transactions,
+    jobs.session_attribution_repair,
 )
 
 
