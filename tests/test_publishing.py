@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from clickpath.plans import dashboard, jobs, runs
+from clickpath.streaming import jobs as streaming
 
 PUBLISHING_JOBS = (
     jobs.build_segment_statistics,
@@ -23,6 +24,7 @@ PUBLISHING_JOBS = (
     runs.incremental_sessions_update,
     jobs.purchase_transactions,
     jobs.session_attribution_repair,
+    streaming.streaming_daily_kpis,
 )
 
 
