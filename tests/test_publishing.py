@@ -25,6 +25,7 @@ PUBLISHING_JOBS = (
     jobs.purchase_transactions,
     jobs.session_attribution_repair,
     streaming.streaming_daily_kpis,
+    streaming.streaming_segment_summary,
 )
 
 
