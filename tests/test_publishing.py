@@ -26,6 +26,7 @@ PUBLISHING_JOBS = (
     jobs.session_attribution_repair,
     streaming.streaming_daily_kpis,
     streaming.streaming_segment_summary,
+    jobs.trailing_session_quantiles,
 )
 
 
