@@ -27,6 +27,7 @@ PUBLISHING_JOBS = (
     streaming.streaming_daily_kpis,
     streaming.streaming_segment_summary,
     jobs.trailing_session_quantiles,
+    streaming.streaming_funnel_summary,
 )
 
 
