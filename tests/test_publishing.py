@@ -28,6 +28,7 @@ PUBLISHING_JOBS = (
     streaming.streaming_segment_summary,
     jobs.trailing_session_quantiles,
     streaming.streaming_funnel_summary,
+    runs.user_profile_current,
 )
 
 
