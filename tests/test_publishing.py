@@ -29,6 +29,7 @@ PUBLISHING_JOBS = (
     jobs.trailing_session_quantiles,
     streaming.streaming_funnel_summary,
     runs.user_profile_current,
+    streaming.streaming_sessions,
 )
 
 
