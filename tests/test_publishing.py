@@ -30,6 +30,7 @@ PUBLISHING_JOBS = (
     streaming.streaming_funnel_summary,
     runs.user_profile_current,
     streaming.streaming_sessions,
+    runs.user_profile_history,
 )
 
 
