@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from clickpath.plans import core, jobs
 
 
@@ -72,3 +74,16 @@ def test_state_folder_follows_the_checkpoint_setting():
 def test_events_are_reduced_to_sessions_without_a_sort(spark, small_dir):
     aggregates = [line for line in _plan(core.sessions_table(spark, small_dir)).splitlines() if "Aggregate(" in line]
     assert "HashAggregate(" in aggregates[-1]  # the one above the scan
+
+
+#: What each job reads its sessions from; some jobs return only figures, whose plan doesn't show the events.
+SESSION_SOURCES = {
+    "first_purchase_segment_tests": core.sessions_table,
+}
+
+
+@pytest.mark.parametrize("job", SESSION_SOURCES)
+def test_no_job_sorts_the_events_it_scans(spark, small_dir, job):
+    above_scans = _plan(SESSION_SOURCES[job](spark, small_dir)).split("FileScan")[:-1]
+    aggregates = [[line for line in part.splitlines() if "Aggregate(" in line][-1:] for part in above_scans]
+    assert any(aggregates) and "SortAggregate(" not in str(aggregates)
