@@ -84,6 +84,7 @@ SESSION_SOURCES = {
     "approx_daily_active_users": jobs.approx_daily_active_users,
     "conversion_change_drivers": jobs.conversion_change_drivers,
     "experiment_segment_effects": lambda spark, data_dir: core.session_stages(spark, data_dir, ("first_event",)),
+    "purchase_model_holdout": core.funnel_table,
 }
 
 
